@@ -22,10 +22,11 @@ _SPACE = r"\p{IsWhite_Space}"
 _PIECE_START = rf"(?<![^{_SPACE}])"
 _PIECE_END = rf"(?![^{_SPACE}])"
 
-# Applied in order; each puts spaces around what it finds.
+# Applied in order, these set apart punctuation, then the periods and apostrophes that end a piece,
+# and then clitics.
 _SPLITS = (
     (rf"[{_PUNCTUATION}]|--|\.{{2,}}|[,:](?![0-9])", " $0 "),
-    (rf"[.'](?:(?<=\G.)(?<!\A.)|(?<![.'].)(?=[.']*+{_PIECE_END}))", " $0"),
+    (rf"(?=[.'])(?!\.\.)(?:\G(?!\A)|(?<![.'])(?=[.']++{_PIECE_END})).", " $0"),
     (rf"(?=[n'])(?:{_CLITICS}){_PIECE_END}", " $0"),
 )
 _TOKEN = rf"(?=(?:{_FUSED}){_PIECE_END}){_PIECE_START}...|[^{_SPACE}]+"

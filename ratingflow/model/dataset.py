@@ -43,6 +43,14 @@ class Dataset:
     def with_vocabulary(self, vocabulary: Vocabulary) -> Dataset:
         return replace(self, features=replace(self.features, vocabulary=vocabulary))
 
+    def test_inputs(self) -> DataFrame:
+        """The test rows with their indexes and vectors spelt out, for reports."""
+        rows = self.rows.where(f"split = '{TEST}'")
+        if self.images is None:
+            return self.features.encode(rows, self.key)
+        encoded = self.features.encode(rows.selectExpr("*", "document AS text"), self.key)
+        return self.images.select("image_vec").join(encoded.withColumnRenamed("text", "document"))
+
     def predict(self, model: RatingModel, rows: DataFrame | None = None, name: str = "prediction") -> DataFrame:
         """Score ``rows``, by default the test rows."""
         rows = self.rows.where(f"split = '{TEST}'") if rows is None else rows

@@ -79,6 +79,11 @@ class RatingModel:
         weights = _of_width("weights", self.units["text"]).alias("weights")
         return Vocabulary(self.terms.select("term", "idf", weights), min_length=1)
 
+    def measured(self) -> RatingModel:
+        """Check and measure the hybrid model's tables now, and not on first use."""
+        concurrently(self.embeddings.sparkSession, lambda: self.vocabulary, lambda: self._entities)
+        return self
+
     def with_embeddings(self, rows: DataFrame) -> DataFrame:
         """Add user_mf, user_nn, item_mf and item_nn, unless an earlier call has."""
         if "user_mf" in rows.columns:

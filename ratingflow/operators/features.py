@@ -11,7 +11,7 @@ from ratingflow.operators.encoding import index_ids
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.preparation import Catalogue
 from ratingflow.operators.scaling import Scaler
-from ratingflow.operators.tfidf import Vocabulary, fit_vocabulary
+from ratingflow.operators.tfidf import Vocabulary
 from ratingflow.session import concurrently
 from ratingflow.sources.storage import Storage
 
@@ -37,7 +37,7 @@ class FeatureSpace:
                 documents.sparkSession,
                 partial(_index, documents, "user"),
                 partial(_index, documents, "item"),
-                lambda: Vocabulary(fit_vocabulary(documents, "document", max_terms).select("term", "term_idx", "idf")),
+                partial(Vocabulary.fit, documents, "document", max_terms),
                 partial(Scaler.fit, images, "image_vec"),
             )
         )

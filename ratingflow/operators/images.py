@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratingflow.functions import batches
-from ratingflow.session import ship_package
+from ratingflow.session import scratch_path, ship_package
 from ratingflow.sources import pixels
 from ratingflow.sources.storage import Storage
+from ratingflow.sources.versions import VersionedTable
+
+logger = logging.getLogger(__name__)
 
 ImageModel = Callable[[np.ndarray], np.ndarray]
 """Maps n x height x width x 3 floats from 0 to 255 to n outputs of any shape."""
 
 _PICTURES_PER_CALL = 256
+_FACTS = {
+    "complete": (pa.bool_(), lambda picture: picture.complete),
+    "width": (pa.int32(), lambda picture: picture.pixels.shape[1]),
+    "height": (pa.int32(), lambda picture: picture.pixels.shape[0]),
+    "rows_read": (pa.int32(), lambda picture: picture.rows_read),
+    "sum_red": (pa.int64(), lambda picture: int(picture.pixels[..., 0].sum())),
+    "sum_green": (pa.int64(), lambda picture: int(picture.pixels[..., 1].sum())),
+    "sum_blue": (pa.int64(), lambda picture: int(picture.pixels[..., 2].sum())),
+}
 
 
 def block_means(tensors: np.ndarray, grid: int = 4) -> np.ndarray:
@@ -63,81 +78,60 @@ class Embedder:
     size: tuple[int, int] = (32, 32)
     allow_truncated: bool = False
 
-    def embed(self, files: DataFrame) -> DataFrame:
-        """Replace ``content`` by the flattened model output ``image_vec``, or null and a ``problem``."""
-        return self._apply(files, self.model, "image_vec array<double>", np.float64)
+    def embed(self, files: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+        """Replace ``content`` by the flattened model output ``image_vec``, or null and a ``problem``.
+
+        ``facts`` names further columns of `summarize` to add.
+        """
+        return self._decode(files, facts, pa.field("image_vec", pa.list_(pa.float64())))
 
     def tensors(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by the model's input ``pixels``, or null and a ``problem``."""
-        return self._apply(files, np.asarray, "pixels array<float>", np.float32)
-
-    def _apply(self, files: DataFrame, model: ImageModel, output: str, dtype: type) -> DataFrame:
-        def run(contents: list[bytes]) -> list[pa.Array]:
-            tensors, problems = [], []
-            for content in contents:
-                picture, problem = _try_decode(content, self.allow_truncated)
-                problems.append(problem)
-                if picture:
-                    tensors.append(pixels.resize(picture.pixels, *self.size))
-            vectors = np.zeros((0, 0), dtype)
-            if tensors:
-                vectors = np.asarray(model(np.array(tensors, np.float32)), dtype).reshape(len(tensors), -1)
-            readable = np.array([problem is None for problem in problems])
-            return [batches.from_matrix(vectors, readable), pa.array(problems, pa.string())]
-
-        return _map_content(files, run, f"{output}, problem string")
-
-
-_SUMMARY = pa.schema(
-    {
-        "problem": pa.string(),
-        "complete": pa.bool_(),
-        "width": pa.int32(),
-        "height": pa.int32(),
-        "rows_read": pa.int32(),
-        "sum_red": pa.int64(),
-        "sum_green": pa.int64(),
-        "sum_blue": pa.int64(),
-    }
-)
-
-
-def summarize(files: DataFrame, allow_truncated: bool = False) -> DataFrame:
-    """Replace ``content`` by the picture's size and channel sums, or by nulls and a ``problem``."""
-
-    def describe(content: bytes) -> dict:
-        picture, problem = _try_decode(content, allow_truncated)
-        if picture is None:
-            return {"problem": problem}
-        height, width, _ = picture.pixels.shape
-        sums = picture.pixels.sum(axis=0, dtype=np.int64).sum(axis=0).tolist()
-        return dict(zip(_SUMMARY.names, [None, picture.complete, width, height, picture.rows_read, *sums]))
-
-    return _map_content(
-        files,
-        lambda contents: pa.RecordBatch.from_pylist([describe(content) for content in contents], _SUMMARY).columns,
-        "problem string, complete boolean, width int, height int, rows_read int, "
-        "sum_red bigint, sum_green bigint, sum_blue bigint",
-    )
-
-
-def _try_decode(content: bytes, allow_truncated: bool) -> tuple[pixels.Picture | None, str | None]:
-    try:
-        return pixels.decode(content, allow_truncated), None
-    except pixels.UnreadablePicture as problem:
-        return None, str(problem)
-
-
-def _map_content(files: DataFrame, compute: Callable[[list[bytes]], list[pa.Array]], added: str) -> DataFrame:
-    ship_package(files.sparkSession)
-    kept = files.drop("content").schema
-    columns = kept.names + [declaration.split()[0] for declaration in added.split(",")]
-
-    def run(input_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in input_batches:
-            for start in range(0, len(batch), _PICTURES_PER_CALL):
-                part = batch.slice(start, _PICTURES_PER_CALL)
-                results = compute(part["content"].to_pylist())
-                yield pa.record_batch(part.select(kept.names).columns + results, names=columns)
-
-    return files.mapInArrow(run, f"{kept.toDDL()}, {added}")
+        return replace(self, model=np.asarray)._decode(files, (), pa.field("pixels", pa.list_(pa.float32())))
+
+    def summarize(self, files: DataFrame, facts: Sequence[str] = tuple(_FACTS)) -> DataFrame:
+        """Replace ``content`` by facts about the picture, or by nulls and a ``problem``. No model runs."""
+        return self._decode(files, facts, None)
+
+    def _decode(self, files: DataFrame, facts: Sequence[str], vector: pa.Field | None) -> DataFrame:
+        ship_package(files.sparkSession)
+        described = pa.schema({"problem": pa.string(), **{name: _FACTS[name][0] for name in facts}})
+        added = described if vector is None else described.append(vector)
+        kept = files.drop("content").schema
+
+        def run(input_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in input_batches:
+                for start in range(0, len(batch), _PICTURES_PER_CALL):
+                    part = batch.slice(start, _PICTURES_PER_CALL)
+                    results = self._columns(part["content"].to_pylist(), described, vector)
+                    yield pa.record_batch(part.select(kept.names).columns + results, names=kept.names + added.names)
+
+        return files.mapInArrow(run, StructType([*kept, *from_arrow_schema(added)]))
+
+    def _columns(self, contents: list[bytes], described: pa.Schema, vector: pa.Field | None) -> list[pa.Array]:
+        """Only one picture is held at full size at a time."""
+        records, tensors = [], []
+        for content in contents:
+            try:
+                picture = pixels.decode(content, self.allow_truncated)
+            except pixels.UnreadablePicture as problem:
+                records.append({"problem": str(problem)})
+                continue
+            records.append({name: _FACTS[name][1](picture) for name in described.names[1:]})
+            if vector is not None:
+                tensors.append(pixels.resize(picture.pixels, *self.size))
+        columns = pa.RecordBatch.from_pylist(records, described).columns
+        if vector is None:
+            return columns
+        outputs = np.zeros((0, 0))
+        if tensors:
+            outputs = np.reshape(self.model(np.array(tensors, np.float32)), (len(tensors), -1))
+        readable = np.array(["problem" not in record for record in records])
+        return [*columns, batches.from_matrix(outputs, readable).cast(vector.type)]
+
+
+def report_unreadable(files: DataFrame, path: str | None = None) -> None:
+    """Store the names and problems of the files that have one, by default in the shared folder."""
+    path = path or scratch_path(files.sparkSession, "unreadable-pictures")
+    VersionedTable(files.sparkSession, path).write(files.where("problem IS NOT NULL").select("file_name", "problem"))
+    logger.info("unreadable pictures are listed in %s", path)

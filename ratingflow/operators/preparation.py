@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions import text
-from ratingflow.operators import assets, images, support
+from ratingflow.operators import assets, support
 from ratingflow.operators.cleaning import TextCleaner
 from ratingflow.operators.images import Embedder
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.ranking import first_per_key
 from ratingflow.operators.scaling import Scaler
 from ratingflow.sources.pictures import PictureStore
+from ratingflow.sources.tables import spread
 
 HAS_PRODUCT_TEXT = "(title IS NOT NULL OR brand IS NOT NULL OR description IS NOT NULL)"
 HAS_REVIEW_TEXT = "(review_text IS NOT NULL OR summary IS NOT NULL)"
@@ -40,16 +41,16 @@ def supported_reviews(
     return kept.where(HAS_REVIEW_TEXT).drop("item_rows", "user_rows")
 
 
-def picture_checks(products: DataFrame, pictures: PictureStore, allow_truncated: bool = False) -> DataFrame:
+def picture_checks(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> DataFrame:
     """Per item that has text and a file: the ``problem`` with its chosen file, null if it is readable."""
     described = products.where(HAS_PRODUCT_TEXT).select("item_id").distinct()
     chosen = described.join(assets.chosen_files(pictures.names()), "item_id")
-    return images.summarize(pictures.with_content(chosen), allow_truncated).select("item_id", "problem")
+    return embedder.summarize(pictures.with_content(chosen), facts=()).select("item_id", "problem")
 
 
-def usable_items(products: DataFrame, pictures: PictureStore, allow_truncated: bool = False) -> Lookup:
+def usable_items(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> Lookup:
     """The ids of the items that `Catalogue.prepare` keeps, without cleaning or embedding anything."""
-    checks = picture_checks(products, pictures, allow_truncated)
+    checks = picture_checks(products, pictures, embedder)
     return Lookup.of(checks.where("problem IS NULL").select("item_id"), "item_id")
 
 
@@ -93,7 +94,7 @@ class Catalogue:
         That is the cleaned review followed by the item's text. Without a ``cleaner`` it is the item's
         text alone, for predicting ratings whose reviews are not written yet.
         """
-        joined = self.items.select("item_text").join(reviews)
+        joined = self.items.select("item_text").join(spread(reviews, key))
         if cleaner is None:
             return joined.drop("review_text", "summary").withColumnRenamed("item_text", "document")
         pooled = with_user_text(joined, cleaner, key).withColumn("document", text.pool("user_text", "item_text"))

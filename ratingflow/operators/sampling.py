@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.scalars import is_finite
+from ratingflow.session import materialize
 
 DEFAULT_SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -101,9 +102,10 @@ def mark_rebalanced(
     rows: DataFrame, key: str, label: str = "rating", dominant: float = 5.0, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, int]:
     """Add ``kept``, which thins the dominant label to the mean size of the others; return that size."""
-    target = mean_class_size(rows, label, dominant)
+    labels = materialize(rows.select(key, label))
+    target = mean_class_size(labels, label, dominant)
     is_dominant = F.col(label).eqNullSafe(dominant)
-    order = RandomOrder(rows.where(is_dominant), key, seed, "rebalance")
+    order = RandomOrder(labels.where(is_dominant), key, seed, "rebalance")
     return rows.withColumn("kept", ~is_dominant | order.first(target)), target
 
 

@@ -70,7 +70,7 @@ def threshold_sweep(reviews: DataFrame, item_thresholds: Sequence[int], user_thr
         return table.selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
 
     of_users = per_combination(
-        users,
+        users.rows,
         "coalesce(sum(if(rows_{item} >= {user}, rows_{item}, 0)), 0) AS n_rows, "
         "count_if(rows_{item} >= {user}) AS n_users",
     )

@@ -32,17 +32,22 @@ _VECTOR_TYPES = {
 _TERMS_PER_SLICE = 4_096
 
 
-def term_statistics(documents: DataFrame, column: str, n_documents: int | None = None) -> DataFrame:
-    """One row per term with doc_freq, total_count and idf. Only partial counts are shuffled."""
-    if n_documents is None:
-        n_documents = documents.count()
-    ordered = documents.select(F.sort_array(text.terms(column)).alias("terms"))
-    occurrences = ordered.selectExpr("terms", "posexplode_outer(terms) AS (place, term)").where("term IS NOT NULL")
-    counts = occurrences.groupBy("term").agg(
+def term_counts(documents: DataFrame, column: str, group: Sequence[str] = ()) -> DataFrame:
+    """One row per group and term with doc_freq and total_count. Only partial counts are shuffled."""
+    ordered = documents.select(*group, F.sort_array(text.terms(column)).alias("terms"))
+    # The outer explode keeps Spark from inferring a filter that would clean each text a second time.
+    occurrences = ordered.selectExpr("*", "posexplode_outer(terms) AS (place, term)").where("term IS NOT NULL")
+    return occurrences.groupBy(*group, "term").agg(
         F.expr("count_if(term IS DISTINCT FROM get(terms, place - 1)) AS doc_freq"),
         F.expr("count(*) AS total_count"),
     )
-    return counts.withColumn("idf", F.expr(f"ln({n_documents + 1}D / (doc_freq + 1)) + 1"))
+
+
+def term_statistics(documents: DataFrame, column: str, n_documents: int | None = None) -> DataFrame:
+    """`term_counts` with each term's idf."""
+    if n_documents is None:
+        n_documents = documents.count()
+    return term_counts(documents, column).withColumn("idf", F.expr(f"ln({n_documents + 1}D / (doc_freq + 1)) + 1"))
 
 
 def fit_vocabulary(
@@ -68,6 +73,10 @@ class Vocabulary:
         self._terms = Lookup.of(table, "term")
         self._min_length = min_length
 
+    @classmethod
+    def fit(cls, documents: DataFrame, column: str, max_terms: int | None = None) -> Vocabulary:
+        return cls(fit_vocabulary(documents, column, max_terms).select("term", "term_idx", "idf"))
+
     @property
     def rows(self) -> DataFrame:
         return self._terms.rows

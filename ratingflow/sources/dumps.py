@@ -6,16 +6,19 @@ keeps the type each value was written in, so a quoted number is caught and not c
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.lookup import Lookup, lookup
-from ratingflow.session import concurrently, materialize
+from ratingflow.session import concurrently, materialize, materialize_with, scratch_path
 from ratingflow.sources.tables import small_table, spread
 from ratingflow.sources.versions import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 MALFORMED = "malformed"
 
 
@@ -104,6 +107,35 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("slot + shift AS line_id", "file_name", "received_at", "raw_line")
 
 
+def read_dump(
+    spark: SparkSession,
+    path: str,
+    dump: DumpFormat,
+    row_id: str,
+    row_key: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read dump files as typed rows, identified by the column ``row_id``.
+
+    That is the line number, unless the lines carry a unique integer of their own under ``row_key``.
+    Bad lines are stored under ``quarantine``, by default in the shared folder.
+    """
+    if row_key is not None:
+        dump = dump.with_field(Field(row_key, row_id, INTEGER))
+    parsed = parse_lines(read_lines(spark, path), dump)
+    if row_key is None:
+        parsed = parsed.withColumn(row_id, F.col("line_id"))
+    else:
+        parsed = parsed.withColumn("reason", F.expr(f"coalesce(reason, if({row_id} IS NULL, 'no key', NULL))"))
+    lean = parsed.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
+    parsed, counts = materialize_with(lean, n_bad="count(reason)")
+    if counts["n_bad"]:
+        quarantine = quarantine or scratch_path(spark, "quarantine")
+        VersionedTable(spark, quarantine).write(bad_lines(parsed))
+        logger.warning("%d bad lines of %s are set aside in %s", counts["n_bad"], path, quarantine)
+    return good_rows(parsed).select(row_id, *(column for column in dump.columns if column != row_id))
+
+
 def write_dump(rows: DataFrame, dump: DumpFormat, path: str) -> None:
     """Write a table to a new folder of gzipped JSON Lines files under the dump's keys."""
     keyed = rows.select(*(F.col(field.column).alias(field.json_key) for field in dump.fields))

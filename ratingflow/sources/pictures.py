@@ -76,8 +76,17 @@ class PictureFolder:
         return _with_value(self.names(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
-        shared_out = wanted.repartition(task_count(self.spark), "file_name")
-        return _with_value(shared_out, T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
+        return _with_value(wanted, T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
+
+    def holding(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose legal ``file_name`` is held. This costs nothing for the folder's other files."""
+        checked = _with_value(wanted, T.StructField("is_held", T.BooleanType()), FolderFiles(self.path).holds)
+        return checked.where("is_held").drop("is_held")
+
+    def adopt(self, staged: DataFrame, subfolder: str) -> int:
+        """Move the named files up from a subfolder, unless that is done already, and return how many."""
+        files = FolderWriter(self.path, subfolder)
+        return _with_value(staged, T.StructField("moved", T.BooleanType()), files.adopt).where("moved").count()
 
     def add(self, files: DataFrame) -> int:
         """Save (file_name, content) rows under names that are not held yet, and return how many."""
@@ -114,7 +123,8 @@ def _with_value(rows: DataFrame, field: T.StructField, value_of: Callable[[str],
                 part = batch.slice(start, _FILES_PER_BATCH)
                 yield part.append_column(field.name, pa.array(map(value_of, part["file_name"].to_pylist())))
 
-    return rows.mapInArrow(add, T.StructType([*rows.schema, field]))
+    shared_out = rows.repartition(task_count(rows.sparkSession), "file_name")
+    return shared_out.mapInArrow(add, T.StructType([*rows.schema, field]))
 
 
 class FolderFiles:
@@ -141,6 +151,10 @@ class FolderFiles:
         else:
             yield from (info.base_name for info in system.get_file_info(fs.FileSelector(root)) if info.is_file)
 
+    def holds(self, name: str) -> bool:
+        system, root = self.location
+        return system.get_file_info(f"{root}/{name}").type != fs.FileType.NotFound
+
     def size(self, name: str) -> int:
         system, root = self.location
         return system.get_file_info(f"{root}/{name}").size
@@ -160,11 +174,18 @@ class FolderWriter(FolderFiles):
 
     def save(self, name: str, content: bytes) -> bool:
         """False if the name is already taken, which makes a retried task harmless."""
-        system, root = self.location
-        if system.get_file_info(f"{root}/{name}").type != fs.FileType.NotFound:
+        if self.holds(name):
             return False
+        system, root = self.location
         unfinished = f"{root}/{self.incoming}/{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None) as target:
             target.write(content)
         system.move(unfinished, f"{root}/{name}")
         return True
+
+    def adopt(self, name: str) -> bool:
+        if self.holds(name):
+            return False
+        system, root = self.location
+        system.move(f"{root}/{self.incoming}/{name}", f"{root}/{name}")
+        return True

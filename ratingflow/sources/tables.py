@@ -67,9 +67,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     A table of many files is left as it is, so large inputs pay no shuffle.
     """
     spark = scan.sparkSession
-    if len(scan.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return scan
-    return scan.repartition(task_count(spark), key)
+    if 0 < len(scan.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return scan.repartition(task_count(spark), key)
+    return scan
 
 
 def task_count(spark: SparkSession) -> int:

@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words with a fixed stem.
-_EXCEPTIONS = {
+EXCEPTIONS = {
     "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl",
     "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl", "sky": "sky",
     "news": "news", "howe": "howe", "atlas": "atlas", "cosmos": "cosmos", "bias": "bias", "andes": "andes",
 }
 # Words that are left alone once their plural ending is gone.
-_INVARIANT = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
+INVARIANT = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
 # The endings of steps 2, 3 and 4 with their replacements.
-_STEP_2 = {
+STEP_2 = {
     "tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent", "izer": "ize",
     "ization": "ize", "ational": "ate", "ation": "ate", "ator": "ate", "alism": "al", "aliti": "al",
     "alli": "al", "fulness": "ful", "ousli": "ous", "ousness": "ous", "iveness": "ive", "iviti": "ive",
     "biliti": "ble", "bli": "ble", "ogi": "og", "fulli": "ful", "lessli": "less", "li": "",
 }
-_STEP_3 = {
+STEP_3 = {
     "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic",
     "ful": "", "ness": "", "ative": "",
 }
-_STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), "")
+STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), "")
 
 _VOWEL, _OTHER = "[aeiouy]", "[^aeiouy]"
 _SYLLABLE = f"{_OTHER}*+{_VOWEL}*+{_OTHER}?"
@@ -49,13 +49,13 @@ def with_stems(words: DataFrame) -> DataFrame:
     rows = _strip_plural(rows).withColumn("singular", F.col("stem"))
     rows = _strip_tense(rows).withColumn("stem", F.expr(f"regexp_replace(stem, '^(.+{_OTHER})[yY]$', '$1i')"))
     after_right_letter = "CASE ending WHEN 'ogi' THEN base LIKE '%l' WHEN 'li' THEN base RLIKE '[cdeghkmnrt]$' END"
-    rows = _replace(rows, _STEP_2, f"{_IN_R1} AND coalesce({after_right_letter}, true)")
-    rows = _replace(rows, _STEP_3, f"if(ending = 'ative', {_IN_R2}, {_IN_R1})")
-    rows = _replace(rows, _STEP_4, f"{_IN_R2} AND (ending != 'ion' OR base RLIKE '[st]$')")
+    rows = _replace(rows, STEP_2, f"{_IN_R1} AND coalesce({after_right_letter}, true)")
+    rows = _replace(rows, STEP_3, f"if(ending = 'ative', {_IN_R2}, {_IN_R1})")
+    rows = _replace(rows, STEP_4, f"{_IN_R2} AND (ending != 'ion' OR base RLIKE '[st]$')")
     silent_e = f"{_IN_R2} OR ({_IN_R1} AND NOT {_ENDS_SHORT})"
     rows = _replace(rows, {"e": "", "l": ""}, f"if(ending = 'e', {silent_e}, {_IN_R2} AND base LIKE '%l')")
-    regular = f"if(length(word) < 3, word, if(singular IN {_INVARIANT}, singular, translate(stem, 'Y', 'y')))"
-    return rows.selectExpr("word", f"coalesce({_map(_EXCEPTIONS)}[word], {regular}) AS stem")
+    regular = f"if(length(word) < 3, word, if(singular IN {INVARIANT}, singular, translate(stem, 'Y', 'y')))"
+    return rows.selectExpr("word", f"coalesce({_map(EXCEPTIONS)}[word], {regular}) AS stem")
 
 
 def _strip_plural(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def threshold_sweep(reviews: DataFrame, item_thresholds: Sequence[int], user_thr
     rated = lookup(reviews.select("item_id", "user_id"), key_counts(reviews, "item_id", "item_rows"), "item_id")
     rows_by_threshold = (F.expr(f"count_if(item_rows >= {item}) AS rows_{item}") for item in item_thresholds)
     users = Lookup.of(rated.where("user_id IS NOT NULL").groupBy("user_id").agg(*rows_by_threshold), "user_id")
-    kept_by_combination = (F.expr(f"count_if(rows_{item} >= {user}) AS kept_{item}_{user}") for item, user in grid)
+    kept_by_combination = (
+        F.expr(f"count_if(item_rows >= {item} AND rows_{item} >= {user}) AS kept_{item}_{user}") for item, user in grid
+    )
     items = users.join(rated).groupBy("item_id").agg(*kept_by_combination)
 
     def per_combination(table: DataFrame, measures: str) -> DataFrame:

@@ -4,7 +4,7 @@ from ratingflow.plans.catalogue_sql import IMAGE_MANIFEST, POOLED_PRODUCT_TEXT
 from ratingflow.plans.shop_sql import USABLE_REVIEWS, USER_TEXTS, term_counts
 
 REVIEW_DOCUMENTS = f"""
-    SELECT review_id, item_id, user_id, rating, user_text || ' ' || item_text AS document
+    SELECT review_id, item_id, user_id, rating, review_time, user_text || ' ' || item_text AS document
     FROM {USABLE_REVIEWS} JOIN {USER_TEXTS} USING (review_id)
     JOIN (SELECT item_id, arg_min(item_text, product_row) AS item_text FROM ({POOLED_PRODUCT_TEXT}) GROUP BY item_id)
     USING (item_id)"""

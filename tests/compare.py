@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +37,17 @@ def assert_same_rows(found: DataFrame | Iterable[dict], expected: Iterable[dict]
     assert len(found) == len(expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No cross join, no row-at-a-time Python, and no sort or window in a single task."""
+    assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan_of(frame))
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, (float, list))]

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +49,14 @@ _DUMPS = {dump.name: dump for dump in (dumps.REVIEWS, dumps.PRODUCTS)}
 
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs that turn a data folder into a table, by name."""
+    return public_jobs(deliveries, catalogue, pictures, reviews, text, features, training, scoring, evaluation)
+
+
+def public_jobs(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The modules' own public functions that return a table, by name."""
     return {
         name: job
-        for module in (deliveries, catalogue, pictures, reviews, text, features, training, scoring, evaluation)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if job.__annotations__["return"] == "DataFrame"

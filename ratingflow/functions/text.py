@@ -32,9 +32,9 @@ _SPLITS = (
 _TOKEN = rf"(?=(?:{_FUSED}){_PIECE_END}){_PIECE_START}...|[^{_SPACE}]+"
 
 _BREAK = _PUNCTUATION + _SPACE
-_WORD_START = rf"(?:(?<= )|\G|(?<=[{_BREAK},:])|(?<=\.\.))"
-_WORD_END = rf"(?= |(?:{_CLITICS})?[.']*?(?:[{_BREAK}]|\z|\.\.|[,:](?![0-9])))"
-_WORD = rf"{_WORD_START}(?:(?=[cglw])(?=(?:{_FUSED}){_WORD_END})...|\p{{L}}+{_WORD_END})"
+_WORD_START = rf"(?: |(?=\p{{L}})(?:\G|(?<=[{_BREAK},:])|(?<=\.\.)))"
+_WORD_END = rf"(?=[.,]? |(?:{_CLITICS})?[.']*?(?:[{_BREAK}]|\z|\.\.|[,:](?![0-9])))"
+_WORD = rf"{_WORD_START}((?=[cglw][aeio][mn])(?=(?:{_FUSED}){_WORD_END})...|\p{{L}}+{_WORD_END})"
 
 
 def tokens(text: Column | str) -> Column:
@@ -47,12 +47,12 @@ def tokens(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """Those of `tokens` that are made only of letters, found in a single scan."""
-    return _matches(F.replace(F.lower(text), F.lit("--"), F.lit(" ")), _WORD)
+    return _matches(F.replace(F.lower(text), F.lit("--"), F.lit(" ")), _WORD, group=1)
 
 
-def terms(cleaned_text: Column | str, min_length: int = MIN_TERM_LENGTH) -> Column:
+def terms(cleaned_text: Column | str) -> Column:
     """The space-separated words of a cleaned text that are long enough to be vocabulary terms."""
-    return _matches(cleaned_text, f"[^ ]{{{min_length},}}")
+    return _matches(cleaned_text, f"[^ ]{{{MIN_TERM_LENGTH},}}")
 
 
 def raw_terms(text: Column | str) -> Column:
@@ -70,5 +70,5 @@ def pool(*texts: Column | str) -> Column:
     return F.array_join(F.array(*texts), " ", "")
 
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)

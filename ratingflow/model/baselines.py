@@ -16,9 +16,11 @@ from ratingflow.operators.encoding import KINDS
 from ratingflow.operators.lookup import HOT_KEY_ROWS, Lookup, lookup, setting
 from ratingflow.operators.ranking import number_rows
 from ratingflow.operators.sampling import DEFAULT_SEED
-from ratingflow.session import concurrently, materialize, materialize_with
+from ratingflow.session import concurrently, materialize_with
 from ratingflow.sources.tables import task_count
 
+_RATINGS_PER_BLOCK = 20_000_000
+
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -124,10 +126,11 @@ class FactorModel:
         for kind, table in zip(KINDS, shards):
             shard = F.expr(f"int(first_shard + pmod(xxhash64('{kind}', {key}), n_shards))")
             rows = table.join(rows).withColumn(kind, shard).drop("first_shard", "n_shards")
-        residuals = materialize(rows.selectExpr("`user`", "item", "float(rating - prediction) AS rating"))
+        residuals = rows.selectExpr("`user`", "item", "float(rating - prediction) AS rating")
+        residuals, size = materialize_with(residuals, n="count(*)")
 
         als = ALS(rank=rank, regParam=penalty, maxIter=sweeps, seed=seed, checkpointInterval=4)
-        model = als.setNumBlocks(task_count(spark)).fit(residuals)
+        model = als.setNumBlocks(task_count(spark, size["n"], _RATINGS_PER_BLOCK)).fit(residuals)
         averaged = (partial(_averaged, *side) for side in zip(shards, (model.userFactors, model.itemFactors)))
         return cls(offsets, *concurrently(spark, *averaged))
 

@@ -43,20 +43,20 @@ class Dataset:
     def with_vocabulary(self, vocabulary: Vocabulary) -> Dataset:
         return replace(self, features=replace(self.features, vocabulary=vocabulary))
 
-    def test_inputs(self) -> DataFrame:
-        """The test rows with their indexes and vectors spelt out, for reports."""
-        rows = self.rows.where(f"split = '{TEST}'")
-        if self.images is None:
-            return self.features.encode(rows, self.key)
-        encoded = self.features.encode(rows.selectExpr("*", "document AS text"), self.key)
-        return self.images.select("image_vec").join(encoded.withColumnRenamed("text", "document"))
+    @property
+    def test_rows(self) -> DataFrame:
+        return self.rows.where(f"split = '{TEST}'")
 
     def predict(self, model: RatingModel, rows: DataFrame | None = None, name: str = "prediction") -> DataFrame:
-        """Score ``rows``, by default the test rows."""
-        rows = self.rows.where(f"split = '{TEST}'") if rows is None else rows
+        """Score ``rows``, by default the test rows, replacing any ``document`` by the prediction."""
+        rows = self.test_rows if rows is None else rows
+        kept = rows.drop("document").columns
         if self.images is None:
-            return model.predict_from_ids(rows.drop("document"), name)
-        return model.predict(rows, self.key, self.images, self.features.scaler.width, name)
+            return model.predict_from_ids(rows.select(kept), name)
+        rows = model.measured().with_embeddings(rows, ["user"])
+        if "image_vec" not in kept:
+            rows = self.images.select("image_vec").combine(model.entities["item"], "left").join(rows)
+        return model.predict(rows, self.key, self.features.scaler.width, name).select(*kept, name)
 
     def with_untested(self, scored: DataFrame) -> DataFrame:
         """Scored test rows together with all other rows, whose predictions are null."""

@@ -23,7 +23,12 @@ from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 
 # The dense layers go to every task, so their size is checked on loading.
-MAX_UNITS = 8_192
+MAX_UNITS, MAX_LAYER_BYTES = 8_192, 256 << 20
+
+_EMBEDDING_COLUMNS = ("user_mf", "user_nn", "item_mf", "item_nn")
+# Every matrix product gets exactly this many rows, a multiple of the usual kernel widths. That keeps
+# layer outputs in the CPU cache, and gives equal inputs equal results down to the last bit.
+_ROWS_PER_SLICE = 960
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,8 @@ class RatingModel:
     def load(cls, spark: SparkSession, folder: str) -> RatingModel:
         """Read the tables model_embeddings, model_layers and, if it is there, model_terms."""
         units = read_table(spark, folder, "model_layers").limit(MAX_UNITS + 1).toArrow()
-        if units.num_rows > MAX_UNITS:
-            raise ValueError(f"the model has more than {MAX_UNITS} units")
+        if units.num_rows > MAX_UNITS or units.nbytes > MAX_LAYER_BYTES:
+            raise ValueError(f"the dense layers exceed {MAX_UNITS} units or {MAX_LAYER_BYTES} bytes")
         layers = {}
         in_order = units.sort_by([("layer", "ascending"), ("unit", "ascending")]).to_pylist()
         for name, group in groupby(in_order, lambda row: row["layer"]):
@@ -79,17 +84,32 @@ class RatingModel:
         weights = _of_width("weights", self.units["text"]).alias("weights")
         return Vocabulary(self.terms.select("term", "idf", weights), min_length=1)
 
+    @cached_property
+    def entities(self) -> dict[str, Lookup]:
+        """Per kind, the columns ``<kind>_mf``, ``<kind>_nn`` and the mf vector's ``<kind>_norm`` by id."""
+
+        def of_kind(kind: str) -> Lookup:
+            table = self.embeddings.where(f"kind = '{kind}'").select(
+                F.col("entity_id").alias(f"{kind}_id"),
+                _of_width("mf_vec", self.emb_size).alias(f"{kind}_mf"),
+                _of_width("nn_vec", self.emb_size).alias(f"{kind}_nn"),
+            )
+            stored = Lookup.of(table, f"{kind}_id")
+            return stored.with_rows(stored.rows.withColumn(f"{kind}_norm", vectors.norm(f"{kind}_mf")))
+
+        return dict(zip(KINDS, concurrently(self.embeddings.sparkSession, *(partial(of_kind, kind) for kind in KINDS))))
+
     def measured(self) -> RatingModel:
         """Check and measure the hybrid model's tables now, and not on first use."""
-        concurrently(self.embeddings.sparkSession, lambda: self.vocabulary, lambda: self._entities)
+        concurrently(self.embeddings.sparkSession, lambda: self.vocabulary, lambda: self.entities)
         return self
 
-    def with_embeddings(self, rows: DataFrame) -> DataFrame:
-        """Add user_mf, user_nn, item_mf and item_nn, unless an earlier call has."""
-        if "user_mf" in rows.columns:
-            return rows
-        users, items = self._entities
-        return items.join(users.join(rows, "left"), "left")
+    def with_embeddings(self, rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """Add those columns of `entities` that the rows do not have yet."""
+        for kind in kinds:
+            if f"{kind}_mf" not in rows.columns:
+                rows = self.entities[kind].join(rows, "left")
+        return rows
 
     def with_affinity(self, rows: DataFrame) -> DataFrame:
         """Add user_known, item_known and ``affinity``, the cosine of the two mf vectors."""
@@ -109,16 +129,16 @@ class RatingModel:
         return self.with_embeddings(rows).select(*rows.columns, column.alias("features"))
 
     def with_content(self, rows: DataFrame, key: str, image_width: int) -> DataFrame:
-        """Replace ``document`` by ``features``, the content layer's outputs for it and ``image_vec``."""
-        layers = self.fitting_layers(image_width)
-        rows, text_sums = self.vocabulary.projection(rows, key, "document", self.units["text"])
+        """Add ``features``, the content layer's outputs for ``document`` and the standardised ``image_vec``."""
+        layers, text_units = self.fitting_layers(image_width), self.units["text"]
+        prepared, weigh = self.vocabulary.prepare(rows, key, "document")
 
-        def features(document: pa.Array, image: pa.Array) -> pa.Array:
-            outputs, _ = network.content(layers, text_sums(document), batches.to_matrix(image, image_width))
-            return batches.from_matrix(outputs)
+        def features(text: pa.Array, image: pa.Array) -> pa.Array:
+            content = weigh(text).times("weights", text_units), batches.to_matrix(image, image_width)
+            return batches.from_matrix(network.content(layers, *content)[0])
 
-        column = self._in_tasks(features, "array<double>", ["document", "image_vec"])
-        return rows.withColumn("features", column).drop("document")
+        column = self._in_tasks(features, "array<double>", ["text_input", "image_vec"])
+        return prepared.select(*rows.columns, column.alias("features"))
 
     def predict_from_ids(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the ids-only network's unclipped prediction."""
@@ -130,24 +150,17 @@ class RatingModel:
         column = self._in_tasks(predict, "double", _EMBEDDING_COLUMNS)
         return self.with_embeddings(rows).select(*rows.columns, column.alias(name))
 
-    def predict(self, rows: DataFrame, key: str, images: Lookup, image_width: int, name: str = "prediction") -> DataFrame:
-        """Replace ``document`` by the hybrid network's unclipped prediction.
-
-        ``images`` holds the standardised ``image_vec`` of each item; rows of other items are dropped.
-        """
-        layers, emb_size = self.fitting_layers(image_width), self.emb_size
-        kept = rows.drop("document").columns
-        rows, text_sums = self.vocabulary.projection(rows, key, "document", self.units["text"])
+    def predict(self, rows: DataFrame, key: str, image_width: int, name: str = "prediction") -> DataFrame:
+        """Add the hybrid network's unclipped prediction from the ids, ``document`` and ``image_vec``."""
+        layers, emb_size, text_units = self.fitting_layers(image_width), self.emb_size, self.units["text"]
+        prepared, weigh = self.vocabulary.prepare(rows, key, "document")
 
-        def predict(document: pa.Array, image: pa.Array, *embeddings: pa.Array) -> pa.Array:
-            content = text_sums(document), batches.to_matrix(image, image_width)
+        def predict(text: pa.Array, image: pa.Array, *embeddings: pa.Array) -> pa.Array:
+            content = weigh(text).times("weights", text_units), batches.to_matrix(image, image_width)
             return pa.array(ForwardPass(layers, *_user_and_item(embeddings, emb_size), *content).prediction)
 
-        column = self._in_tasks(predict, "double", ["document", "image_vec", *_EMBEDDING_COLUMNS])
-        inputs = self.with_embeddings(rows)
-        if "image_vec" not in kept:
-            inputs = images.select("image_vec").join(inputs)
-        return inputs.select(*kept, column.alias(name))
+        column = self._in_tasks(predict, "double", ["text_input", "image_vec", *_EMBEDDING_COLUMNS])
+        return self.with_embeddings(prepared).select(*rows.columns, column.alias(name))
 
     def fitting_layers(self, image_width: int | None) -> Layers:
         """The layers of the hybrid or ids-only network, refused unless each fits what it is fed."""
@@ -160,34 +173,18 @@ class RatingModel:
                 raise ValueError(f"layer {name} needs (inputs, units) {shape}, but the model has {found}")
         return {name: self.layers[name] for name in needed}
 
-    @cached_property
-    def _entities(self) -> list[Lookup]:
-        def entities(kind: str) -> Lookup:
-            table = self.embeddings.where(f"kind = '{kind}'").select(
-                F.col("entity_id").alias(f"{kind}_id"),
-                _of_width("mf_vec", self.emb_size).alias(f"{kind}_mf"),
-                _of_width("nn_vec", self.emb_size).alias(f"{kind}_nn"),
-                vectors.norm("mf_vec").alias(f"{kind}_norm"),
-            )
-            return Lookup.of(table, f"{kind}_id")
-
-        return concurrently(self.embeddings.sparkSession, *(partial(entities, kind) for kind in KINDS))
-
     def _in_tasks(self, function: Callable[..., pa.Array], data_type: str, columns: Sequence[str]) -> Column:
         ship_package(self.embeddings.sparkSession)
 
         def in_slices(*arrays: pa.Array) -> pa.Array:
-            starts = range(0, len(arrays[0]), _ROWS_PER_SLICE)
-            return pa.concat_arrays([function(*(a.slice(start, _ROWS_PER_SLICE) for a in arrays)) for start in starts])
+            n_rows = len(arrays[0])
+            places = np.minimum(np.arange(n_rows + -n_rows % _ROWS_PER_SLICE), n_rows - 1)
+            results = [function(*(array.take(part) for array in arrays)) for part in places.reshape(-1, _ROWS_PER_SLICE)]
+            return pa.concat_arrays(results).slice(0, n_rows)
 
         return F.arrow_udf(in_slices, data_type)(*columns)
 
 
-_EMBEDDING_COLUMNS = ("user_mf", "user_nn", "item_mf", "item_nn")
-# Rows per matrix product, which keeps the layer outputs in the CPU cache.
-_ROWS_PER_SLICE = 1_024
-
-
 def _user_and_item(embeddings: Sequence[pa.Array], emb_size: int) -> list[np.ndarray]:
     halves = [batches.to_matrix(column, emb_size) for column in embeddings]
     return [np.hstack(halves[:2]), np.hstack(halves[2:])]

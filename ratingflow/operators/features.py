@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators.encoding import index_ids
 from ratingflow.operators.lookup import Lookup
-from ratingflow.operators.preparation import Catalogue
 from ratingflow.operators.scaling import Scaler
 from ratingflow.operators.tfidf import Vocabulary
 from ratingflow.session import concurrently
@@ -42,15 +41,17 @@ class FeatureSpace:
             )
         )
 
-    def encode(self, documents: DataFrame, key: str = "review_id") -> DataFrame:
-        """Add user_idx and item_idx, null for unseen ids, and turn ``document`` into a sparse vector."""
+    def encode(self, documents: DataFrame, key: str = "review_id", images: Lookup | None = None) -> DataFrame:
+        """Add user_idx and item_idx, null for unseen ids, and the sparse vector of ``document``.
+
+        Given the items' standardised ``images``, their ``image_vec`` comes in the same, last join.
+        """
         if self.vocabulary is not None:
             documents = self.vocabulary.vectorize(documents, key, "document", ["term_idx", "term_weights"])
-        return self.items.join(self.users.join(documents.drop("document"), "left"), "left")
-
-    def transform(self, documents: DataFrame, catalogue: Catalogue, key: str = "review_id") -> DataFrame:
-        """`encode`, and then the item's standardised ``image_vec``, which is widest and so comes last."""
-        return catalogue.standardized(self.scaler).select("image_vec").join(self.encode(documents, key))
+        rows = self.users.join(documents, "left")
+        if images is None:
+            return self.items.join(rows, "left")
+        return images.select("image_vec").combine(self.items, "left").join(rows)
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that was fitted, by the folder names under which `load` expects it."""

@@ -15,7 +15,9 @@ HOT_KEY_ROWS = "spark.ratingflow.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 500_000}
 
 # Any key outside this many most frequent ones holds under a hundred-thousandth of the rows.
-MAX_HOT_KEYS = 100_000
+_MAX_HOT_KEYS = 100_000
+# Key sizes are estimated from a draw in which a key at the threshold turns up about this often.
+_DRAWS_PER_HOT_KEY = 200
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -33,13 +35,16 @@ class Lookup:
     rows: DataFrame
     key: str
     n_rows: int
-    fits_broadcast: bool
+    n_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
-        row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        rows, size = materialize_with(table, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)")
-        return cls(rows, key, size["n_rows"], size["n_bytes"] <= setting(table.sparkSession, BROADCAST_BYTES))
+        rows, size = materialize_with(table, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(table)}), 0)")
+        return cls(rows, key, **size)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= setting(self.rows.sparkSession, BROADCAST_BYTES)
 
     def with_rows(self, rows: DataFrame, key: str | None = None) -> Lookup:
         """Reuse the measurement for a table with at most this many rows and about this width."""
@@ -49,11 +54,28 @@ class Lookup:
         """Keep the key and the given columns."""
         return self.with_rows(self.rows.select(self.key, *columns))
 
+    def combine(self, other: Lookup, how: str = "inner") -> Lookup:
+        """Add the columns of a table with the same key, so that the facts are joined once and not twice."""
+        rows = self.rows.join(other.rows.hint("broadcast" if other.fits_broadcast else "merge"), self.key, how)
+        return replace(self, rows=rows, n_bytes=self.n_bytes + other.n_bytes)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto ``facts``; ``how`` is inner, left, left_semi or left_anti. Null keys never match."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        return _salted_join(facts, self.rows, self.key, how)
+        hot = _hot_keys(facts, self.key)
+        if hot is None:
+            return facts.join(self.rows.hint("merge"), self.key, how)
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64({self.key}) = _hot_key"), "left")
+            return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
+
+        # Salting by input partition also splits rows that are exact copies, and a retried task salts
+        # its rows as the first attempt did.
+        left = salted(facts, "spark_partition_id() % coalesce(_n_salts, 1)")
+        right = salted(self.rows, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+        return left.join(right.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -61,31 +83,26 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return Lookup.of(table, key).join(facts, how)
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def row_bytes(table: DataFrame) -> str:
+    """SQL for the uncompressed size of a row."""
+    return " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+
+
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
+    """The hashes of the hot keys, null included, with how many ways to split each.
+
+    The sizes are estimates. They decide only which task joins a row, never whether it is joined.
+    """
     rows_per_task = setting(facts.sparkSession, HOT_KEY_ROWS)
-    counts = facts.groupBy(key).count().where(f"count > {rows_per_task}")
-    hot, found = materialize_with(
-        counts.orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(f"{key} AS _hot_key", f"int(ceil(count / {rows_per_task})) AS _n_salts"),
-        n_keys="count(*)",
-    )
-    if found["n_keys"] == 0:
-        return facts.join(table.hint("merge"), key, how)
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
-
-    # Salting by input partition also splits rows that are exact copies, and a retried task salts
-    # its rows as the first attempt did.
-    left = salted(facts, "spark_partition_id() % coalesce(_n_salts, 1)")
-    right = salted(table, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-    return left.join(right.hint("merge"), [key, "_salt"], how).drop("_salt")
+    threshold = min(rows_per_task, _DRAWS_PER_HOT_KEY)
+    drawn = facts.selectExpr(f"xxhash64({key}) AS _hot_key").sample(threshold / rows_per_task, seed=0)
+    hottest = drawn.groupBy("_hot_key").count().where(f"count > {threshold}").orderBy(F.desc("count"))
+    splits = hottest.limit(_MAX_HOT_KEYS).selectExpr("_hot_key", f"int(ceil(count / {threshold})) AS _n_salts")
+    hot, found = materialize_with(splits, n_keys="count(*)")
+    return hot if found["n_keys"] else None
 
 
 def _value_bytes(value: str, data_type: T.DataType) -> str:
-    """SQL for the uncompressed size of a value inside a Spark row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         return f"(16L + coalesce(octet_length({value}), 0))"
     if isinstance(data_type, T.StructType):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ratingflow.operators import clustering
 from ratingflow.operators.images import Embedder
 from ratingflow.operators.sampling import DEFAULT_SEED
-from ratingflow.session import materialize
+from ratingflow.session import materialize_with
 
 N_FILTERS = 80
 _SIDE, _PATCH, _POOLED = 32, 4, 4
@@ -33,12 +33,13 @@ class PatchNetwork:
     @classmethod
     def pretrain(cls, files: DataFrame, seed: int = DEFAULT_SEED) -> PatchNetwork:
         cut = Embedder(_patches).embed(files.select("file_name", "content")).where("problem IS NULL")
-        pictures = materialize(cut.selectExpr("file_name", "cast(image_vec AS array<smallint>) AS patches"))
-        if pictures.isEmpty():
+        compact = cut.selectExpr("file_name", "cast(image_vec AS array<smallint>) AS patches")
+        pictures, size = materialize_with(compact, n_patches=f"count(*) * {_GRID * _GRID}")
+        if size["n_patches"] == 0:
             return cls(np.zeros((1, _PATCH_VALUES)))
         starts = pictures.selectExpr("*", f"explode(sequence(1, size(patches), {_PATCH_VALUES})) AS start")
         patches = starts.selectExpr("file_name", "start", f"slice(patches, start, {_PATCH_VALUES}) AS patch")
-        return cls(clustering.fit_centroids(patches, "patch", N_FILTERS, _PASSES, seed))
+        return cls(clustering.fit_centroids(patches, size["n_patches"], "patch", N_FILTERS, _PASSES, seed))
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         """A filter responds by how much nearer to the patch it is than the average filter."""

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions import text
-from ratingflow.operators import assets, support
+from ratingflow.operators import assets
 from ratingflow.operators.cleaning import TextCleaner
 from ratingflow.operators.images import Embedder
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.ranking import first_per_key
 from ratingflow.operators.scaling import Scaler
+from ratingflow.operators.support import Support
 from ratingflow.sources.pictures import PictureStore
 from ratingflow.sources.tables import spread
 
@@ -33,12 +34,21 @@ def with_user_text(reviews: DataFrame, cleaner: TextCleaner, key: str = "review_
     return cleaner.pool(reviews, key, ["review_text", "summary"], "user_text").drop("review_text", "summary")
 
 
-def supported_reviews(
-    reviews: DataFrame, min_item_rows: int = support.MIN_ITEM_ROWS, min_user_rows: int = support.MIN_USER_ROWS
-) -> DataFrame:
+def with_document(reviews: DataFrame, cleaner: TextCleaner | None, key: str = "review_id") -> DataFrame:
+    """Replace review_text, summary and item_text by ``document``: the cleaned review, then the item's text.
+
+    Without a ``cleaner`` it is the item's text alone, for ratings whose reviews are not written yet.
+    """
+    if cleaner is None:
+        return reviews.drop("review_text", "summary").withColumnRenamed("item_text", "document")
+    pooled = with_user_text(reviews, cleaner, key).withColumn("document", text.pool("user_text", "item_text"))
+    return pooled.drop("user_text", "item_text")
+
+
+def supported_reviews(reviews: DataFrame, support: Support | None = None) -> DataFrame:
     """The reviews that pass the support filters and have text. Textless ones still count as support."""
-    kept = support.cascade(reviews, min_item_rows, min_user_rows)
-    return kept.where(HAS_REVIEW_TEXT).drop("item_rows", "user_rows")
+    support = support or Support.of(reviews)
+    return support.keep(reviews.where(HAS_REVIEW_TEXT)).drop("item_rows", "user_rows")
 
 
 def picture_checks(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> DataFrame:
@@ -88,14 +98,6 @@ class Catalogue:
         """The items with ``image_vec`` standardised, by default over the catalogue itself."""
         return self.items.with_rows((scaler or self.scaler).transform(self.items.rows, "image_vec"))
 
-    def documents(self, reviews: DataFrame, cleaner: TextCleaner | None, key: str = "review_id") -> DataFrame:
-        """The reviews of usable items, with their texts replaced by ``document``.
-
-        That is the cleaned review followed by the item's text. Without a ``cleaner`` it is the item's
-        text alone, for predicting ratings whose reviews are not written yet.
-        """
-        joined = self.items.select("item_text").join(spread(reviews, key))
-        if cleaner is None:
-            return joined.drop("review_text", "summary").withColumnRenamed("item_text", "document")
-        pooled = with_user_text(joined, cleaner, key).withColumn("document", text.pool("user_text", "item_text"))
-        return pooled.drop("user_text", "item_text")
+    def documents(self, reviews: DataFrame, cleaner: TextCleaner, key: str = "review_id") -> DataFrame:
+        """The reviews of usable items, with their texts replaced by ``document``."""
+        return with_document(self.items.select("item_text").join(spread(reviews, key)), cleaner, key)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.scalars import constant
-from ratingflow.session import materialize, materialize_with
+from ratingflow.session import materialize_with
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -22,10 +22,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     Rows are range-sorted and stored, and each partition is then shifted by the sizes of those before
     it. End ``order`` with a unique column, so that a frequent value can span partitions.
     """
-    slotted = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    in_order = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    slotted, last = materialize_with(in_order, partition=f"coalesce(shiftright(max(_slot), {_ROW_BITS}), 0)")
     partition = F.expr(f"int(shiftright(_slot, {_ROW_BITS}))")
-    sizes = dict(slotted.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    sizes = dict(slotted.groupBy(partition).count().collect()) if last["partition"] else {}
+    offsets = accumulate((sizes.get(index, 0) for index in range(last["partition"])), initial=start)
     place = F.get(constant(list(offsets), "array<bigint>"), partition) + F.expr(f"_slot % {1 << _ROW_BITS}")
     return slotted.withColumn(name, place).drop("_slot")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,6 +14,7 @@ from ratingflow.functions.scalars import is_finite
 from ratingflow.session import materialize
 
 DEFAULT_SEED = 42
+DOMINANT_RATING = 5.0
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 _HASH_BITS = 64
@@ -63,6 +65,12 @@ def mark_sample(rows: DataFrame, key: str, fraction: float, seed: int = DEFAULT_
     return rows.withColumn("picked", order.first(size)), size
 
 
+def draw_few(rows: DataFrame, n_rows: int, k: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Up to ``k`` of ``n_rows`` rows by seeded hash, to start or tune an algorithm that then reads them all."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1) / 2.0**63
+    return rows.where(draw * n_rows < 2 * k + 50).orderBy(draw).limit(k)
+
+
 @dataclass(frozen=True)
 class SplitSizes:
     train: int
@@ -91,22 +99,26 @@ def mark_splits(
     return rows.withColumn("split", split.otherwise(TEST)), sizes
 
 
-def mean_class_size(rows: DataFrame, label: str, ignored: float) -> int:
-    """Mean rows per finite label other than ``ignored``, half to even; 0 without such a label."""
-    classes = rows.where(is_finite(label) & (F.col(label) != ignored)).groupBy(label).count()
-    n_classes, n_rows = classes.agg(F.count("*"), F.sum("count")).first()
+def class_sizes(rows: DataFrame, label: str) -> DataFrame:
+    """The ``n_rows`` of each finite label."""
+    return rows.where(is_finite(label)).groupBy(label).agg(F.expr("count(*) AS n_rows"))
+
+
+def mean_class_size(classes: DataFrame, label: str, ignored: float) -> int:
+    """The mean of the `class_sizes` other than that of ``ignored``, half to even; 0 if there are none."""
+    n_classes, n_rows = classes.where(F.col(label) != ignored).agg(F.count("*"), F.sum("n_rows")).first()
     return round(Fraction(n_rows, n_classes)) if n_classes else 0
 
 
-def mark_rebalanced(
-    rows: DataFrame, key: str, label: str = "rating", dominant: float = 5.0, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, int]:
-    """Add ``kept``, which thins the dominant label to the mean size of the others; return that size."""
+def rebalancing(
+    rows: DataFrame, key: str, label: str = "rating", dominant: float = DOMINANT_RATING, seed: int = DEFAULT_SEED
+) -> tuple[Column, int]:
+    """A filter that thins the dominant label to the mean size of the others, and that size."""
     labels = materialize(rows.select(key, label))
-    target = mean_class_size(labels, label, dominant)
+    target = mean_class_size(class_sizes(labels, label), label, dominant)
     is_dominant = F.col(label).eqNullSafe(dominant)
     order = RandomOrder(labels.where(is_dominant), key, seed, "rebalance")
-    return rows.withColumn("kept", ~is_dominant | order.first(target)), target
+    return ~is_dominant | order.first(target), target
 
 
 def _exact(fraction: float) -> Fraction:

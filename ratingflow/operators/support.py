@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,35 @@ def key_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"count(*) AS {name}"))
 
 
-def with_min_support(rows: DataFrame, key: str, min_rows: int, name: str) -> DataFrame:
-    """Keep the rows whose non-null key has at least ``min_rows``, adding that count as ``name``."""
-    return lookup(rows, key_counts(rows, key, name).where(f"{name} >= {min_rows}"), key)
+def frequent_keys(rows: DataFrame, key: str, min_rows: int, name: str) -> Lookup:
+    """The non-null keys that have at least ``min_rows``, with their count as ``name``."""
+    return Lookup.of(key_counts(rows, key, name).where(f"{name} >= {min_rows}"), key)
+
+
+@dataclass(frozen=True)
+class Support:
+    """The items with enough reviews, and the users with enough reviews of such items, with those counts."""
+
+    items: Lookup
+    users: Lookup
+
+    @classmethod
+    def of(cls, reviews: DataFrame, min_item_rows: int = MIN_ITEM_ROWS, min_user_rows: int = MIN_USER_ROWS) -> Support:
+        items = frequent_keys(reviews, "item_id", min_item_rows, "item_rows")
+        counted = items.join(reviews.select("item_id", "user_id"), "left_semi")
+        return cls(items, frequent_keys(counted, "user_id", min_user_rows, "user_rows"))
+
+    def among(self, items: Lookup) -> Support:
+        """Narrow to the given items, without counting again. Their columns come along in the same join."""
+        return Support(items.combine(self.items), self.users)
+
+    def keep(self, reviews: DataFrame) -> DataFrame:
+        return self.items.join(self.users.join(reviews))
 
 
 def cascade(reviews: DataFrame, min_item_rows: int = MIN_ITEM_ROWS, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
     """Drop sparse items and then sparse users, once each; an item may end below its threshold."""
-    on_supported_items = with_min_support(reviews, "item_id", min_item_rows, "item_rows")
-    return with_min_support(on_supported_items, "user_id", min_user_rows, "user_rows")
+    return Support.of(reviews, min_item_rows, min_user_rows).keep(reviews)
 
 
 def core(reviews: DataFrame, min_item_rows: int = MIN_ITEM_ROWS, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:

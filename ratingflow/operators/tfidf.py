@@ -9,36 +9,41 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions import batches, text
-from ratingflow.operators.lookup import Lookup
+from ratingflow.functions import batches
+from ratingflow.functions.text import MIN_TERM_LENGTH
+from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, row_bytes, setting
 from ratingflow.operators.ranking import number_rows
-from ratingflow.session import ship_package
+from ratingflow.session import materialize, ship_package
 
-_VECTOR_TYPES = {
+_OUTPUT_TYPES = {
     "terms": "array<string>",
     "term_idx": "array<int>",
     "term_weights": "array<double>",
     "n_unknown": "bigint",
 }
-# Terms whose weight rows are gathered at a time, which keeps the working set in the CPU cache.
-_TERMS_PER_SLICE = 4_096
+# Terms are ranked by frequency in bands of idf. A fitted idf stays below 50, which is 800 bands.
+_IDF_BAND, _MAX_BANDS = "floor(idf * 16)", 1_000
+# Entries whose weight rows are gathered at a time, which keeps the working set in the CPU cache.
+_ENTRIES_PER_SLICE = 4_096
 
 
 def term_counts(documents: DataFrame, column: str, group: Sequence[str] = ()) -> DataFrame:
     """One row per group and term with doc_freq and total_count. Only partial counts are shuffled."""
-    ordered = documents.select(*group, F.sort_array(text.terms(column)).alias("terms"))
+    ordered = documents.selectExpr(*group, f"sort_array(split({column}, ' ')) AS words")
     # The outer explode keeps Spark from inferring a filter that would clean each text a second time.
-    occurrences = ordered.selectExpr("*", "posexplode_outer(terms) AS (place, term)").where("term IS NOT NULL")
-    return occurrences.groupBy(*group, "term").agg(
-        F.expr("count_if(term IS DISTINCT FROM get(terms, place - 1)) AS doc_freq"),
+    words = ordered.selectExpr("*", "posexplode_outer(words) AS (place, term)")
+    per_term = words.where(f"length(term) >= {MIN_TERM_LENGTH}").groupBy(*group, "term")
+    return per_term.agg(
+        F.expr("count_if(term IS DISTINCT FROM get(words, place - 1)) AS doc_freq"),
         F.expr("count(*) AS total_count"),
     )
 
@@ -57,19 +62,52 @@ def fit_vocabulary(
     statistics = term_statistics(documents, column, n_documents)
     if max_terms is not None:
         statistics = statistics.orderBy(F.desc("total_count"), "term").limit(max_terms)
-    return number_rows(statistics, ["term"], "term_idx").selectExpr(
-        "term", "int(term_idx) AS term_idx", "doc_freq", "total_count", "idf"
-    )
+    numbered = number_rows(statistics, ["term"], "term_idx")
+    return numbered.selectExpr("term", "int(term_idx) AS term_idx", "doc_freq", "total_count", "idf")
+
+
+@dataclass(frozen=True)
+class SparseBatch:
+    """The vectors of a batch of documents, inside a task.
+
+    ``terms`` holds the vocabulary rows that the batch uses, in code-point order. Entry by entry there
+    is the document, the place of the term and its weight.
+    """
+
+    terms: pa.Table
+    documents: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+    n_unknown: np.ndarray
+
+    def output(self, name: str) -> pa.Array:
+        if name == "n_unknown":
+            return pa.array(self.n_unknown, pa.int64())
+        lengths = np.bincount(self.documents, minlength=len(self.n_unknown))
+        if name == "term_weights":
+            return batches.to_lists(lengths, self.weights)
+        column = self.terms["term" if name == "terms" else name]
+        return batches.to_lists(lengths, batches.whole(column).take(self.places))
+
+    def times(self, column: str, width: int) -> np.ndarray:
+        """The product of the vectors with the matrix whose rows are the terms' ``column``."""
+        matrix, product = batches.to_matrix(self.terms[column], width), np.zeros((len(self.n_unknown), width))
+        starts = np.unique(np.searchsorted(self.documents, self.documents[::_ENTRIES_PER_SLICE]))
+        for part in map(slice, starts, [*starts[1:], None]):
+            documents, firsts = np.unique(self.documents[part], return_index=True)
+            product[documents] = batches.sum_runs(matrix[self.places[part]] * self.weights[part, None], firsts)
+        return product
 
 
 class Vocabulary:
-    """Vectorises documents with a (term, idf) table, which may also have ``term_idx`` and ``weights``.
+    """Vectorises documents with a (term, idf) table, which may have further columns such as ``term_idx``.
 
-    A table that fits a broadcast is applied batch by batch with no shuffle. A larger one is joined
-    to the exploded terms. Words shorter than ``min_length`` are not terms.
+    The most frequent terms are broadcast, as many as fit. Only the occurrences of the remaining, rare
+    ones are exploded and joined, so the bulk of the words is never shuffled. Words shorter than
+    ``min_length`` are not terms.
     """
 
-    def __init__(self, table: DataFrame, min_length: int = text.MIN_TERM_LENGTH):
+    def __init__(self, table: DataFrame, min_length: int = MIN_TERM_LENGTH):
         self._terms = Lookup.of(table, "term")
         self._min_length = min_length
 
@@ -91,129 +129,87 @@ class Vocabulary:
         ``terms``, ``term_idx`` and ``term_weights`` list its known terms in code-point order, and
         ``n_unknown`` counts the occurrences of other terms.
         """
-        if not self._terms.fits_broadcast:
-            return documents.join(self._vectors_by_join(documents, key, column, outputs), key)
-        shared, min_length = self._shared, self._min_length
+        prepared, weigh = self.prepare(documents, key, column)
 
-        def vectors(texts: pa.Array) -> pa.Array:
-            index = shared.value
-            sparse = index.weigh(texts, min_length)
-            return pa.StructArray.from_arrays([index.output(sparse, name) for name in outputs], list(outputs))
+        def vectors(inputs: pa.Array) -> pa.Array:
+            sparse = weigh(inputs)
+            return pa.StructArray.from_arrays([sparse.output(name) for name in outputs], list(outputs))
 
-        schema = ", ".join(f"{name} {_VECTOR_TYPES[name]}" for name in outputs)
-        vectorized = documents.withColumn("_vector", F.arrow_udf(vectors, schema)(column))
-        return vectorized.select("*", "_vector.*").drop("_vector")
+        schema = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
+        vectorized = prepared.withColumn("_vector", F.arrow_udf(vectors, schema)("text_input"))
+        return vectorized.select(*documents.columns, "_vector.*")
 
     def term_weights(self, documents: DataFrame, key: str, column: str) -> DataFrame:
         """One row per document and known term: key, term, ``weight``, and term_idx if the table has it."""
         names = {"terms": "term", "term_idx": "term_idx", "term_weights": "weight"}
         if "term_idx" not in self.rows.columns:
             del names["term_idx"]
-        if not self._terms.fits_broadcast:
-            return self._weights_by_join(documents, key, column).dropna(subset="weight").select(key, *names.values())
         vectors = self.vectorize(documents.select(key, column), key, column, list(names))
         return vectors.select(key, F.inline(F.arrays_zip(*names)).alias(*names.values()))
 
-    def projection(
-        self, documents: DataFrame, key: str, column: str, width: int
-    ) -> tuple[DataFrame, Callable[[pa.Array], np.ndarray]]:
-        """Prepare to multiply each document's vector with the ``weights`` rows of its terms.
+    def prepare(self, documents: DataFrame, key: str, column: str) -> tuple[DataFrame, Callable[..., SparseBatch]]:
+        """Add the column ``text_input``, and return the function that vectorises a batch of it in a task.
 
-        Returns the documents and a function that, inside a task, turns a batch of their ``column``
-        into the product. That lets a model apply its text layer without a Python stage of its own.
+        This lets a model take in text without a Python stage of its own.
         """
-        if self._terms.fits_broadcast:
-            shared, min_length = self._shared, self._min_length
-            return documents, lambda texts: shared.value.project(shared.value.weigh(texts, min_length), width)
-        sums = ", ".join(f"coalesce(sum(raw * weights[{unit}]) / sqrt(sum(raw * raw)), 0)" for unit in range(width))
-        products = self._counts(documents, key, column).groupBy(key).agg(F.expr(f"array({sums}) AS {column}"))
-        return documents.drop(column).join(products, key), lambda lists: batches.to_matrix(lists, width)
+        frequent, min_length = self._frequent_index, self._min_length
+        fields = f"{column} AS text"
+        if not self._terms.fits_broadcast:
+            words = documents.selectExpr(key, f"explode(array_distinct(split({column}, ' '))) AS term")
+            others = words.where(f"length(term) >= {min_length}").join(F.broadcast(self._frequent), "term", "left_anti")
+            entries = F.collect_list(F.struct(*self.rows.columns)).alias("rare_terms")
+            documents = documents.join(self._terms.join(materialize(others)).groupBy(key).agg(entries), key, "left")
+            fields += ", rare_terms"
+        prepared = documents.withColumn("text_input", F.expr(f"struct({fields})")).drop("rare_terms")
+        return prepared, lambda inputs: frequent.value.weigh(inputs, min_length)
 
     @cached_property
-    def _shared(self) -> Broadcast:
-        spark = self.rows.sparkSession
-        ship_package(spark)
-        columns = [name for name in ("term", "idf", "term_idx", "weights") if name in self.rows.columns]
-        return spark.sparkContext.broadcast(_TermIndex(self.rows.select(columns).toArrow().sort_by("term")))
-
-    def _counts(self, documents: DataFrame, key: str, column: str) -> DataFrame:
-        """Each document's terms with their ``raw`` weight. A termless document keeps one row of nulls."""
-        exploded = documents.select(key, F.explode_outer(text.terms(column, self._min_length)).alias("term"))
-        counts = exploded.groupBy(key, "term").agg(F.expr("count(term) AS n"))
-        return self._terms.join(counts, "left").withColumn("raw", F.expr("n * idf"))
-
-    def _weights_by_join(self, documents: DataFrame, key: str, column: str) -> DataFrame:
-        length = F.sqrt(F.expr("sum(raw * raw)").over(Window.partitionBy(key)))
-        return self._counts(documents, key, column).withColumn("weight", F.col("raw") / length)
-
-    def _vectors_by_join(self, documents: DataFrame, key: str, column: str, outputs: Sequence[str]) -> DataFrame:
-        entry = "struct(term AS terms, weight AS term_weights" + (", term_idx)" if "term_idx" in outputs else ")")
-        grouped = self._weights_by_join(documents, key, column).groupBy(key).agg(
-            F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE idf IS NOT NULL)) AS known"),
-            F.expr("sum(if(idf IS NULL, n, 0)) AS n_unknown"),
-        )
-        return grouped.selectExpr(key, *(name if name == "n_unknown" else f"known.{name}" for name in outputs))
-
-
-@dataclass(frozen=True)
-class _SparseRows:
-    """A batch of vectors: entry by entry, the document, the term's place in the index and its weight."""
+    def _frequent(self) -> DataFrame:
+        """The terms of the lowest idf bands that together are within the broadcast limit."""
+        if self._terms.fits_broadcast:
+            return self.rows
+        sizes = self.rows.groupBy(F.expr(f"{_IDF_BAND} AS band")).agg(F.expr(f"sum({row_bytes(self.rows)}) AS size"))
+        bands, limit = sizes.orderBy("band").take(_MAX_BANDS), setting(self.rows.sparkSession, BROADCAST_BYTES)
+        fitting = [row.band for row, total in zip(bands, accumulate(row.size for row in bands)) if total <= limit]
+        return self.rows.where(f"{_IDF_BAND} <= {fitting[-1]}" if fitting else "false")
 
-    documents: np.ndarray
-    places: np.ndarray
-    weights: np.ndarray
-    n_known: np.ndarray
-    n_unknown: np.ndarray
+    @cached_property
+    def _frequent_index(self) -> Broadcast:
+        ship_package(self.rows.sparkSession)
+        return self.rows.sparkSession.sparkContext.broadcast(_TermIndex(self._frequent.toArrow().combine_chunks()))
 
 
 class _TermIndex:
-    """A broadcast vocabulary, sorted by term, as tasks use it."""
+    """The broadcast part of a vocabulary, as tasks use it."""
 
     def __init__(self, table: pa.Table):
-        self.table = table
-        self._weight_rows: np.ndarray | None = None
+        self._table = table
+
+    def weigh(self, inputs: pa.StructArray, min_length: int) -> SparseBatch:
+        words = pc.split_pattern(inputs.field("text"), " ")
+        encoded, owners = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+        distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
+        terms = self._rows_for(distinct, inputs)
+        found = pc.index_in(distinct, terms["term"]).fill_null(-1).to_numpy()[codes]
+        is_term = (pc.utf8_length(distinct).to_numpy() >= min_length)[codes]
+        known, stride = is_term & (found >= 0), terms.num_rows + 1
+
+        entries, counts = np.unique(owners[known] * stride + found[known], return_counts=True)
+        documents, places = np.divmod(entries, stride)
+        raw = counts * terms["idf"].to_numpy()[places]
+        lengths = np.sqrt(np.bincount(documents, raw * raw, len(inputs)))
+        n_unknown = np.bincount(owners[is_term & ~known], minlength=len(inputs))
+        return SparseBatch(terms, documents, places, raw / lengths[documents], n_unknown)
+
+    def _rows_for(self, words: pa.Array, inputs: pa.StructArray) -> pa.Table:
+        places = np.array([self._place_of.get(word, -1) for word in words.to_numpy(zero_copy_only=False)], np.int64)
+        rows = self._table.take(places[places >= 0])
+        if "rare_terms" in inputs.type.names:
+            entries = inputs.field("rare_terms").flatten()
+            once_each = entries.take(pc.index_in(entries.field("term").unique(), entries.field("term")))
+            rows = pa.concat_tables([rows, pa.Table.from_struct_array(once_each).cast(rows.schema)])
+        return rows.sort_by("term")
 
     @cached_property
     def _place_of(self) -> dict[str, int]:
-        return {term: place for place, term in enumerate(self.table["term"].to_pylist())}
-
-    def weigh(self, texts: pa.Array, min_length: int) -> _SparseRows:
-        n_documents, n_terms = len(texts), max(self.table.num_rows, 1)
-        words = pc.split_pattern(texts, " ")
-        encoded = words.flatten().dictionary_encode()
-        codes, owners = encoded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
-        is_term = (pc.utf8_length(encoded.dictionary).to_numpy() >= min_length)[codes]
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.array([self._place_of.get(word, -1) for word in distinct], np.int64)[codes]
-        known = is_term & (found >= 0)
-
-        cells, counts = np.unique(owners[known] * n_terms + found[known], return_counts=True)
-        documents, places = np.divmod(cells, n_terms)
-        raw = counts * self.table["idf"].to_numpy()[places]
-        lengths = np.sqrt(np.bincount(documents, raw * raw, n_documents))
-        return _SparseRows(
-            documents,
-            places,
-            raw / lengths[documents],
-            np.bincount(documents, minlength=n_documents),
-            np.bincount(owners[is_term & ~known], minlength=n_documents),
-        )
-
-    def output(self, sparse: _SparseRows, name: str) -> pa.Array:
-        if name == "n_unknown":
-            return pa.array(sparse.n_unknown, pa.int64())
-        if name == "term_weights":
-            return batches.to_lists(sparse.n_known, sparse.weights)
-        column = self.table["term" if name == "terms" else name]
-        return batches.to_lists(sparse.n_known, batches.whole(column.take(sparse.places)))
-
-    def project(self, sparse: _SparseRows, width: int) -> np.ndarray:
-        if self._weight_rows is None:
-            self._weight_rows = batches.to_matrix(self.table["weights"], width)
-        product = np.zeros((len(sparse.n_known), width))
-        for start in range(0, len(sparse.places), _TERMS_PER_SLICE):
-            part = slice(start, start + _TERMS_PER_SLICE)
-            documents, firsts = np.unique(sparse.documents[part], return_index=True)
-            scaled = self._weight_rows[sparse.places[part]] * sparse.weights[part, None]
-            product[documents] += batches.sum_runs(scaled, firsts)
-        return product
+        return {term: place for place, term in enumerate(self._table["term"].to_numpy())}

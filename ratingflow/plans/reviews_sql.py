@@ -61,6 +61,11 @@ TIME_ORDER = """
     SELECT review_id, review_time, row_number() OVER (ORDER BY review_time NULLS LAST, review_id) AS position
     FROM reviews"""
 
+RATING_CLASSES = f"""
+    WITH classes AS (SELECT rating, count(*) AS n_rows FROM {SUPPORTED_WITH_TEXT} WHERE isfinite(rating) GROUP BY 1),
+    target AS (SELECT coalesce(round_even(avg(n_rows), 0), 0)::BIGINT FROM classes WHERE rating <> 5)
+    SELECT *, if(rating = 5, least(n_rows, (SELECT * FROM target)), n_rows) AS n_rebalanced FROM classes"""
+
 ID_INDEX = """
     SELECT kind, entity_id, row_number() OVER (PARTITION BY kind ORDER BY entity_id) - 1 AS idx
     FROM (SELECT 'user' AS kind, user_id AS entity_id FROM reviews UNION SELECT 'item', item_id FROM reviews)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from ratingflow.functions import text
 from ratingflow.functions.scalars import is_finite
 from ratingflow.model.dataset import Dataset
-from ratingflow.operators import preparation, sampling, support
+from ratingflow.operators import preparation, sampling
 from ratingflow.operators.cleaning import TextCleaner
 from ratingflow.operators.features import FeatureSpace
 from ratingflow.operators.images import Embedder
+from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.preparation import Catalogue
+from ratingflow.operators.support import MIN_ITEM_ROWS, MIN_USER_ROWS, Support
 from ratingflow.session import concurrently, materialize
 from ratingflow.sources.pictures import PictureStore, PictureTable
-from ratingflow.sources.tables import read_table
+from ratingflow.sources.tables import read_table, spread
 
 # Jobs that test on the future hold out the reviews from 2024-01-01 UTC on.
 HOLDOUT_START = 1_704_067_200
@@ -32,8 +34,8 @@ class DataOptions:
     share, and every transform is fitted on the earlier ones only.
     """
 
-    min_item_rows: int = support.MIN_ITEM_ROWS
-    min_user_rows: int = support.MIN_USER_ROWS
+    min_item_rows: int = MIN_ITEM_ROWS
+    min_user_rows: int = MIN_USER_ROWS
     rebalance: bool = False
     use_content: bool = True
     use_review_text: bool = True
@@ -76,16 +78,22 @@ class Shop:
 
     def usable_reviews(self, options: DataOptions = DataOptions()) -> DataFrame:
         """The supported reviews of usable items, stored; with content, each has its ``document``."""
-        spark = self.reviews.sparkSession
+
+        def usable_items() -> Lookup:
+            if options.use_content:
+                return self.catalogue.items.select("item_text")
+            return preparation.usable_items(self.products, self.pictures, self.embedder)
+
+        reviews = self.reviews
+        count_support = partial(Support.of, reviews, options.min_item_rows, options.min_user_rows)
+        items, support = concurrently(reviews.sparkSession, usable_items, count_support)
+        if options.rebalance:
+            candidates = preparation.supported_reviews(reviews, support)
+            reviews = reviews.where(sampling.rebalancing(candidates, "review_id", seed=options.seed)[0])
+        rows = preparation.supported_reviews(spread(reviews, "review_id"), support.among(items))
         if options.use_content:
-            catalogue, reviews = concurrently(spark, lambda: self.catalogue, lambda: self._chosen_reviews(options))
-            return materialize(catalogue.documents(reviews, self.cleaner if options.use_review_text else None))
-        items, reviews = concurrently(
-            spark,
-            lambda: preparation.usable_items(self.products, self.pictures, self.embedder),
-            lambda: self._chosen_reviews(options),
-        )
-        return materialize(items.join(reviews.drop("review_text", "summary")))
+            rows = preparation.with_document(rows, self.cleaner if options.use_review_text else None)
+        return materialize(rows.drop("review_text", "summary"))
 
     def fit_features(self, rows: DataFrame, options: DataOptions = DataOptions()) -> FeatureSpace:
         """Fit on `usable_reviews`. Image scaling covers the catalogue, or with ``test_from`` the earlier items."""
@@ -98,6 +106,11 @@ class Shop:
             images = images.join(rows.select("item_id").distinct(), "item_id", "left_semi")
         return FeatureSpace.fit(rows, images, options.max_terms)
 
+    def feature_table(self, documents: DataFrame, options: DataOptions = DataOptions()) -> DataFrame:
+        """Add id indexes, a TF-IDF vector and a standardised image vector to `usable_reviews`."""
+        features = self.fit_features(documents, options)
+        return features.encode(documents, images=self.catalogue.standardized(features.scaler))
+
     def dataset(self, options: DataOptions = DataOptions(), rows: DataFrame | None = None) -> Dataset:
         """Split the `usable_reviews` that have a rating. Pass them as ``rows`` if they are at hand."""
         rows = self.usable_reviews(options) if rows is None else rows
@@ -106,12 +119,6 @@ class Shop:
         )
         return Dataset(split, features, self.catalogue.standardized(features.scaler) if options.use_content else None)
 
-    def _chosen_reviews(self, options: DataOptions) -> DataFrame:
-        reviews = preparation.supported_reviews(self.reviews, options.min_item_rows, options.min_user_rows)
-        if options.rebalance:
-            reviews = sampling.mark_rebalanced(reviews, "review_id", seed=options.seed)[0].where("kept").drop("kept")
-        return reviews
-
 
 def _split(rows: DataFrame, options: DataOptions) -> DataFrame:
     def at_random(part: DataFrame, test_fraction: float) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingflow.session import concurrently
+from ratingflow.sources.storage import Storage
 
 # The columns that jobs use. Declaring them saves a schema discovery job per read.
 SCHEMAS = {
@@ -39,6 +42,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+_MAX_TASKS = 200_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -62,16 +68,20 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of fewer files than cores among all cores, by its unique ``key``.
+    """Share a scan of a few small or gzipped files among all cores, by its unique ``key``.
 
-    A table of many files is left as it is, so large inputs pay no shuffle.
+    Spark splits anything else well enough by itself, so large tables pay no shuffle.
     """
-    spark = scan.sparkSession
-    if 0 < len(scan.inputFiles()) < spark.sparkContext.defaultParallelism:
+    spark, files = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
+
+    def is_one_task(file: str) -> bool:
+        return file.endswith(".gz") or Storage(spark, file).size(file) <= _ROW_GROUP_BYTES
+
+    if 0 < len(files) < task_count(spark) and all(map(is_one_task, files)):
         return scan.repartition(task_count(spark), key)
     return scan
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose rows are small but whose work per row is large."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
+    """Partitions for a stage whose work Spark cannot tell from its bytes: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / work_per_task), _MAX_TASKS))

@@ -109,8 +109,9 @@ def test_a_split_has_its_sizes(spark):
     [([1, 1, 2, 2, 2, None, float("nan"), *[5] * 10], 2, 2), ([1, 1, 1, 5], 3, 1), ([5, 5], 0, 0)],
 )
 def test_rebalancing_thins_only_the_fives(spark, ratings, target, fives):
-    marked, found = sampling.mark_rebalanced(small_table(spark, list(enumerate(ratings)), "id int, rating double"), "id")
-    rows = marked.collect()
+    table = small_table(spark, list(enumerate(ratings)), "id int, rating double")
+    kept, found = sampling.rebalancing(table, "id")
+    rows = table.withColumn("kept", kept).collect()
     assert found == target and sum(row.kept for row in rows if row.rating == 5) == fives
     assert all(row.kept for row in rows if row.rating != 5)
 

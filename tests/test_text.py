@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions import text
 from ratingflow.operators.cleaning import TextCleaner, default_lexicon
+from ratingflow.operators.lookup import BROADCAST_BYTES
 from ratingflow.operators.stemming import with_stems
 from ratingflow.operators.tfidf import Vocabulary
-from ratingflow.plans.text import clean_text_columns, stem_review_text
+from ratingflow.plans import text_sql
+from ratingflow.plans.text import clean_text_columns, stem_review_text, tfidf_documents
 from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 from tests import porter
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 
 def plain_tokens(sentence: str) -> list[str]:
@@ -112,3 +114,13 @@ def test_tfidf_of_three_documents(spark):
     first, second, third = vectors.orderBy("id").collect()
     assert (first.term_idx, second.term_idx, third.term_idx) == ([1, 2], [0, 1], [])
     assert first.term_weights + second.term_weights == pytest.approx([0.355432, 0.934702, 0.795961, 0.605349], abs=1e-6)
+
+
+def test_weights_are_the_same_when_only_the_frequent_terms_fit_a_broadcast(spark, tiny_dir):
+    spark.conf.set(BROADCAST_BYTES, "20000")
+    try:
+        weights = tfidf_documents(spark, tiny_dir)
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    assert "rare_terms" in plan_of(weights)
+    assert_same_rows(weights, run_sql(text_sql.DOCUMENT_WEIGHTS, tiny_dir))

@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingflow.model.parameters import TrainingSettings
 from ratingflow.operators.images import Embedder, OnnxImageModel, block_means
 from ratingflow.operators.sampling import DEFAULT_SEED
-from ratingflow.plans import catalogue, deliveries, download, evaluation, features, pictures, reviews, scoring, text, training
+from ratingflow.plans import (
+    catalogue,
+    deliveries,
+    download,
+    evaluation,
+    features,
+    pictures,
+    reviews,
+    scoring,
+    text,
+    training,
+)
 from ratingflow.plans.experiment import Experiment, run_experiment
 from ratingflow.plans.shop import DataOptions
 from ratingflow.session import build_session

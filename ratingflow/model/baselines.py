@@ -46,9 +46,13 @@ class BiasModel:
         users = system.users_given(items.select("offset"), "total - n * offset")
         return cls(totals["mean"], users.with_rows(users.rows.withColumnRenamed("user_value", "offset")), items)
 
+    @property
+    def sides(self) -> tuple[Lookup, Lookup]:
+        return self.users, self.items
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction. Unseen ids have no offset."""
-        for kind, table in zip(KINDS, (self.users, self.items)):
+        for kind, table in zip(KINDS, self.sides):
             rows = table.select("offset").join(rows, "left").withColumnRenamed("offset", f"_{kind}")
         prediction = F.expr(f"{self.mean!r}D + coalesce(_user, 0) + coalesce(_item, 0)")
         return rows.withColumn(name, prediction).drop("_user", "_item")
@@ -91,7 +95,8 @@ class _OffsetSystem:
                 f"offset + {step!r}D * direction AS offset",
                 f"residual - {step!r}D * product AS residual",
             )
-            items = items.with_rows(moved.withColumn("direction", F.expr(f"residual / {diagonal} + {carry!r}D * direction")))
+            direction = F.expr(f"residual / {diagonal} + {carry!r}D * direction")
+            items = items.with_rows(moved.withColumn("direction", direction))
 
     def _with_product(self, items: Lookup, diagonal: str) -> DataFrame:
         """Add ``product``, the system's matrix times ``direction``."""
@@ -116,12 +121,21 @@ class FactorModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, key: str, rank: int = 32, penalty: float = 0.3, sweeps: int = 8, seed: int = DEFAULT_SEED
+        cls,
+        ratings: DataFrame,
+        key: str,
+        rank: int = 32,
+        penalty: float = 0.3,
+        sweeps: int = 8,
+        seed: int = DEFAULT_SEED,
     ) -> FactorModel:
         """ALS solves each id in one task, so a hot id is fitted as several shards whose factors are averaged."""
         spark = ratings.sparkSession
         offsets = BiasModel.fit(ratings, tolerance=1e-2)
-        shards = concurrently(spark, partial(_shards, offsets.users), partial(_shards, offsets.items))
+        if offsets.users.n_rows == 0:  # ALS refuses an empty table.
+            sides = [(side.rows.withColumn("factors", F.lit([0.0])), side.key) for side in offsets.sides]
+            return cls(offsets, *(Lookup.of(*side).select("factors") for side in sides))
+        shards = concurrently(spark, *(partial(_shards, side) for side in offsets.sides))
         rows = offsets.predict(ratings.select(key, "user_id", "item_id", "rating"))
         for kind, table in zip(KINDS, shards):
             shard = F.expr(f"int(first_shard + pmod(xxhash64('{kind}', {key}), n_shards))")
@@ -147,8 +161,8 @@ def _shards(entities: Lookup) -> Lookup:
     """Give each id a run of ``n_shards`` consecutive numbers from ``first_shard``."""
     rows_per_shard = setting(entities.rows.sparkSession, HOT_KEY_ROWS)
     parts = entities.rows.selectExpr(entities.key, f"explode(sequence(1, ceil(n_rows / {rows_per_shard}))) AS part")
-    numbered = number_rows(parts, [entities.key, F.desc("part")], "first_shard")
-    runs = numbered.groupBy(entities.key).agg(F.expr("min(first_shard) AS first_shard"), F.expr("max(part) AS n_shards"))
+    numbered = number_rows(parts, [entities.key, "part"], "shard")
+    runs = numbered.groupBy(entities.key).agg(F.expr("min(shard) AS first_shard"), F.expr("count(*) AS n_shards"))
     return Lookup.of(runs, entities.key)
 
 

@@ -18,7 +18,7 @@ from ratingflow.model.network import ForwardPass, Layer, Layers
 from ratingflow.operators.encoding import KINDS
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.tfidf import Vocabulary
-from ratingflow.session import concurrently, ship_package
+from ratingflow.session import batch_udf, concurrently
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 
@@ -174,15 +174,14 @@ class RatingModel:
         return {name: self.layers[name] for name in needed}
 
     def _in_tasks(self, function: Callable[..., pa.Array], data_type: str, columns: Sequence[str]) -> Column:
-        ship_package(self.embeddings.sparkSession)
-
         def in_slices(*arrays: pa.Array) -> pa.Array:
             n_rows = len(arrays[0])
             places = np.minimum(np.arange(n_rows + -n_rows % _ROWS_PER_SLICE), n_rows - 1)
-            results = [function(*(array.take(part) for array in arrays)) for part in places.reshape(-1, _ROWS_PER_SLICE)]
+            slices = places.reshape(-1, _ROWS_PER_SLICE)
+            results = [function(*(array.take(part) for array in arrays)) for part in slices]
             return pa.concat_arrays(results).slice(0, n_rows)
 
-        return F.arrow_udf(in_slices, data_type)(*columns)
+        return batch_udf(self.embeddings.sparkSession, in_slices, data_type)(*columns)
 
 
 def _user_and_item(embeddings: Sequence[pa.Array], emb_size: int) -> list[np.ndarray]:

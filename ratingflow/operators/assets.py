@@ -17,7 +17,8 @@ def manifest(
 ) -> DataFrame:
     """Per product row with an id and a picture URL: that ``url`` and the ``file_name`` to save it under."""
     chosen = products.select(*keep, "item_id", names.first_url(*url_columns).alias("url"))
-    return chosen.dropna(subset=["item_id", "url"]).withColumn("file_name", F.concat("item_id", names.url_suffix("url")))
+    file_name = F.concat("item_id", names.url_suffix("url"))
+    return chosen.dropna(subset=["item_id", "url"]).withColumn("file_name", file_name)
 
 
 def pending(manifest_rows: DataFrame, held: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def match(products: DataFrame, held: DataFrame) -> DataFrame:
 
 def coverage(products: DataFrame, sized_files: DataFrame) -> DataFrame:
     """Per product id or file stem: whether it is in the catalogue, the folder or both, with counts."""
-    listed = products.where("item_id IS NOT NULL").selectExpr("item_id AS asset_id", "false AS is_file", "0L AS n_bytes")
+    listed = products.selectExpr("item_id AS asset_id", "false AS is_file", "0L AS n_bytes").dropna()
     held = sized_files.select(names.stem("file_name").alias("asset_id"), F.expr("true AS is_file"), "n_bytes")
     counts = listed.unionByName(held).groupBy("asset_id").agg(
         F.expr("count_if(NOT is_file) AS n_product_rows"),

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingflow.functions import batches
-from ratingflow.session import scratch_path, ship_package
+from ratingflow.session import map_batches, scratch_path
 from ratingflow.sources import pixels
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.versions import VersionedTable
@@ -94,7 +94,6 @@ class Embedder:
         return self._decode(files, facts, None)
 
     def _decode(self, files: DataFrame, facts: Sequence[str], vector: pa.Field | None) -> DataFrame:
-        ship_package(files.sparkSession)
         described = pa.schema({"problem": pa.string(), **{name: _FACTS[name][0] for name in facts}})
         added = described if vector is None else described.append(vector)
         kept = files.drop("content").schema
@@ -106,7 +105,7 @@ class Embedder:
                     results = self._columns(part["content"].to_pylist(), described, vector)
                     yield pa.record_batch(part.select(kept.names).columns + results, names=kept.names + added.names)
 
-        return files.mapInArrow(run, StructType([*kept, *from_arrow_schema(added)]))
+        return map_batches(files, run, StructType([*kept, *from_arrow_schema(added)]))
 
     def _columns(self, contents: list[bytes], described: pa.Schema, vector: pa.Field | None) -> list[pa.Array]:
         """Only one picture is held at full size at a time."""

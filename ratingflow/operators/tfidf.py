@@ -22,7 +22,7 @@ from ratingflow.functions import batches
 from ratingflow.functions.text import MIN_TERM_LENGTH
 from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, row_bytes, setting
 from ratingflow.operators.ranking import number_rows
-from ratingflow.session import materialize, ship_package
+from ratingflow.session import batch_udf, materialize
 
 _OUTPUT_TYPES = {
     "terms": "array<string>",
@@ -136,7 +136,7 @@ class Vocabulary:
             return pa.StructArray.from_arrays([sparse.output(name) for name in outputs], list(outputs))
 
         schema = ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)
-        vectorized = prepared.withColumn("_vector", F.arrow_udf(vectors, schema)("text_input"))
+        vectorized = prepared.withColumn("_vector", batch_udf(documents.sparkSession, vectors, schema)("text_input"))
         return vectorized.select(*documents.columns, "_vector.*")
 
     def term_weights(self, documents: DataFrame, key: str, column: str) -> DataFrame:
@@ -175,7 +175,6 @@ class Vocabulary:
 
     @cached_property
     def _frequent_index(self) -> Broadcast:
-        ship_package(self.rows.sparkSession)
         return self.rows.sparkSession.sparkContext.broadcast(_TermIndex(self._frequent.toArrow().combine_chunks()))
 
 

@@ -15,9 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratingflow.sources.storage import Storage
 
@@ -80,6 +82,11 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     return materialize(rows.observe(observation, *columns)), observation.get
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Spark frees old shuffle files only after a garbage collection, which a light loop never provokes."""
+    spark._jvm.System.gc()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that the short stages of one do not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -87,6 +94,18 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that may use this package."""
+    ship_package(spark)
+    return F.arrow_udf(function, data_type)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with a function that may use this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
     context = spark.sparkContext

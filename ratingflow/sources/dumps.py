@@ -21,29 +21,21 @@ logger = logging.getLogger(__name__)
 
 MALFORMED = "malformed"
 
-
-@dataclass(frozen=True)
-class FieldType:
-    """A column type, and per accepted variant type (a regex) the SQL that converts ``{0}`` to it."""
-
-    data_type: str
-    readers: dict[str, str]
-
-
-_STRING, _LIST = "STRING", "ARRAY<(STRING|VOID)>"
-ID = FieldType("string", {_STRING: "string({0})"})
-NUMBER = FieldType("double", {"BIGINT|DOUBLE|DECIMAL.*": "double({0})"})
-INTEGER = FieldType("bigint", {"BIGINT": "bigint({0})"})
-TEXT = FieldType("string", {_STRING: "string({0})", _LIST: "array_join(cast({0} AS array<string>), ' ')"})
-TEXT_PARTS = FieldType("array<string>", {_STRING: "array(string({0}))", _LIST: "cast({0} AS array<string>)"})
-URLS = FieldType("array<string>", {_LIST: "cast({0} AS array<string>)"})
+# Per kind of field: the variant types it accepts, each with the SQL that converts the value {0}.
+_LISTS = ("ARRAY<STRING>", "ARRAY<VOID>")
+ID = {"STRING": "string({0})"}
+INTEGER = {"BIGINT": "bigint({0})"}
+NUMBER = dict.fromkeys(("DECIMAL", "BIGINT", "DOUBLE"), "double({0})")
+URLS = dict.fromkeys(_LISTS, "cast({0} AS array<string>)")
+TEXT = ID | dict.fromkeys(_LISTS, "array_join(cast({0} AS array<string>), ' ')")
+TEXT_PARTS = URLS | {"STRING": "array(string({0}))"}
 
 
 @dataclass(frozen=True)
 class Field:
     json_key: str
     column: str
-    type: FieldType
+    readers: dict[str, str]
 
 
 @dataclass(frozen=True)
@@ -161,14 +153,14 @@ def with_json_object(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, dump: DumpFormat) -> DataFrame:
     """Add the dump's typed columns and ``reason``: null, 'malformed' or 'mistyped <first wrong key>'."""
-    values = {field.column: f"object['{field.json_key}']" for field in dump.fields}
-    types = {f"_type_{column}": F.expr(f"schema_of_variant({value})") for column, value in values.items()}
-    faults, columns = [f"WHEN object IS NULL THEN '{MALFORMED}'"], {}
+    types, columns, faults = {}, {}, [f"WHEN object IS NULL THEN '{MALFORMED}'"]
     for field in dump.fields:
-        found, readers = f"`_type_{field.column}`", field.type.readers
-        faults.append(f"WHEN {found} NOT RLIKE '^(VOID|{'|'.join(readers)})$' THEN 'mistyped {field.json_key}'")
-        cases = (f"WHEN {found} RLIKE '^({name})$' THEN {readers[name].format(values[field.column])}" for name in readers)
-        columns[field.column] = F.expr(f"CASE {' '.join(cases)} END")
+        key = field.json_key.replace("\\", "\\\\").replace("'", "\\'")
+        value, found = f"object['{key}']", f"_type_{field.column}"
+        types[found] = F.expr(f"substring_index(schema_of_variant({value}), '(', 1)")
+        faults.append(f"WHEN {found} NOT IN {(*field.readers, 'VOID')} THEN 'mistyped {key}'")
+        cases = " ".join(f"WHEN '{name}' THEN {reader.format(value)}" for name, reader in field.readers.items())
+        columns[field.column] = F.expr(f"CASE {found} {cases} END")
     judged = _computed_once(with_json_object(lines).withColumns(types), "reason", f"CASE {' '.join(faults)} END")
     return judged.withColumns(columns).drop("object", *types)
 

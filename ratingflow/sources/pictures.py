@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property
-from itertools import islice
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ratingflow.functions import names
 from ratingflow.operators.lookup import lookup
-from ratingflow.session import ship_package
+from ratingflow.session import map_batches
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import spread, task_count
 
@@ -55,21 +55,20 @@ class PictureFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
         self.spark = spark
         self.path = Storage(spark, path).absolute(path)
 
     def names(self) -> DataFrame:
         """A flat folder has only one listing, so a task streams the bare names out to all the others."""
-        files = FolderFiles(self.path)
 
-        def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listing = files.names()
-            while chunk := list(islice(listing, _NAMES_PER_BATCH)):
-                yield pa.record_batch({"file_name": chunk})
+        def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in batched(FolderFiles(batch["folder"][0].as_py()).names(), _NAMES_PER_BATCH):
+                    yield pa.record_batch({"file_name": chunk})
 
-        listed = self.spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
-        return listed.repartition(task_count(self.spark), "file_name")
+        # Spark has no size estimate for a Python list, so it cannot mistake the listing for a small table.
+        folder = self.spark.createDataFrame([(self.path,)], "folder string")
+        return map_batches(folder, list_names, "file_name string").repartition(task_count(self.spark), "file_name")
 
     def sizes(self) -> DataFrame:
         """One row per file with ``n_bytes``, without reading any of them."""
@@ -100,7 +99,7 @@ class PictureFolder:
                     saved = sum(writer.save(row["file_name"], row["content"]) for row in batch.to_pylist())
                     yield pa.record_batch({"n_saved": [saved]})
 
-            counts = files.select(checked.alias("file_name"), "content").mapInArrow(save, "n_saved bigint")
+            counts = map_batches(files.select(checked.alias("file_name"), "content"), save, "n_saved bigint")
             return counts.agg(F.sum("n_saved")).first()[0] or 0
 
     @contextmanager
@@ -124,7 +123,7 @@ def _with_value(rows: DataFrame, field: T.StructField, value_of: Callable[[str],
                 yield part.append_column(field.name, pa.array(map(value_of, part["file_name"].to_pylist())))
 
     shared_out = rows.repartition(task_count(rows.sparkSession), "file_name")
-    return shared_out.mapInArrow(add, T.StructType([*rows.schema, field]))
+    return map_batches(shared_out, add, T.StructType([*rows.schema, field]))
 
 
 class FolderFiles:

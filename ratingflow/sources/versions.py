@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ class VersionedTable:
         self.marker = marker
         self.storage = Storage(spark, path)
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, by number."""
-        markers = self.storage.glob(f"{self.path}/v[0-9]*-*/{self.marker}")
+    def versions(self, only: int | None = None) -> dict[int, str]:
+        """The folder of each complete version by number, or just that of number ``only``."""
+        number = "[0-9]*" if only is None else f"{only:06d}"
+        markers = self.storage.glob(f"{self.path}/v{number}-*/{self.marker}")
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
 
@@ -42,7 +44,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store a version and return it. A number that is already stored is left as it is."""
-        folder = self.versions().get(number) if number is not None else None
+        folder = self.versions(number).get(number) if number is not None else None
         if folder is None:
             folder = self.new_folder(number)
             rows.write.parquet(folder)
@@ -52,10 +54,9 @@ class VersionedTable:
         folder = self.latest_folder()
         return self._read([folder]) if folder else None
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """The rows of every version, or of those numbered below ``before``."""
-        versions = self.versions()
-        return self._read([versions[number] for number in versions if before is None or number < before])
+    def read_all(self, after: float = -math.inf, before: float = math.inf) -> DataFrame:
+        """The rows of every version whose number lies strictly between the bounds."""
+        return self._read([folder for number, folder in self.versions().items() if after < number < before])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if self.schema is not None:

@@ -69,7 +69,7 @@ class PictureHarvest(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         log = self.table("outcomes")
-        recorded = log.versions().get(number)
+        recorded = log.versions(number).get(number)
         if recorded:
             self._publish(self.spark.read.parquet(recorded))
             return

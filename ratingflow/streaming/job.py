@@ -63,16 +63,31 @@ class StreamJob(ABC):
 
 
 class KeyedStreamJob(StreamJob):
-    """A streaming aggregation by ``key``. Each batch stores the keys it changed, and the latest counts."""
+    """A streaming aggregation by ``key``. Each batch stores the keys it changed, and the latest counts.
+
+    Now and then the changes are folded into a snapshot, which bounds what a reader has to merge.
+    """
 
     output_mode = "update"
+    batches_per_snapshot = 200
     key: str
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.table("changes").write(batch.withColumn("batch", F.lit(number).cast("bigint")), number)
+        if (number + 1) % self.batches_per_snapshot == 0:
+            self.table("snapshots").write(self._merged(), number)
 
     def result(self) -> DataFrame:
-        return last_per_key(self.table("changes").read_all(), [self.key], ["batch"]).drop("batch")
+        return self._merged().drop("batch")
+
+    def _merged(self) -> DataFrame:
+        folded = max(self.table("snapshots").versions(), default=None)
+        if folded is None:
+            rows = self.table("changes").read_all()
+        else:
+            rows = self.table("snapshots").read_all(after=folded - 1)
+            rows = rows.union(self.table("changes", rows.schema.toDDL()).read_all(after=folded))
+        return last_per_key(rows, [self.key], ["batch"])
 
 
 def new_lines(stream: DataFrame, dump: dumps.DumpFormat) -> DataFrame:

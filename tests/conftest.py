@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -13,18 +14,20 @@ from tests import odd_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.default.parallelism": "4",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # No result may depend on the session's time zone.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    # Started elsewhere, workers find the package only if the library ships it, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -41,7 +41,8 @@ def stem(original: str) -> str:
     letters_before = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
     for table, region in ((STEP_2, r1), (STEP_3, r1), (STEP_4, r2)):
         base, ending = _split(word, table)
-        if ending and len(base) >= (r2 if ending == "ative" else region) and base[-1] in letters_before.get(ending, base):
+        in_region = len(base) >= (r2 if ending == "ative" else region)
+        if ending and in_region and base[-1] in letters_before.get(ending, base):
             word = base + table[ending]
 
     base = word[:-1]
@@ -50,8 +51,10 @@ def stem(original: str) -> str:
 
 
 def _region(word: str, start: int) -> int:
-    ends = (place + 1 for place in range(start + 1, len(word)) if word[place - 1] in VOWELS and word[place] not in VOWELS)
-    return next(ends, len(word))
+    for place in range(start + 1, len(word)):
+        if word[place - 1] in VOWELS and word[place] not in VOWELS:
+            return place + 1
+    return len(word)
 
 
 def _split(word: str, endings) -> tuple[str, str]:

@@ -8,7 +8,8 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from ratingflow.plans import catalogue, evaluation, evaluation_sql, features, pictures, scoring, shop_sql, text, text_sql
+from ratingflow.plans import catalogue, evaluation, features, pictures, scoring, shop_sql, text, text_sql
+from ratingflow.plans.evaluation_sql import ATTACHED_PREDICTIONS
 from ratingflow.plans.shop import HOLDOUT_START
 from ratingflow.plans.training import bias_baseline
 from tests.brute_force import PlainShop, only, tensor_of, tfidf, vector_of
@@ -85,7 +86,7 @@ def test_features_and_predictions_when_nothing_fits_a_broadcast(spark, odd_dir):
 
 def test_evaluate_saved_model(spark, odd_dir):
     rated = [row for row in plain_shop(odd_dir).scored() if row["rating"] is not None and math.isfinite(row["rating"])]
-    ratings, hybrid, ids_only = (np.array([row[name] for row in rated]) for name in ("rating", "prediction", "ids_only"))
+    ratings, hybrid, ids_only = np.array([(row["rating"], row["prediction"], row["ids_only"]) for row in rated]).T
     constant = np.full(len(ratings), np.sort(ratings)[(len(ratings) - 1) // 2])
     expected = [
         {
@@ -174,7 +175,7 @@ def test_approx_dataset_profile(spark, request, data):
 
 
 def test_approx_error_quantiles(spark, shop):
-    pairs = run_sql(evaluation_sql.ATTACHED_PREDICTIONS, shop.data_dir)
+    pairs = run_sql(ATTACHED_PREDICTIONS, shop.data_dir)
     found = evaluation.approx_error_quantiles(spark, shop.data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted({(row["scorer"], p) for row in pairs for p in (50, 90, 99)})
     for scorer, percent, n, abs_error in found:

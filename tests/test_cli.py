@@ -25,7 +25,8 @@ def csv_rows(output) -> list[dict]:
 
 
 def test_an_experiment_writes_its_outputs_and_a_rerun_reuses_its_state(spark, inputs, tmp_path, capsys):
-    command = ["experiment", *inputs, "--output", f"{tmp_path}/out", "--state", f"{tmp_path}/state", "--max-epochs", "2"]
+    folders = ["--output", f"{tmp_path}/out", "--state", f"{tmp_path}/state"]
+    command = ["experiment", *inputs, *folders, "--max-epochs", "2"]
     cli.main(command, spark)
     report = capsys.readouterr().out
     history, result, full = (csv_rows(tmp_path / f"out/{name}_.csv") for name in ("history", "result", "result_full"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import metrics, neighbours, ranking, sampling, sketches, support, training_logs
 from ratingflow.operators.encoding import StoredIdIndex, index_ids
-from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, lookup
+from ratingflow.operators.lookup import BROADCAST_BYTES, lookup
 from ratingflow.operators.scaling import Scaler
 from ratingflow.sources.tables import small_table
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -44,11 +44,12 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark):
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     spark.conf.set(BROADCAST_BYTES, "5000")
     try:
-        narrow, wide = (Lookup.of(spark.range(10).selectExpr("id", f"repeat('x', {n}) AS x"), "id") for n in (100, 1000))
+        tables = (spark.range(10).selectExpr("id", f"space({n}) AS x") for n in (100, 1000))
+        narrow, wide = (plan_of(lookup(spark.range(5), table, "id")) for table in tables)
     finally:
         spark.conf.unset(BROADCAST_BYTES)
-    assert "BroadcastHashJoin" in plan_of(narrow.join(spark.range(5)))
-    assert "Broadcast" not in plan_of(wide.join(spark.range(5)))
+    assert "BroadcastHashJoin" in narrow
+    assert "Broadcast" not in wide
 
 
 def test_rows_are_numbered_across_partitions(spark):

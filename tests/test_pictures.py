@@ -16,6 +16,7 @@ from ratingflow.sources.pictures import PictureFolder
 from ratingflow.sources.tables import small_table
 from tests import png_files
 from tests.brute_force import PlainShop, vector_of
+from tests.compare import plan_of
 
 NOISE = np.random.default_rng(0).integers(0, 256, (40, 30, 3), dtype=np.uint8)
 
@@ -102,6 +103,11 @@ def test_a_folder_never_overwrites_and_ignores_subfolders(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_new", "held", "inner"]
 
 
+def test_a_folder_listing_is_not_taken_for_a_small_table(spark, tmp_path):
+    many_names = spark.range(10**9).selectExpr("string(id) AS file_name")
+    assert "Broadcast" not in plan_of(many_names.join(PictureFolder(spark, str(tmp_path)).names(), "file_name"))
+
+
 class LoggingTransport:
     """Answers with the status that ends the URL, and logs each request to a file."""
 
@@ -126,7 +132,8 @@ class LoggingTransport:
 
 
 def manifest_of(spark, rows):
-    return small_table(spark, [(n, *row) for n, row in enumerate(rows)], "product_row int, file_name string, url string")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    return small_table(spark, numbered, "product_row int, file_name string, url string")
 
 
 def test_urls_of_a_name_are_tried_in_turn_across_waves(spark, tmp_path, monkeypatch):

@@ -47,11 +47,13 @@ def plain_verdict(line: str) -> tuple:
 
 def test_lines_are_judged_as_a_strict_parser_judges_them(spark):
     draw = random.Random(3)
-    whole = '{"asin": 1, "overall": -4.5, "x": {"y": [true], "y": 2}, "summary": ["a", null], "unixReviewTime": 17, "asin": "A"}'
-    lines = [whole, '{"asin": "A", "asin": null}', '﻿{}', *BAD_OR_STRANGE_LINES]
+    whole = '{"asin": 1, "overall": -4.5, "x": {"y": [true], "y": 2}, "summary": ["a", null], '
+    whole += '"unixReviewTime": 17, "asin": "A"}'
+    lines = [whole, '{"asin": "A", "asin": null}', '\ufeff{}', *BAD_OR_STRANGE_LINES]
     for _ in range(8_000):
         cut = draw.randrange(len(whole) + 1)
-        lines.append(whole[:cut] + draw.choice([*'{}[]",:\\ \t0e.+-/#\'', ""]) + whole[cut + draw.choice([0, 1, 3, 200]) :])
+        inserted = draw.choice([*'{}[]",:\\ \t0e.+-/#\'', ""])
+        lines.append(whole[:cut] + inserted + whole[cut + draw.choice([0, 1, 3, 200]) :])
     parsed = dumps.parse_lines(small_table(spark, [(line,) for line in lines], "raw_line string"), dumps.REVIEWS)
     for row in parsed.collect():
         found = (row.reason.split()[0], None) if row.reason else (None, row.item_id)

@@ -58,10 +58,13 @@ def test_each_line_is_loaded_or_quarantined_once(spark, tmp_path):
 
 def test_an_older_catalogue_line_never_replaces_a_newer_one(spark, tmp_path):
     job, newest = CatalogueUpsert(spark, str(tmp_path)), line(5, 9, asin="A", title="new")
+    job.batches_per_snapshot = 2
     deliver(job, "product_lines", [newest, line(6, 1, asin="B", title="first"), line(7)])
     later = [newest, line(8, 2, asin="A", title="old"), line(9, 1, asin="B")]
     rows = deliver(job, "product_lines", later, crash=True)
     assert [(*row[:3], row[-1]) for row in rows] == [("A", 5, "new", 2), ("B", 9, None, 2)]
+    rows = deliver(job, "product_lines", [line(10, 3, asin="B", title="after the snapshot")])
+    assert [row[1] for row in rows] == [5, 10] and list(job.table("snapshots").versions()) == [1]
 
 
 def test_the_gate_releases_waiting_lines_once(spark, tmp_path):
@@ -85,7 +88,8 @@ def test_daily_ratings_set_aside_only_lines_over_seven_days_late(spark, tmp_path
 
 def test_lines_of_unknown_items_are_kept_without_a_score(spark, odd_dir, tmp_path):
     job = ReviewScoring(spark, str(tmp_path), saved_scorer(spark, odd_dir))
-    rows = deliver(job, "review_lines", [line(1, asin="HOT"), line(2, asin="cut"), line(3), line(4, asin=1)], crash=True)
+    lines = [line(1, asin="HOT"), line(2, asin="cut"), line(3), line(4, asin=1)]
+    rows = deliver(job, "review_lines", lines, crash=True)
     assert [(row[0], row[-1] is None) for row in rows] == [(1, False), (2, True), (3, True)]
 
 
@@ -120,7 +124,8 @@ def test_a_smaller_file_name_replaces_a_vector_and_no_file_is_embedded_twice(spa
 
 
 def test_scorer_totals_survive_a_restart(spark, tmp_path):
-    job = ScorerErrors(spark, str(tmp_path), small_table(spark, [(1, 5.0), (2, None)], "review_id bigint, rating double"))
+    reviews = small_table(spark, [(1, 5.0), (2, None)], "review_id bigint, rating double")
+    job = ScorerErrors(spark, str(tmp_path), reviews)
     first = (1, "s", 4.0, day(1))
     deliver(job, "outside_scores", [first, (2, "s", 4.0, day(2))], crash=True)
     rows = deliver(job, "outside_scores", [first, (1, "s", -2.0, day(1)), (1, "s", float("nan"), day(1))])

@@ -17,10 +17,12 @@ from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 from tests import porter
 from tests.compare import assert_same_rows, plan_of, run_sql
 
+SEPARATORS = r'([;@#$%&?!*()\[\]{}<>"`“”‘’«»]|--|\.{2,}|[,:](?![0-9]))'
+
 
 def plain_tokens(sentence: str) -> list[str]:
     found = []
-    for place, part in enumerate(re.split(r'([;@#$%&?!*()\[\]{}<>"`“”‘’«»]|--|\.{2,}|[,:](?![0-9]))', sentence.lower())):
+    for place, part in enumerate(re.split(SEPARATORS, sentence.lower())):
         if place % 2:
             found.append(part)
             continue
@@ -36,7 +38,7 @@ def plain_tokens(sentence: str) -> list[str]:
 
 def test_tokens_and_words_follow_the_rules_on_random_strings(spark):
     draw = random.Random(1)
-    atoms = [*"ans.'.'--,: 1é𝐬  ́\n!’/_", " ", "n't", "'s", "'ll", "cannot", "Gonna", "İ", "ΑΣ"]
+    atoms = [*"ans.'.'--,: 1é𝐬\u00a0\u2028\u0301\n!’/_", " ", "n't", "'s", "'ll", "cannot", "Gonna", "İ", "ΑΣ"]
     texts = ["".join(draw.choices(atoms, k=draw.randrange(10))) for _ in range(30_000)]
     table = small_table(spark, [(value,) for value in texts], "text string")
     for row in table.select("text", text.tokens("text").alias("tokens"), text.words("text").alias("words")).collect():
@@ -91,7 +93,8 @@ def test_stems_of_random_words_match_a_plain_stemmer(spark):
     draw = random.Random(2)
     starts = [*"aeiyybdlstwxé𝐬", "gener", "tt", "at", "bl"]
     endings = [*porter.ALL_ENDINGS, "y", "e", "ll", "ly"]
-    words = {"".join(draw.choices(starts, k=draw.randint(1, 6)) + draw.choices(endings, k=n % 3)) for n in range(20_000)}
+    parts = (draw.choices(starts, k=draw.randint(1, 6)) + draw.choices(endings, k=n % 3) for n in range(20_000))
+    words = set(map("".join, parts))
     assert stems_of(spark, words) == {word: porter.stem(word) for word in words}
 
 

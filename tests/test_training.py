@@ -1,6 +1,6 @@
 """Training on Spark: held-out accuracy, no leakage, exact restarts, and saving."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -73,6 +73,14 @@ def test_test_and_validation_ratings_never_affect_a_prediction(odd_run):
     assert_same_rows(data.predict(other.model()), rows_of(data.predict(odd_run.model())), tolerance=1e-12)
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_many_blocks_are_averaged_in_two_steps_with_the_same_result(odd_run, monkeypatch):
+    settings = TrainingSettings(max_epochs=2, max_block_rows=25)
+    direct = TrainingRun(odd_run.data, settings).train().history[-1]
+    monkeypatch.setattr("ratingflow.model.trainer.MAX_FAN", 2)
+    assert astuple(TrainingRun(odd_run.data, settings).train().history[-1]) == pytest.approx(astuple(direct), rel=1e-4)
+
+
 def test_the_validation_loss_is_that_of_the_exported_model(odd_run):
     validation = odd_run.data.predict(odd_run.model(), odd_run.data.rows.where("split = 'validation'"))
     measured = validation.selectExpr("avg(abs(rating - prediction))", "sqrt(avg(pow(rating - prediction, 2)))").first()
@@ -148,7 +156,8 @@ def test_the_factorisation_beats_the_mean_on_later_reviews(spark, small_dir):
 
 def test_factors_find_a_taste_that_offsets_cannot_even_when_ids_are_sharded(spark):
     ratings = [(f"u{user}", f"i{item}", 3.0 + 2 * (-1) ** (user + item)) for user in range(60) for item in range(12)]
-    rows = small_table(spark, [(n, *row) for n, row in enumerate(ratings)], "id int, user_id string, item_id string, rating double")
+    numbered = [(n, *row) for n, row in enumerate(ratings)]
+    rows = small_table(spark, numbered, "id int, user_id string, item_id string, rating double")
     spark.conf.set("spark.ratingflow.hotKeyRows", "20")
     try:
         model = FactorModel.fit(rows.where("id % 7 > 0"), "id")

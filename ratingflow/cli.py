@@ -144,9 +144,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = job_class(spark, args.folder, *(load(spark, getattr(args, option)) for option, load in inputs.items()))
     stream = read_inbox(spark, args.inbox, table, args.files_per_batch)
     if args.every:
-        job.start(stream, processingTime=args.every).awaitTermination()
+        job.start(stream, args.state_partitions, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(stream)
+        job.catch_up(stream, args.state_partitions)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -182,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="the folder of stored tables, for jobs that read them")
     stream.add_argument("--pictures", help="the picture folder, for harvest_images")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="by default a batch takes all new files")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     paths = ("catalogue", "reviews", "pictures", "output")
     experiment = command("experiment", _experiment, "train and test a rating model on two dumps", *paths)

@@ -12,6 +12,7 @@ from ratingflow.functions import text
 from ratingflow.functions.scalars import constant
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.stemming import with_stems
+from ratingflow.session import materialize
 from ratingflow.sources.tables import SCHEMAS, small_table
 
 MAX_INLINED_WORDS = 30_000
@@ -65,7 +66,7 @@ class TextCleaner:
         stems = with_stems(corpus.select(F.explode(text.words(column)).alias("word")).distinct())
         stop_words = lexicon.where("is_stop").select("word", "is_stop")
         changed = stems.join(stop_words, "word", "left").where("is_stop OR stem != word")
-        return cls(changed.selectExpr("word", "if(is_stop, NULL, stem) AS replacement"))
+        return cls(materialize(changed.selectExpr("word", "if(is_stop, NULL, stem) AS replacement")))
 
     def clean(self, rows: DataFrame, key: str, texts: Mapping[str, Column | str]) -> DataFrame:
         """Add each of ``texts``, cleaned, under its name. Null stays null. ``key`` is unique per row."""

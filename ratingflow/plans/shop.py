@@ -93,7 +93,7 @@ class Shop:
         rows = preparation.supported_reviews(spread(reviews, "review_id"), support.among(items))
         if options.use_content:
             rows = preparation.with_document(rows, self.cleaner if options.use_review_text else None)
-        return materialize(rows.drop("review_text", "summary"))
+        return materialize(rows.drop("review_text", "summary"), columnar=options.use_content)
 
     def fit_features(self, rows: DataFrame, options: DataOptions = DataOptions()) -> FeatureSpace:
         """Fit on `usable_reviews`. Image scaling covers the catalogue, or with ``test_from`` the earlier items."""

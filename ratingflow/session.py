@@ -10,8 +10,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -46,6 +47,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ratingflow").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -69,17 +86,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Ask for ``columnar`` when the rows are wide and later steps each read only a few of the columns.
+    """
+    spark = rows.sparkSession
+    if not columnar:
+        shared_folder(spark)
+        return rows.checkpoint()
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    Storage(spark, path).discard_at_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, columnar: bool = False, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also evaluating named SQL aggregates in the same pass."""
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+    return materialize(rows.observe(observation, *columns), columnar), observation.get
 
 
 def release_finished_shuffles(spark: SparkSession) -> None:

@@ -120,7 +120,7 @@ def read_dump(
     else:
         parsed = parsed.withColumn("reason", F.expr(f"coalesce(reason, if({row_id} IS NULL, 'no key', NULL))"))
     lean = parsed.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
-    parsed, counts = materialize_with(lean, n_bad="count(reason)")
+    parsed, counts = materialize_with(lean, columnar=True, n_bad="count(reason)")
     if counts["n_bad"]:
         quarantine = quarantine or scratch_path(spark, "quarantine")
         VersionedTable(spark, quarantine).write(bad_lines(parsed))

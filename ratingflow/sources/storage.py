@@ -56,3 +56,7 @@ class Storage:
     def discard(self, own_path: str) -> None:
         """Remove a uniquely named working folder that the caller created in this run."""
         self._files.delete(self._path(own_path), True)
+
+    def discard_at_exit(self, own_path: str) -> None:
+        """`discard` it when the application ends."""
+        self._files.deleteOnExit(self._path(own_path))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.operators.ranking import last_per_key
-from ratingflow.session import materialize
+from ratingflow.session import materialize, settings_applied
 from ratingflow.sources import dumps
 from ratingflow.sources.tables import SCHEMAS
 from ratingflow.sources.versions import VersionedTable
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``path`` as rows of the named table."""
@@ -34,17 +36,21 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run from where the last query on this folder stopped; ``trigger`` is as in Spark's writer."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Run from where the last query on this folder stopped; ``trigger`` is as in Spark's writer.
+
+        The first start fixes ``state_partitions`` for good. By default it is the session's shuffle width.
+        """
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         # Storing the batch runs its stateful operators exactly once, whatever write_batch then skips.
         writer = writer.foreachBatch(lambda batch, number: self.write_batch(materialize(batch), number))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with settings_applied(self.spark, {_SHUFFLE_WIDTH: state_partitions} if state_partitions else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)

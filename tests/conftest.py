@@ -8,7 +8,7 @@ from contextlib import chdir
 import pytest
 
 from ratingflow.operators import cleaning, lookup
-from ratingflow.session import build_session
+from ratingflow.session import build_session, settings_applied
 from tests import odd_shop
 
 
@@ -54,8 +54,5 @@ def beyond_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast, and every key with over twenty rows as hot."""
     settings = {lookup.BROADCAST_BYTES: "-1", lookup.HOT_KEY_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     monkeypatch.setattr(cleaning, "MAX_INLINED_WORDS", 1)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings_applied(spark, settings):
+        yield

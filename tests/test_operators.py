@@ -12,6 +12,7 @@ from ratingflow.operators import metrics, neighbours, ranking, sampling, sketche
 from ratingflow.operators.encoding import StoredIdIndex, index_ids
 from ratingflow.operators.lookup import BROADCAST_BYTES, lookup
 from ratingflow.operators.scaling import Scaler
+from ratingflow.session import settings_applied
 from ratingflow.sources.tables import small_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -31,33 +32,24 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
 
 @pytest.mark.usefixtures("beyond_broadcast")
 def test_salted_lookup_spreads_hot_and_null_keys(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed(spark), spark.range(60).toDF("key"), "key", "left")
         places = joined.select("key", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     for key in (0, None):
         assert max(Counter(row.task for row in places if row.key == key).values()) <= 200
 
 
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
-    spark.conf.set(BROADCAST_BYTES, "5000")
-    try:
+    with settings_applied(spark, {BROADCAST_BYTES: "5000"}):
         tables = (spark.range(10).selectExpr("id", f"space({n}) AS x") for n in (100, 1000))
         narrow, wide = (plan_of(lookup(spark.range(5), table, "id")) for table in tables)
-    finally:
-        spark.conf.unset(BROADCAST_BYTES)
     assert "BroadcastHashJoin" in narrow
     assert "Broadcast" not in wide
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ranking.number_rows(skewed(spark), [F.asc_nulls_last("key"), "id"], "place", start=1)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     in_order = sorted(numbered.collect(), key=lambda row: (row.key is None, row.key or 0, row.id))
     assert [row.place for row in in_order] == list(range(1, 1_201))

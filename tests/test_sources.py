@@ -10,7 +10,7 @@ import pytest
 
 from ratingflow.operators import merging
 from ratingflow.plans import deliveries
-from ratingflow.session import materialize, shared_folder
+from ratingflow.session import materialize, settings_applied, shared_folder
 from ratingflow.sources import dumps
 from ratingflow.sources.csv_outputs import CsvOutputs, output_name
 from ratingflow.sources.tables import read_table, small_table
@@ -71,11 +71,8 @@ def test_dump_files_are_numbered_by_line_across_files_and_splits(spark, tmp_path
     (tmp_path / "dump").mkdir()
     (tmp_path / "dump" / "a.json.gz").write_bytes(gzip.compress("\n".join(lines[:100]).encode()))
     (tmp_path / "dump" / "b.json").write_text("\r\n".join(lines[100:]) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    try:
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         rows = dumps.read_dump(spark, f"{tmp_path}/dump", dumps.REVIEWS, "review_id", quarantine=f"{tmp_path}/bad")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(row[:2] for row in rows.collect()) == [(n, str(n)) for n in range(300) if n not in (5, 200)]
     bad = VersionedTable(spark, f"{tmp_path}/bad").read_latest().select("line_id", "file_name", "reason")
     assert sorted(bad.collect()) == [(5, "a.json.gz", "malformed"), (200, "b.json", "malformed")]

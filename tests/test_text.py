@@ -13,6 +13,7 @@ from ratingflow.operators.stemming import with_stems
 from ratingflow.operators.tfidf import Vocabulary
 from ratingflow.plans import text_sql
 from ratingflow.plans.text import clean_text_columns, stem_review_text, tfidf_documents
+from ratingflow.session import settings_applied
 from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 from tests import porter
 from tests.compare import assert_same_rows, plan_of, run_sql
@@ -120,10 +121,7 @@ def test_tfidf_of_three_documents(spark):
 
 
 def test_weights_are_the_same_when_only_the_frequent_terms_fit_a_broadcast(spark, tiny_dir):
-    spark.conf.set(BROADCAST_BYTES, "20000")
-    try:
+    with settings_applied(spark, {BROADCAST_BYTES: "20000"}):
         weights = tfidf_documents(spark, tiny_dir)
-    finally:
-        spark.conf.unset(BROADCAST_BYTES)
     assert "rare_terms" in plan_of(weights)
     assert_same_rows(weights, run_sql(text_sql.DOCUMENT_WEIGHTS, tiny_dir))

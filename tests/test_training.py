@@ -12,8 +12,11 @@ from ratingflow.model.parameters import TrainingSettings
 from ratingflow.model.rating_model import RatingModel
 from ratingflow.model.scorer import ModelStore
 from ratingflow.model.trainer import TrainingRun
+from ratingflow.operators.images import Embedder
+from ratingflow.operators.patch_network import PatchNetwork
 from ratingflow.plans import deliveries_sql, scoring, training
 from ratingflow.plans.shop import Shop
+from ratingflow.session import settings_applied
 from ratingflow.sources.tables import read_table, small_table
 from ratingflow.sources.versions import VersionedTable
 from tests.brute_force import PlainShop
@@ -66,6 +69,12 @@ def test_held_out_accuracy(spark, small_dir, job, limit):
     assert error_ratio(job(spark, small_dir, BRIEF).toPandas()) <= limit
 
 
+def test_the_text_still_gets_through_beside_a_wide_image_model(spark, small_dir):
+    wide = Embedder(PatchNetwork.pretrain(read_table(spark, small_dir, "image_files")))
+    data = replace(Shop.from_tables(spark, small_dir), embedder=wide).dataset()
+    assert error_ratio(data.predict(TrainingRun(data, BRIEF).train().model()).toPandas()) <= 0.6
+
+
 def test_test_and_validation_ratings_never_affect_a_prediction(odd_run):
     data = odd_run.data
     tampered = data.rows.withColumn("rating", F.expr("if(split = 'train', rating, -rating)")).repartition(3)
@@ -158,9 +167,6 @@ def test_factors_find_a_taste_that_offsets_cannot_even_when_ids_are_sharded(spar
     ratings = [(f"u{user}", f"i{item}", 3.0 + 2 * (-1) ** (user + item)) for user in range(60) for item in range(12)]
     numbered = [(n, *row) for n, row in enumerate(ratings)]
     rows = small_table(spark, numbered, "id int, user_id string, item_id string, rating double")
-    spark.conf.set("spark.ratingflow.hotKeyRows", "20")
-    try:
+    with settings_applied(spark, {"spark.ratingflow.hotKeyRows": "20"}):
         model = FactorModel.fit(rows.where("id % 7 > 0"), "id")
-    finally:
-        spark.conf.unset("spark.ratingflow.hotKeyRows")
     assert error_ratio(model.predict(rows.where("id % 7 = 0")).toPandas()) < 0.4

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -16,7 +15,7 @@ from ratingflow.operators.encoding import KINDS
 from ratingflow.operators.lookup import HOT_KEY_ROWS, Lookup, lookup, setting
 from ratingflow.operators.ranking import number_rows
 from ratingflow.operators.sampling import DEFAULT_SEED
-from ratingflow.session import concurrently, materialize_with
+from ratingflow.session import map_concurrently, materialize_with
 from ratingflow.sources.tables import task_count
 
 _RATINGS_PER_BLOCK = 20_000_000
@@ -70,9 +69,9 @@ class _OffsetSystem:
         return self._users.with_rows(self._per_user(items.join(self._pairs), amount))
 
     def solve(self, tolerance: float) -> Lookup:
-        start = self._users.select("user_value").join(self._pairs).groupBy("item_id").agg(
-            F.expr("sum(n) AS n_rows"), F.expr("sum(total - n * user_value) AS residual")
-        )
+        """Per item the ``offset``. Each step's job also yields the sums that set the next direction."""
+        per_item = self._users.select("user_value").join(self._pairs).groupBy("item_id")
+        start = per_item.agg(F.expr("sum(n) AS n_rows"), F.expr("sum(total - n * user_value) AS residual"))
         diagonal = f"(n_rows + {self._penalty!r}D)"
         items = Lookup.of(start.selectExpr("*", "0D AS offset", f"residual / {diagonal} AS direction"), "item_id")
         while True:
@@ -87,7 +86,8 @@ class _OffsetSystem:
             if not sums["error"] > tolerance:
                 return items.with_rows(state.select("item_id", "n_rows", "offset"))
             step = sums["residual"] / sums["curvature"]
-            carry = max(0.0, 1 - (2 * step * sums["mixed"] - step * step * sums["product"]) / sums["residual"])
+            residual_after_step = sums["residual"] - 2 * step * sums["mixed"] + step * step * sums["product"]
+            carry = max(0.0, residual_after_step / sums["residual"])
             moved = state.selectExpr(
                 "item_id",
                 "n_rows",
@@ -103,7 +103,8 @@ class _OffsetSystem:
         users = self.users_given(items.select("direction"), "n * direction").select("user_value")
         echoes = users.join(self._pairs).selectExpr("item_id", "n * user_value AS echo")
         kept = (F.expr(f"max({name}) AS {name}") for name in ("n_rows", "offset", "residual", "direction"))
-        summed = items.rows.unionByName(echoes, True).groupBy("item_id").agg(*kept, F.expr("sum(echo) AS echo"))
+        both = items.rows.unionByName(echoes, allowMissingColumns=True)
+        summed = both.groupBy("item_id").agg(*kept, F.expr("sum(echo) AS echo"))
         return summed.withColumn("product", F.expr(f"{diagonal} * direction - echo")).drop("echo")
 
     def _per_user(self, pairs: DataFrame, amount: str) -> DataFrame:
@@ -135,7 +136,7 @@ class FactorModel:
         if offsets.users.n_rows == 0:  # ALS refuses an empty table.
             sides = [(side.rows.withColumn("factors", F.lit([0.0])), side.key) for side in offsets.sides]
             return cls(offsets, *(Lookup.of(*side).select("factors") for side in sides))
-        shards = concurrently(spark, *(partial(_shards, side) for side in offsets.sides))
+        shards = map_concurrently(spark, _shards, offsets.sides)
         rows = offsets.predict(ratings.select(key, "user_id", "item_id", "rating"))
         for kind, table in zip(KINDS, shards):
             shard = F.expr(f"int(first_shard + pmod(xxhash64('{kind}', {key}), n_shards))")
@@ -145,8 +146,7 @@ class FactorModel:
 
         als = ALS(rank=rank, regParam=penalty, maxIter=sweeps, seed=seed, checkpointInterval=4)
         model = als.setNumBlocks(task_count(spark, size["n"], _RATINGS_PER_BLOCK)).fit(residuals)
-        averaged = (partial(_averaged, *side) for side in zip(shards, (model.userFactors, model.itemFactors)))
-        return cls(offsets, *concurrently(spark, *averaged))
+        return cls(offsets, *map_concurrently(spark, _averaged, shards, (model.userFactors, model.itemFactors)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Unseen ids have neither offset nor factors."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -18,7 +18,7 @@ from ratingflow.model.network import ForwardPass, Layer, Layers
 from ratingflow.operators.encoding import KINDS
 from ratingflow.operators.lookup import Lookup
 from ratingflow.operators.tfidf import Vocabulary
-from ratingflow.session import batch_udf, concurrently
+from ratingflow.session import batch_udf, concurrently, map_concurrently
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import SCHEMAS, read_table, small_table
 
@@ -97,7 +97,7 @@ class RatingModel:
             stored = Lookup.of(table, f"{kind}_id")
             return stored.with_rows(stored.rows.withColumn(f"{kind}_norm", vectors.norm(f"{kind}_mf")))
 
-        return dict(zip(KINDS, concurrently(self.embeddings.sparkSession, *(partial(of_kind, kind) for kind in KINDS))))
+        return dict(zip(KINDS, map_concurrently(self.embeddings.sparkSession, of_kind, KINDS)))
 
     def measured(self) -> RatingModel:
         """Check and measure the hybrid model's tables now, and not on first use."""
@@ -175,10 +175,11 @@ class RatingModel:
 
     def _in_tasks(self, function: Callable[..., pa.Array], data_type: str, columns: Sequence[str]) -> Column:
         def in_slices(*arrays: pa.Array) -> pa.Array:
-            n_rows = len(arrays[0])
-            places = np.minimum(np.arange(n_rows + -n_rows % _ROWS_PER_SLICE), n_rows - 1)
-            slices = places.reshape(-1, _ROWS_PER_SLICE)
-            results = [function(*(array.take(part) for array in arrays)) for part in slices]
+            n_rows, results = len(arrays[0]), []
+            for start in range(0, n_rows, _ROWS_PER_SLICE):
+                places = np.arange(start, start + _ROWS_PER_SLICE)
+                padded_with_nulls = pa.array(places, mask=places >= n_rows)
+                results.append(function(*(array.take(padded_with_nulls) for array in arrays)))
             return pa.concat_arrays(results).slice(0, n_rows)
 
         return batch_udf(self.embeddings.sparkSession, in_slices, data_type)(*columns)

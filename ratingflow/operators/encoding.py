@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators.ranking import number_rows
-from ratingflow.session import concurrently
+from ratingflow.session import map_concurrently
 from ratingflow.sources.versions import VersionedTable
 
 KINDS = ("user", "item")
@@ -34,7 +32,7 @@ def index_entities(reviews: DataFrame, known: DataFrame | None = None) -> DataFr
         indexed = index_ids(ids, kind, starts.get(kind, 0))
         return indexed.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", f"{kind}_idx AS idx")
 
-    users, items = concurrently(reviews.sparkSession, *(partial(index_kind, kind) for kind in KINDS))
+    users, items = map_concurrently(reviews.sparkSession, index_kind, KINDS)
     return users.unionByName(items)
 
 

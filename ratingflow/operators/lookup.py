@@ -42,6 +42,11 @@ class Lookup:
         rows, size = materialize_with(table, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes(table)}), 0)")
         return cls(rows, key, **size)
 
+    @classmethod
+    def for_keys_of(cls, facts: DataFrame, table: DataFrame, key: str) -> Lookup:
+        """The part of a large table that a few ``facts`` need. The table is scanned, not shuffled."""
+        return cls.of(cls.of(facts.select(key).distinct(), key).join(table, "left_semi"), key)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= setting(self.rows.sparkSession, BROADCAST_BYTES)

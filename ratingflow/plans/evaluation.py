@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators import metrics, support, training_logs
 from ratingflow.operators.encoding import KINDS
 from ratingflow.operators.lookup import Lookup
-from ratingflow.session import concurrently, scratch_path
+from ratingflow.session import map_concurrently, scratch_path
 from ratingflow.sources.csv_outputs import CsvOutputs, output_name_column
 from ratingflow.sources.tables import read_table
 
@@ -36,7 +34,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     def activity(kind: str) -> Lookup:
         return Lookup.of(support.key_counts(reviews, f"{kind}_id", f"{kind}_rows"), f"{kind}_id")
 
-    users, items = concurrently(spark, *(partial(activity, kind) for kind in KINDS))
+    users, items = map_concurrently(spark, activity, KINDS)
     segments = {"rating": "floor(rating)"}
     for kind in KINDS:
         bands = " ".join(f"WHEN {kind}_rows >= {band} THEN {band}" for band in reversed(ACTIVITY_BANDS))

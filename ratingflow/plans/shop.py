@@ -48,6 +48,8 @@ class DataOptions:
 
 @dataclass(frozen=True)
 class Shop:
+    """The inputs, and how their text and pictures are read. Jobs on ids alone need no lexicon."""
+
     reviews: DataFrame
     products: DataFrame
     pictures: PictureStore

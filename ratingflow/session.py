@@ -10,9 +10,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -120,6 +121,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def map_concurrently(spark: SparkSession, step: Callable[..., Any], *arguments: Iterable) -> list[Any]:
+    """Like ``map``, with the calls made `concurrently`."""
+    return concurrently(spark, *(partial(step, *values) for values in zip(*arguments)))
+
+
 def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
     """An Arrow UDF that may use this package."""
     ship_package(spark)

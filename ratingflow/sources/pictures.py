@@ -59,20 +59,12 @@ class PictureFolder:
         self.path = Storage(spark, path).absolute(path)
 
     def names(self) -> DataFrame:
-        """A flat folder has only one listing, so a task streams the bare names out to all the others."""
-
-        def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for chunk in batched(FolderFiles(batch["folder"][0].as_py()).names(), _NAMES_PER_BATCH):
-                    yield pa.record_batch({"file_name": chunk})
-
-        # Spark has no size estimate for a Python list, so it cannot mistake the listing for a small table.
-        folder = self.spark.createDataFrame([(self.path,)], "folder string")
-        return map_batches(folder, list_names, "file_name string").repartition(task_count(self.spark), "file_name")
+        """Spark would size the listing by the single row it starts from, so joins are told not to broadcast it."""
+        return self._listing().hint("merge")
 
     def sizes(self) -> DataFrame:
         """One row per file with ``n_bytes``, without reading any of them."""
-        return _with_value(self.names(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
+        return _with_value(self._listing(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         return _with_value(wanted, T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
@@ -114,6 +106,17 @@ class PictureFolder:
             with suppress(OSError):  # Tasks of a failed job may still be writing into it.
                 system.delete_dir(f"{root}/{writer.incoming}")
 
+    def _listing(self) -> DataFrame:
+        """A flat folder has only one listing, so a task streams the bare names out to all the others."""
+        files = FolderFiles(self.path)
+
+        def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in batched(files.names(), _NAMES_PER_BATCH):
+                yield pa.record_batch({"file_name": chunk})
+
+        listed = map_batches(self.spark.range(1, numPartitions=1), list_names, "file_name string")
+        return listed.repartition(task_count(self.spark), "file_name")
+
 
 def _with_value(rows: DataFrame, field: T.StructField, value_of: Callable[[str], object]) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 
 try:
-    from PIL import Image
+    from PIL import Image, ImageFile
 except ImportError:
-    Image = None
+    Image = ImageFile = None
 
 MAX_PIXELS = 1 << 27
 
@@ -46,14 +46,14 @@ def decode(content: bytes, allow_truncated: bool = False) -> Picture:
     if not content:
         raise UnreadablePicture("empty")
     if not content.startswith(_PNG_SIGNATURE):
-        return _decode_with_pillow(content)
+        return _decode_with_pillow(content, allow_truncated)
     chunks, complete = _png_chunks(content)
     if not complete and not allow_truncated:
         raise UnreadablePicture("cut off")
     try:
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
         if depth != 8 or interlaced:
-            return _decode_with_pillow(content)
+            return _decode_with_pillow(content, allow_truncated)
         if width * height > MAX_PIXELS:
             raise UnreadablePicture("too large")
         samples = _png_samples(chunks[b"IDAT"], width, height, _CHANNELS[colour])
@@ -128,15 +128,19 @@ def _undo_predictor(row: np.ndarray, above: np.ndarray, channels: int, averaged:
     return current[channels:]
 
 
-def _decode_with_pillow(content: bytes) -> Picture:
+def _decode_with_pillow(content: bytes, allow_truncated: bool) -> Picture:
+    """Pillow does not say how far a cut-off file went, so all its rows count as read."""
     if Image is None:
         raise UnreadablePicture("unknown format")
-    try:
-        with Image.open(io.BytesIO(content)) as image:
-            return Picture(np.asarray(image.convert("RGB")), image.height)
-    except Image.DecompressionBombError as error:
-        raise UnreadablePicture("too large") from error
-    except Image.UnidentifiedImageError as error:
-        raise UnreadablePicture("unknown format") from error
-    except (OSError, SyntaxError, ValueError) as error:
-        raise UnreadablePicture("damaged") from error
+    for lenient in (False, True) if allow_truncated else (False,):
+        ImageFile.LOAD_TRUNCATED_IMAGES = lenient
+        try:
+            with Image.open(io.BytesIO(content)) as image:
+                return Picture(np.asarray(image.convert("RGB")), image.height, complete=not lenient)
+        except Image.DecompressionBombError as error:
+            raise UnreadablePicture("too large") from error
+        except Image.UnidentifiedImageError as error:
+            raise UnreadablePicture("unknown format") from error
+        except (OSError, SyntaxError, ValueError):
+            continue
+    raise UnreadablePicture("damaged")

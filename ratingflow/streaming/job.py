@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.operators.ranking import last_per_key
-from ratingflow.session import materialize, settings_applied
+from ratingflow.session import map_batches, materialize, settings_applied
 from ratingflow.sources import dumps
 from ratingflow.sources.tables import SCHEMAS
 from ratingflow.sources.versions import VersionedTable
@@ -96,6 +99,23 @@ class KeyedStreamJob(StreamJob):
         return last_per_key(rows, [self.key], ["batch"])
 
 
+def first_seen(stream: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
+    """Each row the first time its ``key`` is seen. Without a ``watermark`` no row is ever too late.
+
+    Spark's stateful deduplication does not reduce before its shuffle, so copies are first thinned out
+    inside each task. Otherwise a row that is resent without end would swamp one state partition.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = placed.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    thinned = map_batches(stream, thin, stream.schema)
+    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates(list(key))
+
+
 def new_lines(stream: DataFrame, dump: dumps.DumpFormat) -> DataFrame:
-    """Parse each line the first time its id is seen. There is no watermark, so no line is too late."""
-    return dumps.parse_lines(stream.dropDuplicates(["line_id"]), dump)
+    """Parse each line once, however much later its id comes again."""
+    return dumps.parse_lines(first_seen(stream, ["line_id"]), dump)

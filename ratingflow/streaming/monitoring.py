@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.scalars import finite_or_null, is_finite, utc_date
 from ratingflow.operators.lookup import Lookup
-from ratingflow.streaming.job import StreamJob
+from ratingflow.streaming.job import StreamJob, first_seen
 
 
 class ScorerErrors(StreamJob):
@@ -19,12 +19,10 @@ class ScorerErrors(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-        return stream.withColumn("prediction", F.expr("prediction + 0D")).dropDuplicates()
+        return first_seen(stream.withColumn("prediction", F.expr("prediction + 0D")), stream.columns)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        # The batch's ids pick their ratings out of the reviews, so that the reviews are not shuffled.
-        scored = Lookup.of(batch.select("review_id").distinct(), "review_id")
-        ratings = Lookup.of(scored.join(self._ratings, "left_semi"), "review_id")
+        ratings = Lookup.for_keys_of(batch, self._ratings, "review_id")
         errors = ratings.join(batch, "left").withColumn("error", finite_or_null("prediction") - F.col("rating"))
         sums = errors.groupBy("scorer", utc_date("unix_seconds(scored_at)").alias("scored_day")).agg(
             F.expr("count(error) AS n"),

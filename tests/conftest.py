@@ -15,7 +15,7 @@ from tests import odd_shop
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",

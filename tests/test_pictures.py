@@ -3,9 +3,11 @@
 import io
 import urllib.error
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from ratingflow.operators import harvest as harvesting
@@ -48,6 +50,16 @@ def test_a_flipped_byte_is_noticed():
             pixels.decode(content[:place] + bytes([content[place] ^ 0x40]) + content[place + 1 :])
 
 
+def test_jpeg_is_read_where_pillow_is_installed():
+    stored = io.BytesIO()
+    pytest.importorskip("PIL.Image").fromarray(NOISE).save(stored, "JPEG")
+    whole, cut = stored.getvalue(), stored.getvalue()[:-200]
+    assert pixels.decode(whole).pixels.shape == NOISE.shape
+    assert not pixels.decode(cut, allow_truncated=True).complete
+    with pytest.raises(pixels.UnreadablePicture):
+        pixels.decode(cut)
+
+
 def test_resizing_samples_pixel_centres():
     assert pixels.resize(np.arange(16).reshape(4, 4), 2, 2).tolist() == [[5, 7], [13, 15]]
 
@@ -159,6 +171,20 @@ def test_a_restart_requests_only_what_is_not_saved(spark, tmp_path):
         assert sorted(path.name for path in tmp_path.rglob("*")) == ["a", "c", "d", "log", "pictures"]
 
 
+def test_a_download_task_that_is_lost_and_retried_reports_and_saves_every_file_once(spark, tmp_path):
+    def get(request, attempt, timeout):
+        task_attempt = TaskContext.get().attemptNumber()
+        if request["url"] == "c" and task_attempt == 0:
+            raise RuntimeError("lost")
+        return transport.Answer(200, str(task_attempt).encode())
+
+    network = SimpleNamespace(open=lambda requests: (requests, get))
+    manifest = manifest_of(spark, [(name, name) for name in "abcd"])
+    outcomes = harvesting.harvest(manifest, PictureFolder(spark, str(tmp_path)), network, connections=1)
+    assert [row.outcome for row in outcomes.collect()] == ["saved"] * 4
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "0", "b": "0", "c": "1", "d": "1"}
+
+
 @pytest.mark.parametrize(
     ("url", "n_failures", "status", "expected", "n_calls"),
     [

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratingflow.operators.images import Embedder
+from ratingflow.operators.lookup import BROADCAST_BYTES
 from ratingflow.plans.scoring import saved_scorer
+from ratingflow.session import settings_applied
 from ratingflow.sources.pictures import PictureFolder
 from ratingflow.sources.tables import SCHEMAS, small_table
 from ratingflow.streaming.catalogue import CatalogueUpsert, ImageVectors, PictureHarvest
@@ -86,11 +88,15 @@ def test_daily_ratings_set_aside_only_lines_over_seven_days_late(spark, tmp_path
     assert [row.line_id for row in job.table("late").read_all().collect()] == [4]
 
 
-def test_lines_of_unknown_items_are_kept_without_a_score(spark, odd_dir, tmp_path):
-    job = ReviewScoring(spark, str(tmp_path), saved_scorer(spark, odd_dir))
-    lines = [line(1, asin="HOT"), line(2, asin="cut"), line(3), line(4, asin=1)]
+def test_scores_are_the_same_for_a_large_model_and_null_for_unknown_items(spark, odd_dir, tmp_path):
+    scorer = saved_scorer(spark, odd_dir)
+    job = ReviewScoring(spark, f"{tmp_path}/small", scorer)
+    known = line(1, asin="HOT", reviewerID="busy", summary="Great shoes")
+    lines = [known, line(2, asin="cut"), line(3), line(4, asin=1)]
     rows = deliver(job, "review_lines", lines, crash=True)
     assert [(row[0], row[-1] is None) for row in rows] == [(1, False), (2, True), (3, True)]
+    with settings_applied(spark, {BROADCAST_BYTES: 2_000}):
+        assert deliver(ReviewScoring(spark, f"{tmp_path}/large", scorer), "review_lines", lines) == rows
 
 
 def test_a_harvest_stopped_before_its_files_are_in_place_requests_nothing_again(spark, tmp_path, monkeypatch):

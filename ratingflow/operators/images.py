@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ratingflow.functions import batches
 from ratingflow.session import map_batches, scratch_path
 from ratingflow.sources import pixels
+from ratingflow.sources.pictures import ReadFiles, content_column
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.versions import VersionedTable
 
@@ -78,22 +79,25 @@ class Embedder:
     size: tuple[int, int] = (32, 32)
     allow_truncated: bool = False
 
-    def embed(self, files: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    def embed(self, files: DataFrame, read: ReadFiles = content_column, facts: Sequence[str] = ()) -> DataFrame:
         """Replace ``content`` by the flattened model output ``image_vec``, or null and a ``problem``.
 
-        ``facts`` names further columns of `summarize` to add.
+        ``read`` can take the bytes from elsewhere, and ``facts`` names columns of `summarize` to add.
         """
-        return self._decode(files, facts, pa.field("image_vec", pa.list_(pa.float64())))
+        return self._decode(files, read, facts, pa.field("image_vec", pa.list_(pa.float64())))
 
     def tensors(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by the model's input ``pixels``, or null and a ``problem``."""
-        return replace(self, model=np.asarray)._decode(files, (), pa.field("pixels", pa.list_(pa.float32())))
+        unchanged = replace(self, model=np.asarray)
+        return unchanged._decode(files, content_column, (), pa.field("pixels", pa.list_(pa.float32())))
 
-    def summarize(self, files: DataFrame, facts: Sequence[str] = tuple(_FACTS)) -> DataFrame:
+    def summarize(
+        self, files: DataFrame, read: ReadFiles = content_column, facts: Sequence[str] = tuple(_FACTS)
+    ) -> DataFrame:
         """Replace ``content`` by facts about the picture, or by nulls and a ``problem``. No model runs."""
-        return self._decode(files, facts, None)
+        return self._decode(files, read, facts, None)
 
-    def _decode(self, files: DataFrame, facts: Sequence[str], vector: pa.Field | None) -> DataFrame:
+    def _decode(self, files: DataFrame, read: ReadFiles, facts: Sequence[str], vector: pa.Field | None) -> DataFrame:
         described = pa.schema({"problem": pa.string(), **{name: _FACTS[name][0] for name in facts}})
         added = described if vector is None else described.append(vector)
         kept = files.drop("content").schema
@@ -102,12 +106,12 @@ class Embedder:
             for batch in input_batches:
                 for start in range(0, len(batch), _PICTURES_PER_CALL):
                     part = batch.slice(start, _PICTURES_PER_CALL)
-                    results = self._columns(part["content"].to_pylist(), described, vector)
+                    results = self._columns(read(part), described, vector)
                     yield pa.record_batch(part.select(kept.names).columns + results, names=kept.names + added.names)
 
         return map_batches(files, run, StructType([*kept, *from_arrow_schema(added)]))
 
-    def _columns(self, contents: list[bytes], described: pa.Schema, vector: pa.Field | None) -> list[pa.Array]:
+    def _columns(self, contents: Iterable[bytes], described: pa.Schema, vector: pa.Field | None) -> list[pa.Array]:
         """Only one picture is held at full size at a time."""
         records, tensors = [], []
         for content in contents:

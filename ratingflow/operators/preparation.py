@@ -54,7 +54,7 @@ def picture_checks(products: DataFrame, pictures: PictureStore, embedder: Embedd
     """Per item that has text and a file: the ``problem`` with its chosen file, null if it is readable."""
     described = products.where(HAS_PRODUCT_TEXT).select("item_id").distinct()
     chosen = described.join(assets.chosen_files(pictures.names()), "item_id")
-    return embedder.summarize(pictures.with_content(chosen), facts=()).select("item_id", "problem")
+    return embedder.summarize(*pictures.open(chosen), facts=()).select("item_id", "problem")
 
 
 def usable_items(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> Lookup:
@@ -82,7 +82,7 @@ class Catalogue:
         columns = ["item_id", "product_row", "title", "brand", "description"]
         first_rows = first_per_key(described.select(columns), ["item_id"], ["product_row"])
         chosen = with_item_text(first_rows.join(assets.chosen_files(pictures.names()), "item_id"), cleaner)
-        embedded = Lookup.of(embedder.embed(pictures.with_content(chosen)), "item_id")
+        embedded = Lookup.of(embedder.embed(*pictures.open(chosen)), "item_id")
         return cls(
             embedded.with_rows(embedded.rows.where("problem IS NULL").drop("problem")),
             embedded.rows.where("problem IS NOT NULL").select("item_id", "file_name", "problem"),

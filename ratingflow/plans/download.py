@@ -58,7 +58,7 @@ def download_and_prepare(
 
 def folder_inventory(folder: PictureFolder, held_before: DataFrame) -> DataFrame:
     """Each file's size and SHA-256, and its ``origin``: held if ``held_before`` names it, else fetched."""
-    files = folder.with_content(folder.names())
+    files = folder.contents()
     fingerprints = files.selectExpr("file_name", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
     marked = fingerprints.join(held_before.selectExpr("file_name", "'held' AS origin"), "file_name", "left")
     return marked.fillna("fetched", "origin").select("file_name", "origin", "n_bytes", "sha256")

@@ -62,7 +62,7 @@ def embed_images_pretrained(spark: SparkSession, data_dir: str, onnx_path: str |
     """
     pictures = read_pictures(spark, data_dir)
     items = read_table(spark, data_dir, "products").select("item_id").distinct()
-    files = pictures.with_content(items.join(assets.chosen_files(pictures.names()), "item_id"))
+    files, _ = pictures.open(items.join(assets.chosen_files(pictures.names()), "item_id"))
     model = OnnxImageModel(spark, onnx_path) if onnx_path else PatchNetwork.pretrain(files)
     return Embedder(model).embed(files).where("problem IS NULL").select("item_id", "file_name", "image_vec")
 

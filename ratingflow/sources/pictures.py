@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property
 from itertools import batched
@@ -25,13 +25,19 @@ from ratingflow.sources.tables import spread, task_count
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
+ReadFiles = Callable[[pa.RecordBatch], Iterable[bytes]]
+
+
+def content_column(batch: pa.RecordBatch) -> Iterable[bytes]:
+    return batch["content"].to_pylist()
+
 
 class PictureStore(Protocol):
     def names(self) -> DataFrame:
         """One row per ``file_name``."""
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` to rows that each name a different held file. No other file is decoded."""
+    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
+        """For rows that each name a different held file: the rows, and how a task gets at their bytes."""
 
 
 class PictureTable:
@@ -43,8 +49,8 @@ class PictureTable:
     def names(self) -> DataFrame:
         return self._files.select("file_name")
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        return lookup(spread(self._files, "file_name"), wanted, "file_name")
+    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
+        return lookup(spread(self._files, "file_name"), wanted, "file_name"), content_column
 
 
 class PictureFolder:
@@ -66,8 +72,15 @@ class PictureFolder:
         """One row per file with ``n_bytes``, without reading any of them."""
         return _with_value(self._listing(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        return _with_value(wanted, T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
+    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
+        """The task that needs a file reads it, so the bytes never pass through Spark."""
+        files = FolderFiles(self.path)
+        shared_out = wanted.repartition(task_count(self.spark), "file_name")
+        return shared_out, lambda batch: map(files.read, batch["file_name"].to_pylist())
+
+    def contents(self) -> DataFrame:
+        """One row per file with its ``content``."""
+        return _with_value(self._listing(), T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
 
     def holding(self, wanted: DataFrame) -> DataFrame:
         """The rows whose legal ``file_name`` is held. This costs nothing for the folder's other files."""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ratingflow.llm.corpus import span_total, unique_texts, with_merged_spans
 from ratingflow.operators.lookup import Lookup
 
-# ASCII digits and small letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and of everything beyond ASCII.
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram_words: int = 6) -> DataFrame:
@@ -35,8 +35,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
     tests = _with_words(items, "item_id").where("size(words) > 0")
     tests = tests.withColumn("k", F.expr(f"least(size(words), {gram_words})"))
     tests = tests.withColumn("w", F.expr(f"least(size(words), {window}) - k + 1"))
-    test_prints = _winnow(tests, reach).where("is_kept")
-    known = Lookup.of(test_prints.selectExpr("fingerprint", "context AS test", "w", "item_id").distinct(), "fingerprint")
+    test_prints = _winnow(tests, reach).where("is_kept").selectExpr("fingerprint", "context AS test", "w", "item_id")
+    known = Lookup.of(test_prints.distinct(), "fingerprint")
     hashes = Lookup.of(known.rows.selectExpr("fingerprint", "true AS is_known").distinct(), "fingerprint")
 
     # One pass per gram length. A narrower w keeps all that a wider one would.
@@ -61,8 +61,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
 
 
 def _with_words(rows: DataFrame, key: str) -> DataFrame:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    return rows.select(key, F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    """Only A to Z are put in lower case. One translation does that and marks the gaps, far faster than a pattern."""
+    text, gaps = F.coalesce("text", F.lit("")), " " * len(_SEPARATORS)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + gaps)
+    return rows.select(key, F.array_remove(F.split(spaced, " "), "").alias("words"))
 
 
 def _winnow(rows: DataFrame, reach: int) -> DataFrame:
@@ -70,8 +72,9 @@ def _winnow(rows: DataFrame, reach: int) -> DataFrame:
 
     A hash is the rightmost least of some w in a row if the neighbours that do not beat it number w - 1.
     """
-    hashes = "if(size(words) < k, NULL, transform(sequence(1, size(words) - k + 1), i -> xxhash64(slice(words, i, k))))"
-    grams = rows.withColumn("hashes", F.expr(hashes)).selectExpr("*", "posexplode_outer(hashes) AS (place, fingerprint)")
+    hashes = "transform(sequence(1, size(words) - k + 1), i -> xxhash64(concat_ws(' ', slice(words, i, k))))"
+    hashed = rows.withColumn("hashes", F.expr(f"if(size(words) >= k, {hashes}, NULL)"))
+    grams = hashed.selectExpr("*", "posexplode_outer(hashes) AS (place, fingerprint)")
     beaten_before = _leading_true([f"get(hashes, place - {step}) >= fingerprint" for step in range(1, reach + 1)])
     beaten_after = _leading_true([f"get(hashes, place + {step}) > fingerprint" for step in range(1, reach + 1)])
     context = f"""named_struct(

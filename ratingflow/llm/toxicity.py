@@ -30,8 +30,8 @@ _SHAPE_WIDTH = 3
 _TERM_BITS = 44
 _TERM_MASK = (1 << _TERM_BITS) - 1
 _SIEVE_BITS = 20
-# Chance gives about one term in a million this G statistic. A lower bar lets stray terms add up in long texts.
-_MIN_G = 24.0
+# Roughly how many terms each labelled text adds to those that are tested.
+_NEW_TERMS_PER_TEXT = 20
 _LASSO, _RIDGE, _SWEEPS = 1.0, 0.01, 25
 # Each text is learned once per entry, with that share of its terms.
 _SHARES_SHOWN = (1.0, 0.5, 0.5, 0.5)
@@ -167,8 +167,9 @@ def _candidate_terms(
     scored = by_term.where("n > 1").selectExpr("term", "inline(tables)").where("both * known > holding * positive")
     outcomes = ("both", "positive"), ("(holding - both)", "(known - positive)")
     g = " + ".join(f"nvl(2 * {seen} * ln(try_divide({seen} * known, holding * {of})), 0)" for seen, of in outcomes)
-    scored = scored.selectExpr("cell", "term", f"{g} AS score").where(f"score >= {_MIN_G}")
-    best = top_per_group(scored, ["cell"], [F.desc("score"), "term"], max_terms).toArrow()
+    # Chance lifts the G statistic of the best of n terms to about 2 ln n. Stray terms would add up in long texts.
+    telling = scored.withColumn("score", F.expr(g)).where(f"score >= 2 * ln({_NEW_TERMS_PER_TEXT} * known)")
+    best = top_per_group(telling, ["cell"], [F.desc("score"), "term"], max_terms).toArrow()
     terms, owners = best["term"].to_numpy(), best["cell"].to_numpy()
     return {key: np.sort(terms[owners == cell]) for cell, key in enumerate(cells)}
 

@@ -6,11 +6,12 @@ import re
 import pytest
 
 from ratingflow.llm import jobs, jobs_sql
-from ratingflow.llm.decontamination import WORD, find_contamination
+from ratingflow.llm.decontamination import find_contamination
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.llm.samples import awkward_table, by_id, prose, spans_of, table
 
 ITEMS = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text):
@@ -41,6 +42,7 @@ def test_every_shared_window_is_found_and_nothing_shorter(spark, request, is_lar
     items += [(30, " ".join(question))] * 2 + [(31, None), (32, "?!"), (None, "no id"), (33, "z " * 12), (34, "É q")]
     texts = {n: f"before {' '.join(question[n // 2 : n // 2 + 9 + n % 2])} after" for n in range(42)}
     texts |= {100 + n: two_words(n) for n in range(60)} | {200 + n: item for n, (_, item) in enumerate(items)}
+    texts |= {-5: "z".join(map(chr, range(300))) + "😀", -6: "z\0" * 10}
     texts |= {-1: "Z,z;" * 20, -2: "é q", -3: "", -4: f"{prose('long', 30_000)} {'_'.join(question)}"}
     found = find_contamination(awkward_table(spark, texts), table(spark, items, ITEMS))
     assert by_id(found) == {doc_id: plain_search(text, items) for doc_id, text in texts.items()}

@@ -30,12 +30,17 @@ _SHAPE_WIDTH = 3
 _TERM_BITS = 44
 _TERM_MASK = (1 << _TERM_BITS) - 1
 _SIEVE_BITS = 20
-# Roughly how many terms each labelled text adds to those that are tested.
-_NEW_TERMS_PER_TEXT = 20
+# A term's strength is the G statistic of its association. Chance exceeds this one once in a thousand times.
+_MIN_STRENGTH = 10.83
+# The first number of a shape is the logarithm of the word count in these units.
+_LOG_WORDS_UNIT = 8
 _LASSO, _RIDGE, _SWEEPS = 1.0, 0.01, 25
 # Each text is learned once per entry, with that share of its terms.
 _SHARES_SHOWN = (1.0, 0.5, 0.5, 0.5)
-_SAVED = "place int, category string, terms array<long>, weights array<double>, input_weights array<double>"
+_SAVED = (
+    "place int, category string, terms array<long>, strengths array<double>, weights array<double>, "
+    "input_weights array<double>"
+)
 
 
 class Texts(NamedTuple):
@@ -45,6 +50,15 @@ class Texts(NamedTuple):
     term: np.ndarray
     shape: np.ndarray
 
+    def restricted_to(self, terms: np.ndarray, strengths: np.ndarray) -> Texts:
+        """Only the sorted ``terms``, and each only in texts that are too short to hold such a term by chance.
+
+        The best of n unrelated words has a strength of about 2 ln n, so weak terms would add up in long texts.
+        """
+        row, term = (values[np.isin(self.term, terms)] for values in (self.row, self.term))
+        counts = strengths[np.searchsorted(terms, term)] >= 2 * _LOG_WORDS_UNIT * self.shape[row, 0]
+        return Texts(row[counts], term[counts], self.shape)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -52,13 +66,13 @@ class Link:
 
     category: str
     terms: np.ndarray
+    strengths: np.ndarray
     weights: np.ndarray
     input_weights: np.ndarray
 
     def predict(self, texts: Texts, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        known = np.isin(texts.term, self.terms)
-        weights = self.weights[np.searchsorted(self.terms, texts.term[known])]
-        evidence = np.bincount(texts.row[known], weights, len(texts.shape))
+        known = texts.restricted_to(self.terms, self.strengths)
+        evidence = np.bincount(known.row, self.weights[np.searchsorted(self.terms, known.term)], len(texts.shape))
         return _sigmoid(evidence + _inputs(texts, earlier) @ self.input_weights)
 
 
@@ -85,16 +99,16 @@ class ClassifierChain:
         """
         sample = _labelled_sample(docs, labels, categories, max_rows, n_folds)
         candidates = _candidate_terms(sample, n_folds, len(categories), max_terms)
-        vocabulary = np.unique(np.concatenate(list(candidates.values())))
+        vocabulary = np.unique(np.concatenate([terms for terms, _ in candidates.values()]))
         texts, folds, answers = _training_rows(sample, vocabulary, len(categories))
         links, earlier = [], []
         for place, category in enumerate(categories):
             fit = partial(_fit_link, category, texts, earlier[:place])
-            links.append(fit(candidates[n_folds, place], answers[:, place]))
+            links.append(fit(*candidates[n_folds, place], answers[:, place]))
             if place < len(categories) - 1:
                 out_of_fold = np.zeros(len(folds))
                 for fold in range(n_folds):
-                    link = fit(candidates[fold, place], np.where(folds == fold, -1, answers[:, place]))
+                    link = fit(*candidates[fold, place], np.where(folds == fold, -1, answers[:, place]))
                     out_of_fold[folds == fold] = link.predict(texts, earlier)[folds == fold]
                 earlier.append(out_of_fold)
         return cls(links)
@@ -148,8 +162,8 @@ def _labelled_sample(
 
 def _candidate_terms(
     sample: DataFrame, n_folds: int, n_categories: int, max_terms: int
-) -> dict[tuple[int, int], np.ndarray]:
-    """The terms most associated with each category, by (fold held out, category). Fold ``n_folds`` is none."""
+) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """The strongest terms and their strengths, by (fold held out, category). Fold ``n_folds`` is none."""
     sizes = sample.groupBy("fold", "answers").count().collect()
     counts = map_batches(sample, _count_terms, "term long, fold long, answers array<int>, n long")
     cells = [(fold, place) for fold in range(n_folds + 1) for place in range(n_categories)]
@@ -167,11 +181,10 @@ def _candidate_terms(
     scored = by_term.where("n > 1").selectExpr("term", "inline(tables)").where("both * known > holding * positive")
     outcomes = ("both", "positive"), ("(holding - both)", "(known - positive)")
     g = " + ".join(f"nvl(2 * {seen} * ln(try_divide({seen} * known, holding * {of})), 0)" for seen, of in outcomes)
-    # Chance lifts the G statistic of the best of n terms to about 2 ln n. Stray terms would add up in long texts.
-    telling = scored.withColumn("score", F.expr(g)).where(f"score >= 2 * ln({_NEW_TERMS_PER_TEXT} * known)")
-    best = top_per_group(telling, ["cell"], [F.desc("score"), "term"], max_terms).toArrow()
-    terms, owners = best["term"].to_numpy(), best["cell"].to_numpy()
-    return {key: np.sort(terms[owners == cell]) for cell, key in enumerate(cells)}
+    strong = scored.selectExpr("cell", "term", f"round({g}, 6) AS strength").where(f"strength >= {_MIN_STRENGTH}")
+    best = top_per_group(strong, ["cell"], [F.desc("strength"), "term"], max_terms).toArrow().sort_by("term")
+    owners, terms, strengths = (best[name].to_numpy() for name in ("cell", "term", "strength"))
+    return {key: (terms[owners == cell], strengths[owners == cell]) for cell, key in enumerate(cells)}
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +218,19 @@ def _training_rows(sample: DataFrame, vocabulary: np.ndarray, width: int) -> tup
 
 
 def _fit_link(
-    category: str, texts: Texts, earlier: Sequence[np.ndarray], terms: np.ndarray, answers: np.ndarray
+    category: str,
+    texts: Texts,
+    earlier: Sequence[np.ndarray],
+    terms: np.ndarray,
+    strengths: np.ndarray,
+    answers: np.ndarray,
 ) -> Link:
     """Logistic regression by coordinate descent, on the rows whose answer is known.
 
     Term weights are non-negative and pay a lasso penalty, which drops the words that merely keep bad company.
     """
-    wanted = np.isin(texts.term, terms) & (answers[texts.row] >= 0)
-    rows, shown = _with_dropout(Texts(texts.row[wanted], texts.term[wanted], texts.shape))
+    row, term, shape = texts.restricted_to(terms, strengths)
+    rows, shown = _with_dropout(Texts(row[answers[row] >= 0], term[answers[row] >= 0], shape))
     inputs, answers = np.tile(_inputs(texts, earlier), (len(_SHARES_SHOWN), 1)), np.tile(answers, len(_SHARES_SHOWN))
     columns, used = np.searchsorted(terms, shown), np.flatnonzero(answers >= 0)
     rows_of = np.split(rows[np.argsort(columns, kind="stable")], np.cumsum(np.bincount(columns, minlength=len(terms))))
@@ -237,7 +255,7 @@ def _fit_link(
         steps /= max(1, np.abs(steps).max())
         input_weights += steps
         margins += inputs @ steps
-    return Link(category, terms[weights > 0], weights[weights > 0], input_weights)
+    return Link(category, terms[weights > 0], strengths[weights > 0], weights[weights > 0], input_weights)
 
 
 def _with_dropout(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -280,7 +298,8 @@ def _all_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_words = np.diff(np.searchsorted(starts, bounds))
     row, eights = np.repeat(np.arange(len(column)), n_words), eight_bytes_at(data.tobytes())
     n_letters = np.bincount(row, lengths, len(column))
-    shape = np.column_stack([np.log1p(n_words) / 8, n_letters / np.diff(bounds), np.log1p(n_letters / (n_words + 1))])
+    length, density = np.log1p(n_words) / _LOG_WORDS_UNIT, n_letters / np.diff(bounds)
+    shape = np.column_stack([length, density, np.log1p(n_letters / (n_words + 1))])
 
     masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
     inside = masks[np.minimum(lengths, 8)]

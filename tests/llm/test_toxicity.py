@@ -40,7 +40,7 @@ def test_each_category_is_right_on_unseen_comments_after_saving(spark, fitted, t
 
 
 def test_later_models_learn_from_out_of_fold_probabilities(fitted):
-    chain, (_, *fold_fits, (_, texts, (fed,), _, _)) = fitted[0], fitted[1][:6]
+    chain, (_, *fold_fits, (_, texts, (fed,), *_)) = fitted[0], fitted[1][:6]
     covered = np.zeros(len(fed), int)
     for arguments in fold_fits:
         held_out = arguments[-1] < 0
@@ -54,9 +54,8 @@ def test_every_awkward_row_is_scored_on_its_whole_text(spark, fitted):
     long = prose("long", 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} krunk"), (None, "krunk"), (None, "krunk")]
     found = rows_of(fitted[0].score(table(spark, rows)).selectExpr("doc_id", "scores.threat > 0.5 AS is_threat"))
-    assert sorted((row["doc_id"] or 0, row["is_threat"]) for row in found) == [
-        *[(0, True), (0, True), (1, False), (2, False), (3, False), (4, True)]
-    ]
+    flags = sorted((row["doc_id"] or 0, row["is_threat"]) for row in found)
+    assert flags == [(0, True), (0, True), (1, False), (2, False), (3, False), (4, True)]
     assert fitted[0].score(table(spark, [])).isEmpty()
 
 

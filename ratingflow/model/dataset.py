@@ -19,8 +19,8 @@ from ratingflow.session import materialize
 class Dataset:
     """``rows`` has the unique ``key``, item_id, user_id, a finite rating, ``split`` and ``document``.
 
-    ``images`` has each item's standardised ``image_vec``. For ids only it is None, and no document is
-    needed.
+    ``images`` has each item's ``file_name`` and standardised ``image_vec``. For ids only it is None, and
+    no document is needed.
     """
 
     rows: DataFrame
@@ -53,10 +53,11 @@ class Dataset:
         kept = rows.drop("document").columns
         if self.images is None:
             return model.predict_from_ids(rows.select(kept), name)
-        rows = model.measured().with_embeddings(rows, ["user"])
+        inputs = model.measured().with_embeddings(rows, ["user"])
         if "image_vec" not in kept:
-            rows = self.images.select("image_vec").combine(model.entities["item"], "left").join(rows)
-        return model.predict(rows, self.key, self.features.scaler.width, name).select(*kept, name)
+            items = self.images.select("image_vec").combine(model.entities["item"], "left")
+            inputs = items.join(inputs, keys_from=rows)
+        return model.predict(inputs, self.key, self.features.scaler.width, name).select(*kept, name)
 
     def with_untested(self, scored: DataFrame) -> DataFrame:
         """Scored test rows together with all other rows, whose predictions are null."""
@@ -66,7 +67,9 @@ class Dataset:
     def tables(self) -> dict[str, DataFrame]:
         """The dataset by the table names that `load` reads."""
         tables = {"rows": self.rows, **self.features.tables()}
-        return tables if self.images is None else {**tables, "images": self.images.select("image_vec").rows}
+        if self.images is not None:
+            tables["images"] = self.images.select("file_name", "image_vec").rows
+        return tables
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, key: str) -> Dataset:

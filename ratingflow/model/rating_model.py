@@ -106,10 +106,11 @@ class RatingModel:
 
     def with_embeddings(self, rows: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
         """Add those columns of `entities` that the rows do not have yet."""
+        joined = rows
         for kind in kinds:
             if f"{kind}_mf" not in rows.columns:
-                rows = self.entities[kind].join(rows, "left")
-        return rows
+                joined = self.entities[kind].join(joined, "left", keys_from=rows)
+        return joined
 
     def with_affinity(self, rows: DataFrame) -> DataFrame:
         """Add user_known, item_known and ``affinity``, the cosine of the two mf vectors."""

@@ -46,12 +46,13 @@ class FeatureSpace:
 
         Given the items' standardised ``images``, their ``image_vec`` comes in the same, last join.
         """
+        rows = documents
         if self.vocabulary is not None:
-            documents = self.vocabulary.vectorize(documents, key, "document", ["term_idx", "term_weights"])
-        rows = self.users.join(documents, "left")
+            rows = self.vocabulary.vectorize(rows, key, "document", ["term_idx", "term_weights"])
+        rows = self.users.join(rows, "left", keys_from=documents)
         if images is None:
-            return self.items.join(rows, "left")
-        return images.select("image_vec").combine(self.items, "left").join(rows)
+            return self.items.join(rows, "left", keys_from=documents)
+        return images.select("image_vec").combine(self.items, "left").join(rows, keys_from=documents)
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that was fitted, by the folder names under which `load` expects it."""

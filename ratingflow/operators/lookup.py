@@ -64,11 +64,15 @@ class Lookup:
         rows = self.rows.join(other.rows.hint("broadcast" if other.fits_broadcast else "merge"), self.key, how)
         return replace(self, rows=rows, n_bytes=self.n_bytes + other.n_bytes)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join onto ``facts``; ``how`` is inner, left, left_semi or left_anti. Null keys never match."""
+    def join(self, facts: DataFrame, how: str = "inner", keys_from: DataFrame | None = None) -> DataFrame:
+        """Join onto ``facts``; ``how`` is inner, left, left_semi or left_anti. Null keys never match.
+
+        If the facts are costly to compute, name the stored table they stem from as ``keys_from``. Hot keys
+        are then found from its key column alone, and the facts are computed only once.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        hot = _hot_keys(facts, self.key)
+        hot = _hot_keys(facts if keys_from is None else keys_from, self.key)
         if hot is None:
             return facts.join(self.rows.hint("merge"), self.key, how)
 
@@ -76,9 +80,11 @@ class Lookup:
             marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64({self.key}) = _hot_key"), "left")
             return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
 
-        # Salting by input partition also splits rows that are exact copies, and a retried task salts
-        # its rows as the first attempt did.
-        left = salted(facts, "spark_partition_id() % coalesce(_n_salts, 1)")
+        # A row's ids split a key that arrives in one partition, and its partition splits exact copies.
+        # Neither depends on row order, so a retried task salts its rows as the first attempt did.
+        ids = [f"`{name}`" for name in facts.columns if name.rpartition("_")[2] in ("id", "row")]
+        row_hash = f"hash({', '.join(ids)})" if ids else "0"
+        left = salted(facts, f"pmod(bigint({row_hash}) + spark_partition_id(), coalesce(_n_salts, 1))")
         right = salted(self.rows, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         return left.join(right.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 

@@ -43,7 +43,7 @@ class Support:
         return Support(items.combine(self.items), self.users)
 
     def keep(self, reviews: DataFrame) -> DataFrame:
-        return self.items.join(self.users.join(reviews))
+        return self.items.join(self.users.join(reviews), keys_from=reviews)
 
 
 def cascade(reviews: DataFrame, min_item_rows: int = MIN_ITEM_ROWS, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:

@@ -39,7 +39,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind in KINDS:
         bands = " ".join(f"WHEN {kind}_rows >= {band} THEN {band}" for band in reversed(ACTIVITY_BANDS))
         segments[f"{kind}_reviews"] = f"CASE {bands} ELSE 0 END"
-    return metrics.by_segment(items.join(users.join(attach_predictions(spark, data_dir), "left"), "left"), segments)
+    pairs = users.join(attach_predictions(spark, data_dir), "left", keys_from=reviews)
+    return metrics.by_segment(items.join(pairs, "left", keys_from=reviews), segments)
 
 
 def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:

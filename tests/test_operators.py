@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import metrics, neighbours, ranking, sampling, sketches, support, training_logs
 from ratingflow.operators.encoding import StoredIdIndex, index_ids
-from ratingflow.operators.lookup import BROADCAST_BYTES, lookup
+from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, lookup
 from ratingflow.operators.scaling import Scaler
 from ratingflow.session import settings_applied
 from ratingflow.sources.tables import small_table
@@ -39,6 +39,21 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark):
         assert max(Counter(row.task for row in places if row.key == key).values()) <= 200
 
 
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark):
+    facts = spark.range(1_000, numPartitions=1).selectExpr("id AS review_id", "0L AS key")
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = lookup(facts, spark.range(3).toDF("key"), "key").select(F.spark_partition_id()).collect()
+    assert len(tasks) == 1_000 and max(Counter(tasks).values()) < 500
+
+
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_costly_facts_are_not_computed_to_find_their_hot_keys(spark):
+    costly = skewed(spark).where("raise_error('computed') IS NULL")
+    joined = Lookup.of(spark.range(60).toDF("key"), "key").join(costly, keys_from=skewed(spark))
+    assert "_salt" in plan_of(joined)
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     with settings_applied(spark, {BROADCAST_BYTES: "5000"}):
         tables = (spark.range(10).selectExpr("id", f"space({n}) AS x") for n in (100, 1000))

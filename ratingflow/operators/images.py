@@ -1,11 +1,13 @@
-"""Decode, resize and embed the ``content`` column of picture files. No file ever stops the job."""
+"""Decode, resize and embed the ``content`` column of picture files. No broken file ever stops the job."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingflow.functions import batches
-from ratingflow.session import map_batches, scratch_path
+from ratingflow.operators.lookup import lookup
+from ratingflow.session import map_batches, materialize, materialize_with, scratch_path
 from ratingflow.sources import pixels
-from ratingflow.sources.pictures import ReadFiles, content_column
+from ratingflow.sources.pictures import FolderWriter, ReadFiles, content_column
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.versions import VersionedTable
 
@@ -27,14 +30,18 @@ ImageModel = Callable[[np.ndarray], np.ndarray]
 """Maps n x height x width x 3 floats from 0 to 255 to n outputs of any shape."""
 
 _PICTURES_PER_CALL = 256
+# What Spark's image source reads, and how many files it is given at a time, since the application lists them.
+_SPARK_FORMATS = {"JPEG", "PNG", "GIF", "BMP", "TIFF"}
+_FILES_PER_LISTING = 500_000
+_HANDED_OVER = "handed over as "
 _FACTS = {
     "complete": (pa.bool_(), lambda picture: picture.complete),
-    "width": (pa.int32(), lambda picture: picture.pixels.shape[1]),
-    "height": (pa.int32(), lambda picture: picture.pixels.shape[0]),
+    "width": (pa.int32(), lambda picture: picture.width),
+    "height": (pa.int32(), lambda picture: picture.height),
     "rows_read": (pa.int32(), lambda picture: picture.rows_read),
-    "sum_red": (pa.int64(), lambda picture: int(picture.pixels[..., 0].sum())),
-    "sum_green": (pa.int64(), lambda picture: int(picture.pixels[..., 1].sum())),
-    "sum_blue": (pa.int64(), lambda picture: int(picture.pixels[..., 2].sum())),
+    "sum_red": (pa.int64(), lambda picture: int(picture.sums[0])),
+    "sum_green": (pa.int64(), lambda picture: int(picture.sums[1])),
+    "sum_blue": (pa.int64(), lambda picture: int(picture.sums[2])),
 }
 
 
@@ -98,31 +105,84 @@ class Embedder:
         return self._decode(files, read, facts, None)
 
     def _decode(self, files: DataFrame, read: ReadFiles, facts: Sequence[str], vector: pa.Field | None) -> DataFrame:
+        """Without Pillow, tasks hand the pictures they cannot decode to Spark's image source, which needs files."""
+        spark = files.sparkSession
+        is_direct = pixels.HAS_PILLOW or files.isStreaming
+        handover = None if is_direct else scratch_path(spark, "undecoded")
+
+        def decode(content: bytes) -> pixels.Picture | str:
+            try:
+                return pixels.decode(content, self.allow_truncated, self.size)
+            except pixels.UnreadablePicture as problem:
+                return str(problem)
+            except pixels.NoDecoder as missing:
+                if is_direct or missing.kind not in _SPARK_FORMATS:
+                    raise
+                name = f"{hashlib.sha256(content).hexdigest()}-{'whole' if missing.complete else 'cut'}"
+                FolderWriter.create(f"{handover}/{name[:2]}", ".incoming").save(name, content)
+                return _HANDED_OVER + name
+
+        decoded = self._describe(files, "content", lambda batch: map(decode, read(batch)), facts, vector)
+        if is_direct:
+            return decoded
+        is_waiting = f"startswith(problem, '{_HANDED_OVER}')"
+        decoded, waiting = materialize_with(decoded, n_files=f"count_if({is_waiting})")
+        if not waiting["n_files"]:
+            return decoded
+        rest = self._decode_in_spark(spark, handover, waiting["n_files"], facts, vector)
+        copy_name = f"substring(problem, {len(_HANDED_OVER) + 1}) AS _copy"
+        named = decoded.where(is_waiting).selectExpr(*files.drop("content").columns, copy_name)
+        return decoded.where(f"{is_waiting} IS NOT TRUE").unionByName(lookup(named, rest, "_copy").drop("_copy"))
+
+    def _decode_in_spark(
+        self, spark: SparkSession, handover: str, n_files: int, facts: Sequence[str], vector: pa.Field | None
+    ) -> DataFrame:
+        def pictures(batch: pa.RecordBatch) -> Iterator[pixels.Picture | str]:
+            for image in (value.as_py() for value in batch["image"]):
+                shape, complete = (image["height"], image["width"]), image["origin"].endswith("whole")
+                if min(shape) > 0:
+                    blue_first = np.frombuffer(image["data"], np.uint8).reshape(*shape, -1)
+                    yield pixels.Picture.of([blue_first[..., 2::-1]], shape, self.size, complete)
+                else:
+                    yield "damaged" if complete else "cut off"
+
+        storage, parts = Storage(spark, handover), []
+        folders = storage.glob(f"{handover}/*")
+        n_listings = min(len(folders), math.ceil(n_files / _FILES_PER_LISTING))
+        for number in range(n_listings):
+            images = spark.read.format("image").load(folders[number::n_listings])
+            named = images.selectExpr("substring_index(image.origin, '/', -1) AS _copy", "image")
+            parts.append(materialize(self._describe(named, "image", pictures, facts, vector)))
+        storage.discard(handover)
+        return reduce(DataFrame.union, parts)
+
+    def _describe(
+        self, rows: DataFrame, source: str, pictures: Callable, facts: Sequence[str], vector: pa.Field | None
+    ) -> DataFrame:
+        """Replace the column ``source``, given a function from a batch to each row's picture or problem."""
         described = pa.schema({"problem": pa.string(), **{name: _FACTS[name][0] for name in facts}})
         added = described if vector is None else described.append(vector)
-        kept = files.drop("content").schema
+        kept = rows.drop(source).schema
 
         def run(input_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in input_batches:
                 for start in range(0, len(batch), _PICTURES_PER_CALL):
                     part = batch.slice(start, _PICTURES_PER_CALL)
-                    results = self._columns(read(part), described, vector)
+                    results = self._columns(pictures(part), described, vector)
                     yield pa.record_batch(part.select(kept.names).columns + results, names=kept.names + added.names)
 
-        return map_batches(files, run, StructType([*kept, *from_arrow_schema(added)]))
+        return map_batches(rows, run, StructType([*kept, *from_arrow_schema(added)]))
 
-    def _columns(self, contents: Iterable[bytes], described: pa.Schema, vector: pa.Field | None) -> list[pa.Array]:
-        """Only one picture is held at full size at a time."""
+    def _columns(
+        self, pictures: Iterable[pixels.Picture | str], described: pa.Schema, vector: pa.Field | None
+    ) -> list[pa.Array]:
         records, tensors = [], []
-        for content in contents:
-            try:
-                picture = pixels.decode(content, self.allow_truncated)
-            except pixels.UnreadablePicture as problem:
-                records.append({"problem": str(problem)})
-                continue
-            records.append({name: _FACTS[name][1](picture) for name in described.names[1:]})
-            if vector is not None:
-                tensors.append(pixels.resize(picture.pixels, *self.size))
+        for picture in pictures:
+            if isinstance(picture, str):
+                records.append({"problem": picture})
+            else:
+                records.append({name: _FACTS[name][1](picture) for name in described.names[1:]})
+                tensors.append(picture.pixels)
         columns = pa.RecordBatch.from_pylist(records, described).columns
         if vector is None:
             return columns

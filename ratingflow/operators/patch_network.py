@@ -11,6 +11,8 @@ from ratingflow.operators import clustering
 from ratingflow.operators.images import Embedder
 from ratingflow.operators.sampling import DEFAULT_SEED
 from ratingflow.session import materialize_with
+from ratingflow.sources.tables import small_table
+from ratingflow.sources.versions import VersionedTable
 
 N_FILTERS = 80
 _SIDE, _PATCH, _POOLED = 32, 4, 4
@@ -41,6 +43,16 @@ class PatchNetwork:
         patches = starts.selectExpr("file_name", "start", f"slice(patches, start, {_PATCH_VALUES}) AS patch")
         return cls(clustering.fit_centroids(patches, size["n_patches"], "patch", N_FILTERS, _PASSES, seed))
 
+    @classmethod
+    def stored(cls, files: DataFrame, path: str) -> PatchNetwork:
+        """The network saved at ``path``. The first call learns it from ``files``, so vectors never change later."""
+        table = VersionedTable(files.sparkSession, path, "place int, weights array<double>")
+        saved = table.read_latest()
+        if saved is None:
+            filters = list(enumerate(cls.pretrain(files).filters.tolist()))
+            saved = table.write(small_table(table.spark, filters, table.schema))
+        return cls(np.array([weights for _, weights in sorted(saved.collect())]))
+
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         """A filter responds by how much nearer to the patch it is than the average filter."""
         patches, filters = _patches(tensors).astype(np.float64) / 255, self.filters / 255

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -52,9 +52,8 @@ def supported_reviews(reviews: DataFrame, support: Support | None = None) -> Dat
 
 def picture_checks(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> DataFrame:
     """Per item that has text and a file: the ``problem`` with its chosen file, null if it is readable."""
-    described = products.where(HAS_PRODUCT_TEXT).select("item_id").distinct()
-    chosen = described.join(assets.chosen_files(pictures.names()), "item_id")
-    return embedder.summarize(*pictures.open(chosen), facts=()).select("item_id", "problem")
+    chosen = _chosen_files(products, pictures)
+    return pictures.decode(chosen, partial(embedder.summarize, facts=())).select("item_id", "problem")
 
 
 def usable_items(products: DataFrame, pictures: PictureStore, embedder: Embedder = Embedder()) -> Lookup:
@@ -81,8 +80,8 @@ class Catalogue:
         described = products.where(f"item_id IS NOT NULL AND {HAS_PRODUCT_TEXT}")
         columns = ["item_id", "product_row", "title", "brand", "description"]
         first_rows = first_per_key(described.select(columns), ["item_id"], ["product_row"])
-        chosen = with_item_text(first_rows.join(assets.chosen_files(pictures.names()), "item_id"), cleaner)
-        embedded = Lookup.of(embedder.embed(*pictures.open(chosen)), "item_id")
+        vectors = pictures.decode(_chosen_files(products, pictures), embedder.embed)
+        embedded = Lookup.of(with_item_text(first_rows, cleaner).join(vectors, "item_id"), "item_id")
         return cls(
             embedded.with_rows(embedded.rows.where("problem IS NULL").drop("problem")),
             embedded.rows.where("problem IS NOT NULL").select("item_id", "file_name", "problem"),
@@ -100,3 +99,8 @@ class Catalogue:
     def documents(self, reviews: DataFrame, cleaner: TextCleaner, key: str = "review_id") -> DataFrame:
         """The reviews of usable items, with their texts replaced by ``document``."""
         return with_document(self.items.select("item_text").join(spread(reviews, key)), cleaner, key)
+
+
+def _chosen_files(products: DataFrame, pictures: PictureStore) -> DataFrame:
+    described = products.where(HAS_PRODUCT_TEXT).select("item_id").distinct()
+    return described.join(assets.chosen_files(pictures.names()), "item_id")

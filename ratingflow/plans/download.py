@@ -28,17 +28,19 @@ def download_pictures(
     row_key: str | None = None,
     transport: Transport = HttpTransport(),
     connections: int | None = None,
+    ask_again: bool = False,
 ) -> DataFrame:
     """Fetch each catalogue line's picture unless it is held, and return every line's outcome.
 
     ``url_keys`` are the JSON keys of the URL lists, best first. Run it again after a stop: saved files
-    are not requested again, while missing and failed ones are.
+    are not requested again, while missing and failed ones are. See `harvest` for the last two settings.
     """
     lists = tuple(dumps.Field(key, f"urls_{place}", dumps.URLS) for place, key in enumerate(url_keys))
     dump = dumps.DumpFormat("products", (dumps.Field(id_key, "item_id", dumps.ID), *lists))
     products = dumps.read_dump(spark, catalogue_path, dump, "product_row", row_key)
     manifest = assets.manifest(products, url_columns=[field.column for field in lists])
-    return harvest(manifest, PictureFolder(spark, picture_folder), transport, connections=connections)
+    folder = PictureFolder(spark, picture_folder)
+    return harvest(manifest, folder, transport, connections=connections, ask_again=ask_again)
 
 
 def download_and_prepare(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions import names
 from ratingflow.operators import assets, images, scaling
-from ratingflow.operators.images import Embedder, OnnxImageModel
+from ratingflow.operators.conv_network import ConvNetwork
+from ratingflow.operators.images import Embedder, ImageModel, OnnxImageModel
 from ratingflow.operators.patch_network import PatchNetwork
 from ratingflow.plans.shop import read_pictures
 from ratingflow.session import materialize, scratch_path
@@ -57,14 +58,20 @@ def embed_images(spark: SparkSession, data_dir: str, embedder: Embedder = Embedd
 def embed_images_pretrained(spark: SparkSession, data_dir: str, onnx_path: str | None = None) -> DataFrame:
     """Each product picture's features from a pretrained convolutional network.
 
-    Pass a network without its classifier as ``onnx_path``. No such weights come with this package, so
-    without one a `PatchNetwork` of 1,280 features is first pretrained on these pictures.
+    The network is the table image_network, or else an ONNX file without a classifier.
     """
-    pictures = read_pictures(spark, data_dir)
-    items = read_table(spark, data_dir, "products").select("item_id").distinct()
-    files, _ = pictures.open(items.join(assets.chosen_files(pictures.names()), "item_id"))
-    model = OnnxImageModel(spark, onnx_path) if onnx_path else PatchNetwork.pretrain(files)
-    return Embedder(model).embed(files).where("problem IS NULL").select("item_id", "file_name", "image_vec")
+    if onnx_path:
+        return _product_vectors(spark, data_dir, OnnxImageModel(spark, onnx_path))
+    return _product_vectors(spark, data_dir, ConvNetwork(read_table(spark, data_dir, "image_network")))
+
+
+def embed_images_by_patches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each product picture's 1,280 colour and texture features, for sites without a pretrained network.
+
+    The first run learns the filters from the pictures and keeps them in ``folder`` for all later runs.
+    """
+    network = PatchNetwork.stored(_files(spark, data_dir), folder or scratch_path(spark, "patch-filters"))
+    return _product_vectors(spark, data_dir, network)
 
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +81,12 @@ def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.finite_elements(vectors, "embedding").select("vec_id", "dim", z.alias("z"))
 
 
+def _product_vectors(spark: SparkSession, data_dir: str, model: ImageModel) -> DataFrame:
+    pictures = read_pictures(spark, data_dir)
+    items = read_table(spark, data_dir, "products").select("item_id").distinct()
+    embedded = pictures.decode(items.join(assets.chosen_files(pictures.names()), "item_id"), Embedder(model).embed)
+    return embedded.where("problem IS NULL").select("item_id", "file_name", "image_vec")
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "image_files", "file_name").select("file_name", "content")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingflow.functions import names
-from ratingflow.operators.lookup import lookup
+from ratingflow.operators.lookup import Lookup
 from ratingflow.session import map_batches
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import spread, task_count
@@ -26,6 +26,8 @@ _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
 ReadFiles = Callable[[pa.RecordBatch], Iterable[bytes]]
+# Turns rows of files, whose bytes a task gets at in the given way, into rows of small results.
+Decode = Callable[[DataFrame, ReadFiles], DataFrame]
 
 
 def content_column(batch: pa.RecordBatch) -> Iterable[bytes]:
@@ -36,8 +38,8 @@ class PictureStore(Protocol):
     def names(self) -> DataFrame:
         """One row per ``file_name``."""
 
-    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
-        """For rows that each name a different held file: the rows, and how a task gets at their bytes."""
+    def decode(self, wanted: DataFrame, decode: Decode) -> DataFrame:
+        """Add what ``decode`` finds to narrow rows that each name a different held file."""
 
 
 class PictureTable:
@@ -49,8 +51,12 @@ class PictureTable:
     def names(self) -> DataFrame:
         return self._files.select("file_name")
 
-    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
-        return lookup(spread(self._files, "file_name"), wanted, "file_name"), content_column
+    def decode(self, wanted: DataFrame, decode: Decode) -> DataFrame:
+        """Pictures are decoded where they are scanned. If the names are too many to send there, all are."""
+        files, chosen = spread(self._files, "file_name"), Lookup.of(wanted, "file_name")
+        if chosen.fits_broadcast:
+            return decode(chosen.join(files), content_column)
+        return decode(files, content_column).join(chosen.rows.hint("merge"), "file_name")
 
 
 class PictureFolder:
@@ -72,25 +78,24 @@ class PictureFolder:
         """One row per file with ``n_bytes``, without reading any of them."""
         return _with_value(self._listing(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
 
-    def open(self, wanted: DataFrame) -> tuple[DataFrame, ReadFiles]:
+    def decode(self, wanted: DataFrame, decode: Decode) -> DataFrame:
         """The task that needs a file reads it, so the bytes never pass through Spark."""
         files = FolderFiles(self.path)
         shared_out = wanted.repartition(task_count(self.spark), "file_name")
-        return shared_out, lambda batch: map(files.read, batch["file_name"].to_pylist())
+        return decode(shared_out, lambda batch: map(files.read, batch["file_name"].to_pylist()))
 
     def contents(self) -> DataFrame:
         """One row per file with its ``content``."""
         return _with_value(self._listing(), T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
 
-    def holding(self, wanted: DataFrame) -> DataFrame:
+    def holding(self, wanted: DataFrame, unless: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows whose legal ``file_name`` is held. This costs nothing for the folder's other files."""
-        checked = _with_value(wanted, T.StructField("is_held", T.BooleanType()), FolderFiles(self.path).holds)
-        return checked.where("is_held").drop("is_held")
+        files = FolderFiles(self.path)
+
+        def counts(name: str) -> bool:
+            return files.holds(name) and not (unless and unless(name))
 
-    def adopt(self, staged: DataFrame, subfolder: str) -> int:
-        """Move the named files up from a subfolder, unless that is done already, and return how many."""
-        files = FolderWriter(self.path, subfolder)
-        return _with_value(staged, T.StructField("moved", T.BooleanType()), files.adopt).where("moved").count()
+        return _with_value(wanted, T.StructField("is_held", T.BooleanType()), counts).where("is_held").drop("is_held")
 
     def add(self, files: DataFrame) -> int:
         """Save (file_name, content) rows under names that are not held yet, and return how many."""
@@ -110,9 +115,8 @@ class PictureFolder:
     @contextmanager
     def writer(self) -> Iterator[FolderWriter]:
         """Create the folder if absent, with a private subfolder for unfinished files while in use."""
-        writer = FolderWriter(self.path, f".incoming-{uuid.uuid4().hex}")
+        writer = FolderWriter.create(self.path, f".incoming-{uuid.uuid4().hex}")
         system, root = writer.location
-        system.create_dir(f"{root}/{writer.incoming}")
         try:
             yield writer
         finally:
@@ -187,20 +191,24 @@ class FolderWriter(FolderFiles):
         super().__init__(uri)
         self.incoming = incoming
 
+    @classmethod
+    def create(cls, uri: str, incoming: str) -> FolderWriter:
+        """Make the folder, and its subfolder for unfinished files, unless they are there."""
+        writer = cls(uri, incoming)
+        system, root = writer.location
+        system.create_dir(f"{root}/{incoming}")
+        return writer
+
     def save(self, name: str, content: bytes) -> bool:
         """False if the name is already taken, which makes a retried task harmless."""
         if self.holds(name):
             return False
+        self.put(name, content)
+        return True
+
+    def put(self, name: str, content: bytes) -> None:
         system, root = self.location
         unfinished = f"{root}/{self.incoming}/{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None) as target:
             target.write(content)
         system.move(unfinished, f"{root}/{name}")
-        return True
-
-    def adopt(self, name: str) -> bool:
-        if self.holds(name):
-            return False
-        system, root = self.location
-        system.move(f"{root}/{self.incoming}/{name}", f"{root}/{name}")
-        return True

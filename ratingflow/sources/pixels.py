@@ -1,15 +1,16 @@
 """Turn the bytes of a picture file into RGB pixels, inside tasks.
 
-Spark's own image source cannot decode a binary column, skips names that start with an underscore or
-a period, and does not tell a cut-off file from a whole one. Plain 8-bit PNG is therefore read here
-with zlib and NumPy. Every other format needs Pillow on the executors.
+Pillow decodes where it is installed. Without it, plain 8-bit PNG is inflated here, and any other
+picture raises `NoDecoder`, upon which batch jobs turn to Spark's image source. No picture is too large.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,68 +20,123 @@ try:
 except ImportError:
     Image = ImageFile = None
 
-MAX_PIXELS = 1 << 27
-
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+HAS_PILLOW = Image is not None
+
+Size = tuple[int, int]
+
+# How the files of each picture format begin.
+_SIGNATURES = {
+    "PNG": rb"\x89PNG\r\n\x1a\n",
+    "JPEG": rb"\xff\xd8\xff",
+    "GIF": rb"GIF8[79]a",
+    "BMP": rb"BM....\0\0\0\0",
+    "TIFF": rb"II\*\0|MM\0\*",
+    "WebP": rb"RIFF....WEBP",
+    "AVIF": rb"....ftypavi[fs]",
+}
+# A JPEG marker that has a length, or the end marker. Stuffed bytes and restart markers are neither.
+_JPEG_MARKER, _JPEG_END = re.compile(rb"\xff[\xc0-\xcf\xd9-\xfe]"), b"\xff\xd9"
 # Channels per PNG colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_STRIP_BYTES = 1 << 24
 
 
 class UnreadablePicture(ValueError):
-    """The message says why: empty, cut off, damaged, too large or unknown format."""
+    """The message says why: empty, cut off, damaged or unknown format."""
+
+
+class NoDecoder(RuntimeError):
+    """The file may well be sound, but nothing in this process reads its ``kind``."""
+
+    def __init__(self, kind: str, complete: bool):
+        super().__init__(f"reading {kind} pictures here needs Pillow on the executors")
+        self.kind, self.complete = kind, complete
 
 
 @dataclass(frozen=True)
 class Picture:
-    """Height x width x 3 bytes. Of a cut-off file only the first ``rows_read`` rows are not black."""
+    """A picture's size and channel sums, and its ``pixels`` as height x width x 3 bytes at the size asked for.
+
+    Of a cut-off PNG only the first ``rows_read`` rows are not black. Other decoders fill in what is
+    missing without saying how much, so all their rows count as read.
+    """
 
+    height: int
+    width: int
+    sums: np.ndarray
     pixels: np.ndarray
     rows_read: int
-    complete: bool = True
-
-
-def decode(content: bytes, allow_truncated: bool = False) -> Picture:
+    complete: bool
+
+    @classmethod
+    def of(cls, strips: Iterable[np.ndarray], shape: Size, size: Size | None, complete: bool) -> Picture:
+        """From strips of rows, one at a time. Resizing takes the pixel nearest each target pixel's centre."""
+        rows, columns = ((2 * np.arange(new) + 1) * old // (2 * new) for old, new in zip(shape, size or shape))
+        pixels, sums, done = np.zeros((len(rows), len(columns), 3), np.uint8), np.zeros(3, np.int64), 0
+        for strip in strips:
+            colours = strip[..., : 3 if strip.shape[2] >= 3 else 1]
+            inside = slice(*np.searchsorted(rows, [done, done + len(strip)]))
+            pixels[inside] = colours[rows[inside] - done][:, columns]
+            sums += colours.sum(axis=0, dtype=np.int64).sum(axis=0)
+            done += len(strip)
+        return cls(*shape, sums, pixels, done, complete)
+
+
+def decode(content: bytes, allow_truncated: bool = False, size: Size | None = None) -> Picture:
     """Grey is copied to all channels, palette entries are looked up, and alpha is dropped."""
     if not content:
         raise UnreadablePicture("empty")
-    if not content.startswith(_PNG_SIGNATURE):
-        return _decode_with_pillow(content, allow_truncated)
-    chunks, complete = _png_chunks(content)
+    kind = next((name for name, start in _SIGNATURES.items() if re.match(start, content, re.DOTALL)), None)
+    chunks, complete = _png_chunks(content) if kind == "PNG" else ({}, kind != "JPEG" or _jpeg_ends(content))
     if not complete and not allow_truncated:
         raise UnreadablePicture("cut off")
+    if HAS_PILLOW and (complete or kind != "PNG"):
+        return _decode_with_pillow(content, complete, size)
+    if kind is None:
+        raise UnreadablePicture("unknown format")
+    if kind != "PNG":
+        raise NoDecoder(kind, complete)
     try:
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced:
-            return _decode_with_pillow(content, allow_truncated)
-        if width * height > MAX_PIXELS:
-            raise UnreadablePicture("too large")
-        samples = _png_samples(chunks[b"IDAT"], width, height, _CHANNELS[colour])
-        if len(samples) == 0 or (complete and len(samples) < height):
-            raise ValueError("too little pixel data")
-        pixels = np.zeros((height, width, 3), np.uint8)
-        if colour == _PALETTE:
-            samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
-        pixels[: len(samples)] = samples[..., : 3 if samples.shape[2] >= 3 else 1]
-    except UnreadablePicture:
-        raise
+        if depth == 8 and not interlaced:
+            picture = Picture.of(_png_strips(chunks, width, height, colour), (height, width), size, complete)
+            if picture.rows_read == 0 or (complete and picture.rows_read < height):
+                raise ValueError("too little pixel data")
+            return picture
+        if not HAS_PILLOW:
+            raise NoDecoder("16-bit grey PNG" if depth == 16 and _CHANNELS[colour] < 3 else kind, complete)
     except (LookupError, ValueError, struct.error, zlib.error) as error:
         raise UnreadablePicture("damaged" if complete else "cut off") from error
-    return Picture(pixels, len(samples), complete)
+    return _decode_with_pillow(content, complete, size)
 
 
-def resize(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Nearest neighbour, sampling at the centre of each target pixel and ignoring the aspect ratio."""
-    rows = (2 * np.arange(height) + 1) * pixels.shape[0] // (2 * height)
-    columns = (2 * np.arange(width) + 1) * pixels.shape[1] // (2 * width)
-    return pixels[rows][:, columns]
+def _decode_with_pillow(content: bytes, complete: bool, size: Size | None) -> Picture:
+    Image.MAX_IMAGE_PIXELS, ImageFile.LOAD_TRUNCATED_IMAGES = None, not complete
+    try:
+        with Image.open(io.BytesIO(content)) as image:
+            is_deep_grey = image.mode.startswith("I")
+            samples = (np.asarray(image)[..., None] >> 8) if is_deep_grey else np.asarray(image.convert("RGB"))
+            return Picture.of([samples], samples.shape[:2], size, complete)
+    except Image.UnidentifiedImageError as error:
+        raise UnreadablePicture("unknown format" if complete else "cut off") from error
+    except (OSError, SyntaxError, ValueError) as error:
+        raise UnreadablePicture("damaged" if complete else "cut off") from error
+
+
+def _jpeg_ends(content: bytes) -> bool:
+    """Whether the file reaches its end marker. Segments are skipped, since a thumbnail in one has its own."""
+    position = 0
+    while (marker := _JPEG_MARKER.search(content, position)) and marker[0] != _JPEG_END:
+        position = marker.end() + int.from_bytes(content[marker.end() : marker.end() + 2])
+    return marker is not None
 
 
 def _png_chunks(content: bytes) -> tuple[dict[bytes, bytearray], bool]:
     """The data of each chunk type, and whether the file reaches the end of its last chunk."""
     chunks: dict[bytes, bytearray] = {}
-    position = len(_PNG_SIGNATURE)
+    position = 8
     while position + 8 <= len(content):
         length, kind = struct.unpack_from(">I4s", content, position)
         end = position + 8 + length
@@ -95,52 +151,40 @@ def _png_chunks(content: bytes) -> tuple[dict[bytes, bytearray], bool]:
     return chunks, False
 
 
-def _png_samples(compressed: bytes, width: int, height: int, channels: int) -> np.ndarray:
-    """Inflate as many whole rows as there are and undo their filters."""
-    if width == 0 or height == 0:
-        raise ValueError("no pixels")
-    stride = 1 + width * channels
-    raw = zlib.decompressobj().decompress(compressed, height * stride)
-    lines = np.frombuffer(raw, np.uint8, len(raw) // stride * stride).reshape(-1, stride)
-    filters, rows = lines[:, 0], lines[:, 1:].reshape(-1, width, channels).copy()
-    if (filters > _PAETH).any():
-        raise ValueError("unknown row filter")
-    rows[filters == _SUB] = rows[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(filters >= _UP).tolist():
-        above = rows[y - 1] if y else np.zeros_like(rows[0])
-        if filters[y] == _UP:
-            rows[y] += above
-        else:
-            rows[y].flat = _undo_predictor(rows[y], above, channels, filters[y] == _AVERAGE)
-    return rows
+def _png_strips(chunks: dict[bytes, bytearray], width: int, height: int, colour: int) -> Iterator[np.ndarray]:
+    """Inflate as many whole rows as there are, a bounded number at a time."""
+    stream, compressed, stride = zlib.decompressobj(), chunks[b"IDAT"], 1 + width * _CHANNELS[colour]
+    above = np.uint8(0)
+    while width and height:
+        raw = stream.decompress(compressed, min(height, _STRIP_BYTES // stride + 1) * stride)
+        if len(raw) < stride:
+            return
+        lines = np.frombuffer(raw, np.uint8, len(raw) // stride * stride).reshape(-1, stride)
+        rows = _undo_filters(lines[:, 0], lines[:, 1:].reshape(len(lines), width, -1).copy(), above)
+        yield np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[rows[..., 0]] if colour == _PALETTE else rows
+        compressed, above, height = stream.unconsumed_tail, rows[-1], height - len(rows)
 
 
-def _undo_predictor(row: np.ndarray, above: np.ndarray, channels: int, averaged: bool) -> list[int]:
-    current, previous = ([0] * channels + values.ravel().tolist() for values in (row, above))
-    for x in range(channels, len(current)):
-        left, up, corner = current[x - channels], previous[x], previous[x - channels]
-        if averaged:
-            guess = (left + up) // 2
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-        current[x] = (current[x] + guess) & 0xFF
-    return current[channels:]
+def _undo_filters(filters: np.ndarray, rows: np.ndarray, above: np.ndarray) -> np.ndarray:
+    if (filters >= _AVERAGE).any():
+        return _undo_by_diagonals(filters, rows, above)
+    rows[filters == _SUB] = rows[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    for y in np.flatnonzero(filters == _UP).tolist():
+        rows[y] += rows[y - 1] if y else above
+    return rows
 
 
-def _decode_with_pillow(content: bytes, allow_truncated: bool) -> Picture:
-    """Pillow does not say how far a cut-off file went, so all its rows count as read."""
-    if Image is None:
-        raise UnreadablePicture("unknown format")
-    for lenient in (False, True) if allow_truncated else (False,):
-        ImageFile.LOAD_TRUNCATED_IMAGES = lenient
-        try:
-            with Image.open(io.BytesIO(content)) as image:
-                return Picture(np.asarray(image.convert("RGB")), image.height, complete=not lenient)
-        except Image.DecompressionBombError as error:
-            raise UnreadablePicture("too large") from error
-        except Image.UnidentifiedImageError as error:
-            raise UnreadablePicture("unknown format") from error
-        except (OSError, SyntaxError, ValueError):
-            continue
-    raise UnreadablePicture("damaged")
+def _undo_by_diagonals(filters: np.ndarray, rows: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A pixel is predicted from those left of and above it, so a whole diagonal can be done at once."""
+    height, width, channels = rows.shape
+    grid = np.zeros((height + 1, width + 1, channels), np.int16)
+    grid[0, 1:], grid[1:, 1:] = above, rows
+    flat = grid.reshape(-1, channels)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        places = slice(diagonal + top * width, diagonal + (bottom - 1) * width + 1, width)
+        corner, up, left, here = (flat[shift:][places] for shift in (0, 1, width + 1, width + 2))
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        here[:] = here + filters[top:bottom, None].choose((0, left, up, (left + up) >> 1, nearest)) & 0xFF
+    return grid[1:, 1:].astype(np.uint8)

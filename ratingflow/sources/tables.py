@@ -28,6 +28,8 @@ SCHEMAS = {
     "review_lines": "line_id bigint, file_name string, received_at timestamp, raw_line string",
     "product_lines": "line_id bigint, file_name string, received_at timestamp, raw_line string",
     "image_files": "file_name string, modified_at timestamp, content binary",
+    "photo_files": "file_name string, modified_at timestamp, content binary",
+    "image_network": "layer string, unit bigint, bias float, weights array<float>",
     "url_responses": "url string, attempt int, status int, failure string, body binary",
     "lexicon": "word string, is_stop boolean, lemma string",
     "model_embeddings": "entity_id string, kind string, mf_vec array<float>, nn_vec array<float>",

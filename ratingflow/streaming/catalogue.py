@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from ratingflow.operators.harvest import harvest
 from ratingflow.operators.images import Embedder
 from ratingflow.sources import dumps
 from ratingflow.sources.pictures import PictureFolder
-from ratingflow.sources.storage import Storage
 from ratingflow.sources.transport import HttpTransport, Transport
 from ratingflow.streaming.job import KeyedStreamJob, StreamJob, new_lines
 
@@ -53,8 +50,8 @@ class ImageVectors(KeyedStreamJob):
 class PictureHarvest(StreamJob):
     """Downloads the pictures of catalogue lines, which must arrive in the order they were received.
 
-    A batch downloads into a subfolder, records every line's outcome in the table ``outcomes``, and only
-    then moves its files up. Wherever a stop falls, each file in the folder has its record.
+    Every line's outcome goes to the table ``outcomes``. Until then a batch keeps a receipt for each file
+    that it saves, so that after a stop it reports those files without requesting them again.
     """
 
     def __init__(
@@ -69,21 +66,14 @@ class PictureHarvest(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         log = self.table("outcomes")
-        recorded = log.versions(number).get(number)
-        if recorded:
-            self._publish(self.spark.read.parquet(recorded))
+        if log.versions(number):
             return
-        subfolder = f".batch-{number}-{uuid.uuid4().hex}"
-        staging = PictureFolder(self.spark, f"{self._pictures.path}/{subfolder}")
-        outcomes = harvest(batch, self._pictures, self._transport, _DELIVERY_ORDER, save_to=staging)
-        self._publish(log.write(outcomes.withColumn("staged_in", F.lit(subfolder)), number))
-        Storage(self.spark, staging.path).discard(staging.path)
+        receipts = PictureFolder(self.spark, f"{self.folder}/receipts/batch-{number}")
+        is_first_attempt = not log.storage.exists(receipts.path)
+        log.write(harvest(batch, self._pictures, self._transport, _DELIVERY_ORDER, receipt_folder=receipts), number)
+        if is_first_attempt:
+            log.storage.discard(receipts.path)
 
     def result(self) -> DataFrame:
         saved = self.table("outcomes").read_all().where("outcome = 'saved'")
         return saved.select("file_name", "line_id", "url", "n_bytes", "sha256")
-
-    def _publish(self, outcomes: DataFrame) -> None:
-        saved = outcomes.where("outcome = 'saved'")
-        for row in saved.select("staged_in").take(1):
-            self._pictures.adopt(saved.select("file_name"), row.staged_in)

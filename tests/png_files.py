@@ -19,8 +19,11 @@ def encode(samples: np.ndarray, colour: int, palette: np.ndarray | None = None)
         above = rows[y - 1] if y else [0] * len(row)
         kind = (y + width) % 5
         raw += bytes([kind] + [(row[x] - _guess(kind, row, above, x, channels)) % 256 for x in range(len(row))])
-    data = zlib.compress(bytes(raw))
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]
+    return wrap(zlib.compress(bytes(raw)), width, height, colour, palette)
+
+
+def wrap(data: bytes, width: int, height: int, colour: int, palette: np.ndarray | None = None, depth: int = 8) -> bytes:
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, 0))]
     chunks += [(b"PLTE", palette.tobytes())] if colour == 3 else []
     chunks += [(b"IDAT", data[:7]), (b"IDAT", data[7:]), (b"IEND", b"")]
     return SIGNATURE + b"".join(

@@ -1,7 +1,10 @@
 """Decoding, image models and downloads. Pictures, damaged files and addresses are made up for the tests."""
 
 import io
+import time
 import urllib.error
+import zlib
+from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,14 +14,15 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from ratingflow.operators import harvest as harvesting
+from ratingflow.operators.conv_network import ConvNetwork
 from ratingflow.operators.images import Embedder, OnnxImageModel
 from ratingflow.plans import pictures
 from ratingflow.sources import pixels, transport
-from ratingflow.sources.pictures import PictureFolder
-from ratingflow.sources.tables import small_table
+from ratingflow.sources.pictures import PictureFolder, PictureTable
+from ratingflow.sources.tables import read_table, small_table, write_tables
 from tests import png_files
 from tests.brute_force import PlainShop, vector_of
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of
 
 NOISE = np.random.default_rng(0).integers(0, 256, (40, 30, 3), dtype=np.uint8)
 
@@ -50,18 +54,69 @@ def test_a_flipped_byte_is_noticed():
             pixels.decode(content[:place] + bytes([content[place] ^ 0x40]) + content[place + 1 :])
 
 
-def test_jpeg_is_read_where_pillow_is_installed():
-    stored = io.BytesIO()
-    pytest.importorskip("PIL.Image").fromarray(NOISE).save(stored, "JPEG")
-    whole, cut = stored.getvalue(), stored.getvalue()[:-200]
-    assert pixels.decode(whole).pixels.shape == NOISE.shape
-    assert not pixels.decode(cut, allow_truncated=True).complete
-    with pytest.raises(pixels.UnreadablePicture):
-        pixels.decode(cut)
+def converted(spark, samples: np.ndarray, kind: str) -> bytes:
+    """A picture written by the JVM's own encoder."""
+    jvm, png = spark._jvm, png_files.encode(samples, 2 if samples.shape[2] == 3 else 0)
+    codecs, target = jvm.javax.imageio.ImageIO, jvm.java.io.ByteArrayOutputStream()
+    codecs.write(codecs.read(jvm.java.io.ByteArrayInputStream(png)), kind, target)
+    return bytes(target.toByteArray())
+
+
+def test_jpeg_and_other_formats_are_read_with_or_without_pillow(spark):
+    ramp = np.fromfunction(lambda y, x, channel: 3 * y + x + 50 * channel, (40, 30, 3)).astype(np.uint8)
+    jpeg = converted(spark, ramp, "jpeg")
+    pictured = {
+        "_a.jpg": (jpeg, ramp),
+        "same again": (jpeg, ramp),
+        "trailing": (jpeg + b"more", ramp),
+        "grey": (converted(spark, ramp[..., :1], "jpeg"), ramp[..., [0, 0, 0]]),
+        "bitmap": (converted(spark, NOISE, "bmp"), NOISE),
+        "plain": (png_files.encode(NOISE, 2), NOISE),
+        "one bit": (png_files.wrap(zlib.compress(b"\0\xff"), 8, 1, 0, depth=1), np.full_like(ramp, 255)),
+    }
+    broken = {"cut": jpeg[:-40], "header only": jpeg[:100]}
+    rows = [*((name, content) for name, (content, _) in pictured.items()), *broken.items()]
+    files = small_table(spark, rows, "file_name string, content binary")
+    strict, lenient = (
+        {row["file_name"]: row for row in rows_of(Embedder(size=(40, 30), allow_truncated=allow).tensors(files))}
+        for allow in (False, True)
+    )
+    for name, (_, expected) in pictured.items():
+        assert np.abs(strict[name]["pixels"] - expected.ravel()).mean() < 2, name
+    assert [strict["cut"]["problem"], lenient["header only"]["problem"]] == ["cut off", "cut off"]
+    assert np.abs(lenient["cut"]["pixels"] - ramp.ravel())[:900].mean() < 2
+
+
+def test_a_missing_decoder_is_an_error_and_not_a_bad_file(monkeypatch):
+    monkeypatch.setattr(pixels, "HAS_PILLOW", False)
+    with pytest.raises(pixels.NoDecoder, match="WebP pictures here needs Pillow"):
+        pixels.decode(b"RIFF\0\0\0\0WEBPVP8 ")
+
+
+def test_a_picture_of_144_million_pixels_is_read_in_strips():
+    content = png_files.wrap(zlib.compress((b"\0" + b"\7" * 12_000) * 12_000, 1), 12_000, 12_000, 0)
+    picture = pixels.decode(content, size=(32, 32))
+    assert picture.sums.tolist() == [7 * 12_000**2] * 3 and (picture.pixels == 7).all()
+
+
+def test_filters_carry_over_from_strip_to_strip(monkeypatch):
+    monkeypatch.setattr(pixels, "_STRIP_BYTES", 100)
+    assert np.array_equal(pixels.decode(png_files.encode(NOISE, 2)).pixels, NOISE)
 
 
 def test_resizing_samples_pixel_centres():
-    assert pixels.resize(np.arange(16).reshape(4, 4), 2, 2).tolist() == [[5, 7], [13, 15]]
+    content = png_files.encode(np.arange(16).reshape(4, 4, 1), 0)
+    assert pixels.decode(content, size=(2, 2)).pixels[..., 0].tolist() == [[5, 7], [13, 15]]
+
+
+@pytest.mark.usefixtures("beyond_broadcast")
+def test_picture_bytes_never_enter_a_join(spark):
+    def measure(files, _):
+        assert "Exchange" not in plan_of(files)
+        return files.selectExpr("file_name", "length(content) AS n_bytes")
+
+    table = PictureTable(small_table(spark, [("a", b"12"), ("b", b"1")], "file_name string, content binary"))
+    assert table.decode(small_table(spark, [("a",)], "file_name string"), measure).collect() == [("a", 2)]
 
 
 def test_recover_truncated_images(spark, odd_dir):
@@ -72,8 +127,30 @@ def test_recover_truncated_images(spark, odd_dir):
     assert found["tail.png"].image_vec == vector_of(mended) and found["page.gz"].image_vec is None
 
 
-def test_pretrained_features_place_like_pictures_together(spark, tiny_dir):
+def test_pretrained_features_equal_a_convolution_worked_position_by_position(spark, tiny_dir):
+    shop, units = PlainShop(tiny_dir), read_table(spark, tiny_dir, "image_network").orderBy("unit").toPandas()
     found = pictures.embed_images_pretrained(spark, tiny_dir).collect()
+    assert {row.item_id for row in found} >= set(shop.products)
+    values = shop.pixels[found[0].file_name]
+    values = values[np.ix_(*((2 * np.arange(32) + 1) * side // 64 for side in values.shape[:2]))] / 128 - 1
+    for name, layer in units.groupby("layer"):
+        side, padded = 1 if name == "top" else 3, np.pad(values, [(0, 1), (0, 1), (0, 0)])
+        places = range(0, len(values), 2)
+        windows = np.array([[padded[y : y + side, x : x + side].ravel() for x in places] for y in places])
+        values = np.maximum(windows @ np.stack(layer.weights).T + layer.bias.to_numpy(), 0)
+    assert len(found[0].image_vec) == 1_280 and found[0].image_vec == pytest.approx(values.ravel())
+    with pytest.raises(ValueError, match="layer conv1"):
+        ConvNetwork(read_table(spark, tiny_dir, "image_network").where("unit > 0"))
+
+
+def test_patch_features_place_like_pictures_together_and_outlast_new_pictures(spark, tiny_dir, tmp_path):
+    fewer = read_table(spark, tiny_dir, "image_files").where("hash(file_name) % 3 != 0")
+    write_tables(spark, {"image_files": fewer, "products": read_table(spark, tiny_dir, "products")}, str(tmp_path))
+    before = pictures.embed_images_by_patches(spark, str(tmp_path), f"{tmp_path}/filters").collect()
+    found = pictures.embed_images_by_patches(spark, tiny_dir, f"{tmp_path}/filters").collect()
+    now = {row.file_name: row.image_vec for row in found}
+    assert 0 < len(before) < len(found)
+    assert all(np.allclose(row.image_vec, now[row.file_name]) for row in before if row.file_name in now)
     shop = PlainShop(tiny_dir)
     assert {row.item_id for row in found} >= set(shop.products)
     features = np.array([row.image_vec for row in found])
@@ -174,6 +251,8 @@ def test_a_restart_requests_only_what_is_not_saved(spark, tmp_path):
 def test_a_download_task_that_is_lost_and_retried_reports_and_saves_every_file_once(spark, tmp_path):
     def get(request, attempt, timeout):
         task_attempt = TaskContext.get().attemptNumber()
+        if task_attempt and request["url"] in "ab":
+            raise RuntimeError("requested again")
         if request["url"] == "c" and task_attempt == 0:
             raise RuntimeError("lost")
         return transport.Answer(200, str(task_attempt).encode())
@@ -185,6 +264,21 @@ def test_a_download_task_that_is_lost_and_retried_reports_and_saves_every_file_o
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "0", "b": "0", "c": "1", "d": "1"}
 
 
+def test_requests_overlap_within_a_task_but_never_for_one_name(spark, tmp_path):
+    def get(request, attempt, timeout):
+        time.sleep(0.05)
+        return transport.Answer(int(request["url"]))
+
+    manifest = manifest_of(spark, [(str(name), url) for name in range(60) for url in ("404", "404", "200", "503")])
+    folder, network = PictureFolder(spark, str(tmp_path)), SimpleNamespace(open=lambda requests: (requests, get))
+    outcomes = harvesting.harvest(manifest, folder, network, connections=20, ask_again=True)
+    tries = harvesting.try_log(outcomes).orderBy("product_row").collect()
+    assert [(row.status, row.saved) for row in tries] == [(404, False), (404, False), (200, True)] * 60
+    assert all(one.ended_at <= then.started_at for one, then in zip(tries, tries[1:]) if not one.saved)
+    changes = sorted(change for row in tries for change in ((row.started_at, 1), (row.ended_at, -1)))
+    assert spark.sparkContext.defaultParallelism < max(accumulate(step for _, step in changes)) <= 20
+
+
 @pytest.mark.parametrize(
     ("url", "n_failures", "status", "expected", "n_calls"),
     [

@@ -99,8 +99,8 @@ class KeyedStreamJob(StreamJob):
         return last_per_key(rows, [self.key], ["batch"])
 
 
-def first_seen(stream: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each row the first time its ``key`` is seen. Without a ``watermark`` no row is ever too late.
+def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row the first time its ``key`` is seen. There is no watermark, so no row is ever too late.
 
     Spark's stateful deduplication does not reduce before its shuffle, so copies are first thinned out
     inside each task. Otherwise a row that is resent without end would swamp one state partition.
@@ -112,8 +112,7 @@ def first_seen(stream: DataFrame, key: Sequence[str], watermark: tuple[str, str]
             firsts = placed.group_by(key, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].to_numpy())
 
-    thinned = map_batches(stream, thin, stream.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates(list(key))
+    return map_batches(stream, thin, stream.schema).dropDuplicates(list(key))
 
 
 def new_lines(stream: DataFrame, dump: dumps.DumpFormat) -> DataFrame:

@@ -21,9 +21,12 @@ class SupportGate(StreamJob):
 
     Rows pass an item gate and then a user gate. The state is an append-only ledger of the keys that
     have opened and the rows that had to wait, of which a key has fewer than its threshold. A batch
-    is counted per key before any shuffle, so a hot item never gathers in one task.
+    is counted per key before any shuffle, so a hot item never gathers in one task. Now and then the
+    ledger is folded into a snapshot without the rows that have stopped waiting, which bounds what a batch reads.
     """
 
+    batches_per_snapshot = 50
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,31 +39,44 @@ class SupportGate(StreamJob):
         self._stored = stored_reviews.withColumn("line_id", F.lit(None).cast("bigint")).select(*_ROW)
         self._thresholds = {"item_id": min_item_rows, "user_id": min_user_rows}
         self._ledger = self.table("ledger", _LEDGER_SCHEMA)
+        self._snapshots = self.table("snapshots", _LEDGER_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return dumps.good_rows(new_lines(stream, dumps.REVIEWS)).select(*_ROW)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """The stored reviews are the ledger's version 0, and batch n is version n + 1."""
-        done = self._ledger.versions()
-        if 0 not in done:
+        if not self._ledger.versions(0):
             self._ledger.write(self._admit(self._stored, 0)[1], 0)
-        if number + 1 not in done:
+        if not self._ledger.versions(number + 1):
             released, entries = self._admit(batch, number + 1)
             self.table("released").write(released.where("line_id IS NOT NULL"), number)
             self._ledger.write(entries, number + 1)
+        if (number + 1) % self.batches_per_snapshot == 0:
+            self._snapshots.write(_without_released(self.entries_before(number + 2)), number + 1)
 
     def result(self) -> DataFrame:
         return self.table("released").read_all().select(*_ROW)
 
+    def entries_before(self, version: int) -> DataFrame:
+        """The ledger up to a version: the last snapshot, and the entries since."""
+        folded = max((number for number in self._snapshots.versions() if number < version), default=-1)
+        return self._snapshots.read_all(folded - 1, folded + 1).union(self._ledger.read_all(folded, version))
+
     def _admit(self, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        ledger, entries = self._ledger.read_all(before=version), []
+        ledger, entries = self.entries_before(version), []
         for key, min_rows in self._thresholds.items():
             rows, added = _pass_gate(rows.dropna(subset=key), ledger.where(f"gate = '{key}'"), key, min_rows)
             entries.append(added.withColumn("gate", F.lit(key)))
         return rows, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
 
 
+def _without_released(ledger: DataFrame) -> DataFrame:
+    keyed = ledger.withColumn("key", F.expr("if(gate = 'item_id', item_id, user_id)"))
+    opened = keyed.where("entry = 'open'")
+    return keyed.join(opened, ["gate", "key"], "left_anti").unionByName(opened).select(ledger.columns)
+
+
 def _pass_gate(arrivals: DataFrame, ledger: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows that get through now, including those that waited, and the new ledger entries."""
     arrived = Lookup.of(support.key_counts(arrivals, key, "n"), key)

@@ -79,6 +79,25 @@ def test_the_gate_releases_waiting_lines_once(spark, tmp_path):
     assert [row[0] for row in rows] == [1, 2]
 
 
+def test_the_gate_reads_a_snapshot_and_only_the_batches_since(spark, tmp_path):
+    stored = small_table(spark, [("A", "u", 1.0)], "item_id string, user_id string, rating double")
+    job = SupportGate(spark, str(tmp_path), stored, min_item_rows=2)
+    job.batches_per_snapshot = 2
+    for number, item in enumerate("ABB"):
+        rows = deliver(job, "review_lines", [line(number, asin=item, reviewerID="u")])
+    assert [row[0] for row in rows] == [0, 1, 2]
+    assert len({file.rpartition("/")[0] for file in job.entries_before(4).inputFiles()}) == 2
+    assert [row.item_id for row in job.entries_before(3).where("entry = 'waiting'").collect()] == ["B"]
+
+
+def test_a_backfill_six_days_out_of_order_is_counted_or_set_aside(spark, tmp_path):
+    job = DailyRatings(spark, str(tmp_path))
+    deliver(job, "review_lines", [line(1, 11, unixReviewTime=int(day(11).timestamp()))])
+    backfill = [line(2, 5, unixReviewTime=int(day(5).timestamp())), line(3, 5, unixReviewTime=0)]
+    assert [(row[0].day, row[1]) for row in deliver(job, "review_lines", backfill)] == [(5, 1), (11, 1)]
+    assert [row.line_id for row in job.table("late").read_all().collect()] == [3]
+
+
 def test_daily_ratings_set_aside_only_lines_over_seven_days_late(spark, tmp_path):
     job, written = DailyRatings(spark, str(tmp_path)), int(day(1).timestamp())
     last_chance = line(2, 8, overall=2, unixReviewTime=written)
@@ -99,16 +118,21 @@ def test_scores_are_the_same_for_a_large_model_and_null_for_unknown_items(spark,
         assert deliver(ReviewScoring(spark, f"{tmp_path}/large", scorer), "review_lines", lines) == rows
 
 
-def test_a_harvest_stopped_before_its_files_are_in_place_requests_nothing_again(spark, tmp_path, monkeypatch):
-    network, pictures = LoggingTransport(tmp_path / "log"), PictureFolder(spark, f"{tmp_path}/pictures")
+def test_a_harvest_stopped_in_mid_batch_requests_no_saved_file_again_and_leaves_no_orphans(spark, tmp_path):
+    network, pictures = LoggingTransport(tmp_path / "log", "z200"), PictureFolder(spark, f"{tmp_path}/pictures")
     job = PictureHarvest(spark, f"{tmp_path}/job", pictures, network)
     first = [line(2, 1, asin="A", imageURL=["a404"]), line(1, 2, asin="A", imageURL=["b200"])]
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(pictures, "adopt", None)
+    others = "ghijklmnopqrstuvwxyz"
+    first += [line(ord(name), 2, asin=name, imageURL=[f"{name}200"]) for name in others]
+    with pytest.raises(StreamingQueryException, match="crash"):
         deliver(job, "product_lines", first)
+    saved = [path.read_text() for path in (tmp_path / "pictures").iterdir() if path.is_file()]
+    network.crash_on = None
     rows = deliver(job, "product_lines", [line(3, 3, asin="A", imageURL=["c200"])])
-    assert [row[:4] for row in rows] == [("A", 1, "b200", 4)]
-    assert network.requested() == ["a404", "b200"] and (tmp_path / "pictures/A").read_bytes() == b"b200"
+    assert [row[:4] for row in rows] == [("A", 1, "b200", 4), *((c, ord(c), f"{c}200", 4) for c in others)]
+    assert saved and all(network.requested().count(url) == 1 for url in saved) and "c200" not in network.requested()
+    files = {path.name: path.read_text() for path in (tmp_path / "pictures").rglob("*") if path.is_file()}
+    assert files == {row[0]: row[2] for row in rows}
 
 
 def test_a_smaller_file_name_replaces_a_vector_and_no_file_is_embedded_twice(spark, tmp_path):

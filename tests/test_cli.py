@@ -20,7 +20,7 @@ def inputs(spark, tiny_dir, tmp_path_factory) -> list[str]:
 
 
 def csv_rows(output) -> list[dict]:
-    parts = max(output.glob("v*")).glob("part-*.csv")
+    parts = output.glob("part-*.csv")
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 

@@ -129,6 +129,10 @@ def test_csv_outputs_lose_nothing_and_are_replaced_by_a_second_write(spark, tmp_
     outputs.write(table, name)
     expected = [{"output_name": "result_32_0.5.csv", **row} for row in rows_of(table)]
     assert_same_rows(outputs.read(table.schema, [name]), expected, tolerance=0)
+    assert spark.read.csv(str(tmp_path / name), header=True, multiLine=True, escape='"', lineSep="\n").count() == 12
+    for size in 5, 3:
+        outputs.write_each(spark.range(size).selectExpr("id", "'each.csv' AS output_name"))
+    assert sorted(spark.read.csv(str(tmp_path / "each.csv"), header=True).collect()) == [("0",), ("1",), ("2",)]
     assert output_name("history") == "history_.csv"
 
 

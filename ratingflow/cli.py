@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.model.parameters import TrainingSettings
+from ratingflow.operators.conv_network import ConvNetwork
 from ratingflow.operators.images import Embedder, OnnxImageModel, block_means
 from ratingflow.operators.sampling import DEFAULT_SEED
 from ratingflow.plans import (
@@ -27,11 +28,12 @@ from ratingflow.plans import (
     training,
 )
 from ratingflow.plans.experiment import Experiment, run_experiment
+from ratingflow.plans.refresh import refresh_training_set
 from ratingflow.plans.shop import DataOptions
 from ratingflow.session import build_session
 from ratingflow.sources import dumps
 from ratingflow.sources.pictures import PictureFolder
-from ratingflow.sources.tables import read_table
+from ratingflow.sources.tables import SCHEMAS, read_table
 from ratingflow.sources.transport import HttpTransport
 from ratingflow.streaming.catalogue import CatalogueUpsert, ImageVectors, PictureHarvest
 from ratingflow.streaming.job import read_inbox
@@ -87,6 +89,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     model = OnnxImageModel(spark, args.image_model) if args.image_model else block_means
+    if args.image_network:
+        model = ConvNetwork(spark.read.schema(SCHEMAS["image_network"]).parquet(args.image_network))
     experiment = Experiment(
         args.catalogue,
         args.reviews,
@@ -117,6 +121,10 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    refresh_training_set(spark, args.data, args.pictures, args.folder).groupBy("change").count().show()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = dumps.read_lines(spark, args.files)
     if args.strict:
@@ -174,9 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command("download", _download, "fetch the pictures that the folder lacks", "catalogue", "pictures")
     fetch.add_argument("--url-keys", nargs="+", default=download.URL_KEYS, help="JSON keys of URL lists, best first")
     fetch.add_argument("--id-key", default=download.ID_KEY, help="the JSON key that names the file")
-    fetch.add_argument("--connections", type=int, help="the number of downloading tasks")
+    fetch.add_argument("--connections", type=int, help="the most requests in flight; by default five per core")
     fetch.add_argument("--report", help="a new Parquet folder for the missing and failed rows")
 
+    command("refresh", _refresh, "merge deliveries, fetch pictures and rebuild features", "data", "pictures", "folder")
+
     stream = command("stream", _stream, "process the Parquet files that land in an inbox", "inbox", "folder")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", help="the folder of stored tables, for jobs that read them")
@@ -191,7 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     experiment.add_argument("--stems", action="store_true", help="reduce words to stems instead of lemmas")
     experiment.add_argument("--sample-fraction", type=float, default=Experiment.sample_fraction)
     experiment.add_argument("--download", action="store_true", help="fetch missing pictures first")
-    experiment.add_argument("--image-model", help="an ONNX network without its classifier")
+    network = experiment.add_mutually_exclusive_group()
+    network.add_argument("--image-model", help="an ONNX network without its classifier")
+    network.add_argument("--image-network", help="a Parquet table of convolution weights")
     experiment.add_argument("--image-size", type=int, nargs=2, default=Embedder.size, metavar=("HEIGHT", "WIDTH"))
     experiment.add_argument("--allow-truncated", action="store_true", help="use cut-off pictures as far as they go")
     experiment.add_argument("--run-parameters", nargs="*", default=(), help="values for the names of the CSV outputs")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.session import materialize_with, release_finished_shuffles
+from ratingflow.session import materialize_with, settings_applied
 from ratingflow.sources.tables import spread, task_count
 
 SPACE = ord(" ")
@@ -46,10 +45,8 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Write a step's result to the shared folder, measure it, and free the shuffle files that led to it."""
-    stored = materialize_with(rows, columnar=True, n_rows="count(*)", **aggregates)
-    gc.collect()
-    release_finished_shuffles(rows.sparkSession)
-    return stored
+    with settings_applied(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return materialize_with(rows, columnar=True, n_rows="count(*)", **aggregates)
 
 
 def partition_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:

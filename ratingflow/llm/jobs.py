@@ -27,9 +27,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and checksums of both results."""
+    return encode_documents(_documents(spark, data_dir)).drop("token_ids")
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Each document's ``token_ids``, with their count and checksums of the ids and of their decoded text."""
     file = tokenizer_path("word_bpe_49k.json")
-    encoded = bpe.encode(_documents(spark, data_dir), file, drops_spaces=True)
-    return with_token_digests(bpe.decode(encoded, file)).drop("token_ids")
+    return with_token_digests(bpe.decode(bpe.encode(docs, file, drops_spaces=True), file))
 
 
 def with_token_digests(decoded: DataFrame) -> DataFrame:

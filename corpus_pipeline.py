@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import bpe, decontamination, jobs, simhash, suffix_dedup
+from ratingflow.llm import decontamination, jobs, simhash, suffix_dedup
 from ratingflow.llm.corpus import read_corpus, store, unique_rows
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -47,8 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their count and checksums of the ids and of their decoded text."""
-    file = jobs.tokenizer_path("word_bpe_49k.json")
-    return jobs.with_token_digests(bpe.decode(bpe.encode(docs, file, drops_spaces=True), file))
+    return jobs.encode_documents(docs)
 
 
 STAGES = [

@@ -31,6 +31,9 @@ _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 48
 _AGREEING_TOKENS = 4
 _SIZE_AT_A_TIME = 1 << 20
+_LEAVES = "doc_id long, leaf long, text string"
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
 
 
 class Piece(NamedTuple):
@@ -83,12 +86,15 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384, drops_spaces: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384, drops_spaces: bool = False, and_decode: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each whole text, as the tokenizer gives them without added special tokens.
 
     Texts of over ``leaf_chars`` characters are halved into leaves of at most that many. The others are
     trees of one leaf and are not shuffled. Set ``drops_spaces`` for a tokenizer that discards spaces and
-    line feeds and never merges across them: each word is then encoded once per worker.
+    line feeds and never merges across them: each word is then encoded once per worker. ``and_decode``
+    gives the result of `decode` from the same worker, which spares each task a second one.
 
     Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Rows without a doc_id
     are left out, rows that share one count once, and other columns are ignored.
@@ -104,11 +110,15 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384, drops
                 numbers = np.arange(len(leaves))
                 yield pa.record_batch({"doc_id": pa.repeat(doc_id, len(leaves)), "leaf": numbers, "text": leaves})
 
+    def finished(doc_ids: pa.Array, token_ids: pa.ListArray) -> pa.RecordBatch:
+        rows = pa.record_batch({"doc_id": doc_ids, "token_ids": token_ids})
+        return rows.append_column("decoded", _decoder(definition.value)(token_ids)) if and_decode else rows
+
     def encode_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value, drops_spaces)
         for rows in chunks(batches, "text", _SIZE_AT_A_TIME):
             ids = _id_lists([encoder(text) for text in rows["text"].to_pylist()])
-            yield (rows if "leaf" in rows.column_names else rows.select(["doc_id"])).append_column("token_ids", ids)
+            yield rows.append_column("token_ids", ids) if "leaf" in rows.column_names else finished(rows["doc_id"], ids)
 
     def join_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value, drops_spaces)
@@ -116,13 +126,13 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 16_384, drops
             for row, leaves in enumerate(batch["leaves"]):
                 pieces = [Piece(leaf["text"].as_py(), leaf["token_ids"].values.to_numpy()) for leaf in leaves]
                 whole = concatenate(pieces, encoder, encoder.first_reach)
-                yield pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], "token_ids": _id_lists([whole.ids])})
+                yield finished(batch["doc_id"][row : row + 1], _id_lists([whole.ids]))
 
     texts = unique_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     is_long = F.length("text") > leaf_chars
-    leaf_schema, result_schema = "doc_id long, leaf long, text string", "doc_id long, token_ids array<int>"
-    leaves = map_batches(texts.where(is_long), split, leaf_schema).repartition(n_tasks, "doc_id", "leaf")
-    encoded = map_batches(leaves, encode_leaves, f"{leaf_schema}, token_ids array<int>")
+    result_schema = _DECODED if and_decode else _ENCODED
+    leaves = map_batches(texts.where(is_long), split, _LEAVES).repartition(n_tasks, "doc_id", "leaf")
+    encoded = map_batches(leaves, encode_leaves, f"{_LEAVES}, token_ids array<int>")
     trees = encoded.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(leaf, text, token_ids))) AS leaves"))
     short = map_batches(texts.where(~is_long), encode_leaves, result_schema)
     return short.union(map_batches(trees, join_leaves, result_schema))
@@ -142,7 +152,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield batch[rows].append_column("decoded", decoder(batch["token_ids"][rows]))
 
     rows = encoded.selectExpr("bigint(doc_id)", "coalesce(CAST(token_ids AS array<int>), array()) AS token_ids")
-    return map_batches(rows, add_text, "doc_id long, token_ids array<int>, decoded string")
+    return map_batches(rows, add_text, _DECODED)
 
 
 def halve(text: str, leaf_chars: int) -> Iterator[str]:

@@ -32,11 +32,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with their count and checksums of the ids and of their decoded text."""
-    file = tokenizer_path("word_bpe_49k.json")
-    return with_token_digests(bpe.decode(bpe.encode(docs, file, drops_spaces=True), file))
-
-
-def with_token_digests(decoded: DataFrame) -> DataFrame:
+    decoded = bpe.encode(docs, tokenizer_path("word_bpe_49k.json"), drops_spaces=True, and_decode=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

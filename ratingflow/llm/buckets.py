@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.batches import offsets_of
 from ratingflow.llm.corpus import partition_count, weighted_slices
-from ratingflow.session import map_batches
+from ratingflow.session import map_batches, materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 # Given rows of whole tiles, makes the function that keeps the true pairs among (visitor, resident) row numbers.
@@ -35,7 +35,8 @@ def assign_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     grids = sizes.where("n_all > 1 AND n_home > 0").selectExpr(
         "bucket", f"ceil(n_all / {tile_rows}) AS height", f"ceil(n_home / {tile_rows}) AS width"
     )
-    placed = entries.join(grids, "bucket").selectExpr(
+    # Spark splits a skewed join only between plain shuffles, so the aggregate is stored first.
+    placed = entries.join(materialize(grids), "bucket").selectExpr(
         "*", "pmod(xxhash64(id), height) AS y", "pmod(xxhash64(id), width) AS x"
     )
     across, down = "sequence(y * width, y * width + width - 1)", "sequence(x, height * width - 1, width)"

@@ -25,6 +25,6 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         )
         if not state["n_unsettled"]:
             return nodes.drop("degree")
-        lowered = edges.join(nodes, F.expr("low = id")).selectExpr("high", "component_id AS low").distinct()
-        centres = lowered.groupBy("high").agg(F.min("low").alias("centre"))
+        lowered = materialize(edges.join(nodes, F.expr("low = id")).selectExpr("high", "component_id AS low"))
+        centres = materialize(lowered.groupBy("high").agg(F.min("low").alias("centre")))
         edges = lowered.join(centres, "high").selectExpr("if(low = centre, high, low) AS high", "centre AS low")

@@ -122,7 +122,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 4.
         return F.when(F.array_contains(names, language), leaning).otherwise(overall)
 
     hosts = materialize(evidence.dropna(subset="host").groupBy("suffix", "domain", "host").agg(tally("vote")))
-    sites = hosts.join(hosts.groupBy("domain").agg(tally("domain_votes")), "domain")
+    sites = lookup(hosts, hosts.groupBy("domain").agg(tally("domain_votes")), "domain")
     sites = lookup(sites, hosts.groupBy("suffix").agg(tally("suffix_votes")), "suffix")
     usual = F.create_map(*(F.lit(part) for pair in SUFFIX_LANGUAGES.items() for part in pair))[F.col("suffix")]
     sites = sites.withColumn("given_suffix", smoothed("suffix_votes", "domain_votes", hinted(usual, _SUFFIX_TRUST)))

@@ -47,7 +47,7 @@ def format_preferences(
     spark = chosen.sparkSession
     definition = share_tokenizer(spark, tokenizer_file)
     turns = materialize(_side_by_side(chosen, rejected), columnar=True)
-    parts = turns.join(_forks(turns), "conv_id").selectExpr(
+    parts = turns.join(materialize(_forks(turns)), "conv_id").selectExpr(
         "conv_id",
         f"coalesce((turn - first_turn) DIV {part_turns}, 0) AS part",
         "status",

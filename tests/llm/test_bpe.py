@@ -55,7 +55,8 @@ def test_a_join_in_unspaced_text_encodes_only_a_small_window():
 
 @pytest.mark.parametrize(("name", "drops_spaces"), TOKENIZERS)
 def test_awkward_documents_encode_and_decode_like_the_library(spark, name, drops_spaces):
-    texts = dict(enumerate([None, "", " ", prose("long", 20_000), "a" * 5001, " " * 3000, "".join(FRAGMENTS) * 40, "Hi"]))
+    long = prose("long", 20_000), "a" * 5001, " " * 3000, "".join(FRAGMENTS) * 40
+    texts = dict(enumerate([None, "", " ", "Hi", *long]))
     file = jobs.tokenizer_path(name)
     found = by_id(bpe.decode(bpe.encode(awkward_table(spark, texts), file, 500, drops_spaces), file))
     assert found == {doc_id: plain_round_trip(name, text) for doc_id, text in texts.items()}

@@ -56,4 +56,5 @@ def test_the_job_matches_sql_and_runs_no_python(spark, tiny_dir):
 
 def test_empty_tables(spark):
     assert find_contamination(table(spark, []), table(spark, [(1, "a b")], ITEMS)).isEmpty()
-    assert by_id(find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))) == {1: plain_search("a b", [])}
+    found = find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
+    assert by_id(found) == {1: plain_search("a b", [])}

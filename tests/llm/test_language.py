@@ -53,7 +53,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 def test_a_posterior_worked_by_hand(spark, model):
     rows = [(n, "http://a.site.test/", page("fr", n)) for n in range(3)] + [(3, "http://b.site.test/", page("de"))]
-    rows += [(4, "http://other.test/", page("en", declared="xx")), (5, "http://a.site.test/", page(None, declared="xx"))]
+    rows += [(4, "http://other.test/", page("en", declared="xx"))]
+    rows += [(5, "http://a.site.test/", page(None, declared="xx"))]
     overall = np.array([2, 2, 4]) / 8
     suffix = declared = ([0, 1, 0] + 4 * overall) / 5
     domain = ([1, 0, 0] + 4 * suffix) / 5

@@ -42,7 +42,7 @@ def test_simhash_groups_awkward_texts_and_a_dense_family_like_all_pairs(spark):
 
 def test_the_simhash_job_matches_all_pairs(spark, small_dir):
     prints = {key: plain_fingerprint(text) for key, text in stored(small_dir, "documents", "doc_id", "text").items()}
-    expected = {key: {"fingerprint": f"{prints[key]:016x}", "component_id": c} for key, c in plain_groups(prints).items()}
+    expected = {n: {"fingerprint": f"{prints[n]:016x}", "component_id": c} for n, c in plain_groups(prints).items()}
     assert by_id(jobs.simhash_duplicates(spark, small_dir)) == expected
 
 
@@ -109,9 +109,8 @@ def test_a_hot_bucket_is_cut_into_small_tiles_that_hold_each_pair_once(spark):
     tiles = {}
     for row in rows_of(assign_tiles(entries, 20)):
         tiles.setdefault((row["bucket"], row["tile"]), []).append(row)
-    pairs = [
-        (a["id"], b["id"]) for rows in tiles.values() for a in rows for b in rows if a["is_visitor"] and b["is_resident"]
-    ]
+    meetings = [(one, other) for rows in tiles.values() for one in rows for other in rows]
+    pairs = [(one["id"], other["id"]) for one, other in meetings if one["is_visitor"] and other["is_resident"]]
     assert sorted(pairs) == [(one, other) for one in range(200) for other in range(0, 200, 2)]
     assert max(map(len, tiles.values())) < 70
 

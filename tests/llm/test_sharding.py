@@ -46,7 +46,7 @@ def test_awkward_rows_and_a_third_of_copies_still_give_even_shards(spark):
     texts = {n: prose(n // 2, n % 400 // 2 % 30) for n in range(400)} | {400: None, 401: prose("long", 100)}
     texts |= {500 + n: prose("copied", 20) for n in range(200)}
     places = [None, float("nan"), float("inf"), 1.0, 1.0, 1.0, 2.5]
-    rows = [(doc_id, text, draw.choice(places), draw.choice([None, "hot", "hot", ""])) for doc_id, text in texts.items()]
+    rows = [(n, text, draw.choice(places), draw.choice([None, "hot", "hot", ""])) for n, text in texts.items()]
     docs = table(spark, [*rows, rows[7], (None, "no id", 1.0, "hot")], POINTS)
     with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         manifest = by_id(sharding.assign_shards(docs, ["x", "y"], n_shards=5))

@@ -69,7 +69,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, small_dir):
     docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")
     chain = toxicity.ClassifierChain.fit(docs, labels.where("doc_id % 4 != 0"), ["toxic"])
     held_out = chain.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
-    flagged = dict(held_out.selectExpr("toxic", "int(scores.toxic >= 0.5) AS flag").groupBy("toxic").avg("flag").collect())
+    verdicts = held_out.selectExpr("toxic", "int(scores.toxic >= 0.5) AS flag")
+    flagged = dict(verdicts.groupBy("toxic").avg("flag").collect())
     assert flagged[1] > 0.9
     assert flagged[0] < 0.01
 

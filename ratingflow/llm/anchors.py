@@ -25,7 +25,7 @@ from ratingflow.session import map_batches
 
 PASSAGES = "doc_id long, start int, content binary"
 
-_SEEDS_PER_TASK = 1 << 20
+_SEEDS_PER_TASK = 1 << 19
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 _SEED = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("start", "i4"), ("first", "i4"), ("count", "u2"), ("known", "?")])
 

@@ -17,6 +17,10 @@ SPACE = ord(" ")
 # Bytes of text that a task turns into arrays at a time, so that they stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
 
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,8 +48,11 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Write a step's result to the shared folder, measure it, and free the shuffle files that led to it."""
-    with settings_applied(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    """Write a step's result to the shared folder, measure it, and free the shuffle files that led to it.
+
+    Python workers get small batches meanwhile, since each is held twice outside the executor's heap.
+    """
+    with settings_applied(rows.sparkSession, _STORE_SETTINGS):
         return materialize_with(rows, columnar=True, n_rows="count(*)", **aggregates)
 
 

@@ -30,7 +30,7 @@ from ratingflow.llm.string_sort import MAX_KEY_BYTES, Record, Sorted, merge_runs
 from ratingflow.session import map_batches, materialize
 
 MIN_WINDOW = 16
-_SUFFIXES_PER_TASK = 200_000
+_SUFFIXES_PER_TASK = 120_000
 _SAMPLES_PER_RANGE = 64
 # A segment's doc_id and start. Big-endian and with the id made unsigned, bytes compare as places do.
 _PLACE, _ID_SHIFT = struct.Struct(">QI"), 1 << 63

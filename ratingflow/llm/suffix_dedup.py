@@ -121,7 +121,7 @@ def _choose_splitters(passages: DataFrame, anchoring: Anchoring, n_windows: int)
             suffixes, leads, _ = zip(*drawn)
             yield pa.record_batch({"suffix": list(suffixes), "lead": list(leads)})
 
-    sample = materialize(map_batches(passages, draw, "suffix binary, lead binary"))
+    sample = materialize(map_batches(passages, draw, "suffix binary, lead binary").distinct())
     ranges = sample.repartitionByRange(n_ranges, "suffix", "lead").groupBy(F.spark_partition_id())
     splitters: set[Record] = set()
     for suffix, lead in sorted(first for _, first in ranges.agg(F.min(F.struct("suffix", "lead"))).collect())[1:]:

@@ -85,7 +85,7 @@ def _with_units(rows: DataFrame, max_weight: int) -> DataFrame:
     """Add the ``unit`` that a document moves with, named by its first document, and that unit's ``weight``."""
     groups = rows.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.sum("size").alias("group_size"))
     is_whole = f"group_size <= {max_weight}"
-    return rows.join(groups, "content").selectExpr(
+    return rows.join(materialize(groups), "content").selectExpr(
         *rows.columns, f"if({is_whole}, first_id, doc_id) AS unit", f"if({is_whole}, group_size, size) AS weight"
     )
 

@@ -153,8 +153,7 @@ def _labelled_sample(
     present = given.toDF("doc_id", *names).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = materialize(present.orderBy(F.xxhash64("doc_id"), *names).limit(max_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    distinct = texts.repartition(partition_count(docs.sparkSession), "text").groupBy("text")
-    sample = distinct.agg(F.array(*map(F.max, names)).alias("answers")).select(
+    sample = texts.groupBy("text").agg(F.array(*map(F.max, names)).alias("answers")).select(
         padded_text("text").alias("text"), F.pmod(F.xxhash64("text"), n_folds).alias("fold"), "answers"
     )
     return materialize(sample)

@@ -292,7 +292,7 @@ def test_requests_overlap_within_a_task_but_never_for_one_name(spark, tmp_path):
 def test_http_retries_only_failed_https_connections(monkeypatch, url, n_failures, status, expected, n_calls):
     timeouts = []
 
-    def fake_open(address, timeout):
+    def fake_open(_, address, timeout):
         timeouts.append(timeout)
         assert " " not in address
         if len(timeouts) <= n_failures:
@@ -301,7 +301,7 @@ def test_http_retries_only_failed_https_connections(monkeypatch, url, n_failures
             raise urllib.error.HTTPError(address, status, "", None, None)
         return urllib.response.addinfourl(io.BytesIO(b"body"), {}, address, status)
 
-    monkeypatch.setattr("urllib.request.urlopen", fake_open)
+    monkeypatch.setattr("urllib.request.OpenerDirector.open", fake_open)
     _, get = transport.HttpTransport().open(None)
     assert transport.fetch(get, {"url": url})[:2] == expected
     assert timeouts == [120] * n_calls

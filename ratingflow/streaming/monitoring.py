@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.scalars import finite_or_null, is_finite, utc_date
 from ratingflow.operators.lookup import Lookup
+from ratingflow.sources.buckets import BucketedTable
 from ratingflow.streaming.job import StreamJob, first_seen
 
 
 class ScorerErrors(StreamJob):
-    """Each scorer's error per day scored. Rows equal in all columns count once, however late they come."""
+    """Each scorer's error per day scored. Rows equal in all columns count once, however late they come.
+
+    A run's first batch scans the ratings. If more follow, the ratings are stored in buckets once, and
+    each batch reads only those that hold its reviews.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame):
         super().__init__(spark, folder)
         self._ratings = reviews.where(is_finite("rating")).select("review_id", "rating")
+        self._has_scanned = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
         return first_seen(stream.withColumn("prediction", F.expr("prediction + 0D")), stream.columns)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        ratings = Lookup.for_keys_of(batch, self._ratings, "review_id")
+        nearby = self._buckets.around(batch) if self._has_scanned else self._ratings
+        self._has_scanned = True
+        ratings = Lookup.for_keys_of(batch, nearby, "review_id")
         errors = ratings.join(batch, "left").withColumn("error", finite_or_null("prediction") - F.col("rating"))
         sums = errors.groupBy("scorer", utc_date("unix_seconds(scored_at)").alias("scored_day")).agg(
             F.expr("count(error) AS n"),
@@ -40,3 +50,7 @@ class ScorerErrors(StreamJob):
             F.expr("try_divide(sum(absolute_sum), sum(n)) AS mae"),
             F.expr("sqrt(try_divide(sum(squared_sum), sum(n))) AS rmse"),
         )
+
+    @cached_property
+    def _buckets(self) -> BucketedTable:
+        return BucketedTable.of(self._ratings, "review_id")

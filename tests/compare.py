@@ -5,12 +5,13 @@ from __future__ import annotations
 import io
 import math
 import re
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 TOLERANCE = 1e-9
 
@@ -45,7 +46,23 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 def assert_scalable_plan(frame: DataFrame) -> None:
     """No cross join, no row-at-a-time Python, and no sort or window in a single task."""
-    assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan_of(frame))
+    plan = frame._jdf.queryExecution().executedPlan().toString()  # Printing it would mix the plans of threads.
+    assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
+@contextmanager
+def checking_stored_steps() -> Iterator[None]:
+    """Hold each step that is checkpointed or written to `assert_scalable_plan`, since a result's plan omits them."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+
+    def checked(frame: DataFrame) -> DataFrame:
+        assert_scalable_plan(frame)
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(checked(frame)))
+        patch.setattr(DataFrame, "write", property(lambda frame: write(checked(frame))))
+        yield
 
 
 def _sort_key(row: dict) -> tuple:

@@ -10,6 +10,7 @@ import pytest
 from ratingflow.operators import cleaning, lookup
 from ratingflow.session import build_session, settings_applied
 from tests import odd_shop
+from tests.compare import checking_stored_steps
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +30,8 @@ def spark(tmp_path_factory):
     with chdir(tmp_path_factory.mktemp("elsewhere")):
         session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with checking_stored_steps():
+        yield session
 
 
 @pytest.fixture(scope="session")

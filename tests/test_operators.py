@@ -8,11 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratingflow.operators import metrics, neighbours, ranking, sampling, sketches, support, training_logs
+from ratingflow.operators import clustering, metrics, neighbours, ranking, sampling, sketches, support, training_logs
 from ratingflow.operators.encoding import StoredIdIndex, index_ids
 from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, lookup
 from ratingflow.operators.scaling import Scaler
-from ratingflow.session import settings_applied
+from ratingflow.session import materialize, settings_applied
 from ratingflow.sources.tables import small_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -205,3 +205,20 @@ def test_search_looks_further_for_queries_that_are_short_of_candidates(spark):
     found = neighbours.top_items(queries, table, excluded, lambda a, b: -abs(a - b.T), k=2, recall=0.8).collect()
     assert len(found) == 120
     assert sorted(row.item_id for row in found if row.query_id == "00") == ["57", "58"]
+
+
+def test_the_search_depth_leaves_a_margin_that_shrinks_as_the_draw_grows():
+    assert neighbours.depth_for({0: 90, 1: 9, 7: 1}, 0.98) == 8
+    assert neighbours.depth_for({0: 9_000, 1: 900, 7: 100}, 0.98) == 2
+    assert neighbours.depth_for({0: 9_000, 1: 900, 7: 100}, 0.8) == 1
+
+
+def test_too_many_centroids_are_refused_and_not_cut(spark):
+    with pytest.raises(ValueError, match="centroids"):
+        clustering.fit_centroids(spark.range(1), 1, "vector", clustering.MAX_CENTROIDS + 1, passes=1, seed=0)
+
+
+@pytest.mark.parametrize("columnar", [False, True])
+def test_a_single_task_window_cannot_hide_behind_a_stored_step(spark, columnar):
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place"), columnar)

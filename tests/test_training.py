@@ -16,7 +16,7 @@ from ratingflow.operators.conv_network import ConvNetwork
 from ratingflow.operators.images import Embedder
 from ratingflow.plans import deliveries_sql, scoring, training
 from ratingflow.plans.shop import Shop
-from ratingflow.session import settings_applied
+from ratingflow.session import materialize, settings_applied
 from ratingflow.sources.tables import read_table, small_table
 from ratingflow.sources.versions import VersionedTable
 from tests.brute_force import PlainShop
@@ -95,7 +95,7 @@ def test_a_user_lives_in_one_block_unless_hot_and_an_epoch_can_merge_twice(spark
     state = spark.read.parquet(VersionedTable(spark, f"{run.folder}/epochs").latest_folder())
     assert state.where(f"key % {N_KINDS} = {USER}").agg(F.avg(F.size("blocks"))).first()[0] < 1.01
     assert error_ratio(data.predict(run.model()).toPandas()) <= 0.65
-    one_user = replace(data, rows=data.rows.withColumn("user_id", F.lit(data.rows.first().user_id)))
+    one_user = replace(data, rows=materialize(data.rows.withColumn("user_id", F.lit(data.rows.first().user_id))))
     sizes = TrainingRun(one_user, run.settings)._with_blocks().groupBy("block").count().toPandas()["count"]
     assert len(sizes) == 4 and sizes.max() < 1.2 * sizes.min()
 

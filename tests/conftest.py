@@ -30,8 +30,14 @@ def spark(tmp_path_factory):
     with chdir(tmp_path_factory.mktemp("elsewhere")):
         session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="module")
+def checked_plans():
+    """Check the plan of every step that a module's jobs store."""
     with checking_stored_steps():
-        yield session
+        yield
 
 
 @pytest.fixture(scope="session")

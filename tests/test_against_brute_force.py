@@ -15,6 +15,8 @@ from ratingflow.plans.training import bias_baseline
 from tests.brute_force import PlainShop, only, tensor_of, tfidf, vector_of
 from tests.compare import assert_same_rows, assert_scalable_plan, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("checked_plans")
+
 plain_shop = cache(PlainShop)
 
 

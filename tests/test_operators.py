@@ -14,7 +14,7 @@ from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup, lookup
 from ratingflow.operators.scaling import Scaler
 from ratingflow.session import materialize, settings_applied
 from ratingflow.sources.tables import small_table
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, checking_stored_steps, plan_of, rows_of
 
 
 def skewed(spark):
@@ -220,5 +220,5 @@ def test_too_many_centroids_are_refused_and_not_cut(spark):
 
 @pytest.mark.parametrize("columnar", [False, True])
 def test_a_single_task_window_cannot_hide_behind_a_stored_step(spark, columnar):
-    with pytest.raises(AssertionError, match="SinglePartition"):
+    with checking_stored_steps(), pytest.raises(AssertionError, match="SinglePartition"):
         materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place"), columnar)

@@ -22,6 +22,8 @@ from ratingflow.sources.versions import VersionedTable
 from tests.brute_force import PlainShop
 from tests.compare import assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("checked_plans")
+
 BRIEF = TrainingSettings(max_epochs=3)
 
 

@@ -55,9 +55,11 @@ def assign_shards(
 
     members = materialize(_with_units(rows, max(largest, int(_WHOLE_GROUP_SHARE * total / n_shards))))
     # A cell is named by its first shard, and knows how many it has to fill.
-    cells = members.where("doc_id = unit").selectExpr(
+    root = members.where("doc_id = unit").selectExpr(
         "unit", "weight", "content", *axes, "0 AS shard", f"{n_shards} AS n_shards"
     )
+    # Unless the root is stored, Spark folds its constant name and joins on it by a nested loop.
+    cells = materialize(root)
     for _ in range((n_shards - 1).bit_length()):
         cells = _split(cells, dict(zip(axes, ranges)))
 

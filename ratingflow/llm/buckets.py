@@ -25,25 +25,26 @@ Verifier = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], Pairs]]
 _PAIRS_AT_A_TIME = 1 << 15
 
 
-def assign_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Place ``entries`` (bucket, id, is_home) so that each meets each home entry of its bucket in one tile.
+def assign_tiles(entries: DataFrame, tile_rows: int, visits: str = "true") -> DataFrame:
+    """Place ``entries`` (bucket, id, is_home) so that each that ``visits`` meets each home of its bucket in one tile.
 
     A bucket is a grid of tiles with about ``tile_rows`` visitors and residents at most. Buckets without
     any pair, which is most of them, end here.
     """
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_all"), F.count_if("is_home").alias("n_home"))
-    grids = sizes.where("n_all > 1 AND n_home > 0").selectExpr(
-        "bucket", f"ceil(n_all / {tile_rows}) AS height", f"ceil(n_home / {tile_rows}) AS width"
+    sizes = entries.groupBy("bucket").agg(
+        F.expr("count(*) AS n_entries"),
+        F.expr(f"ceil(count_if({visits}) / {tile_rows}) AS height"),
+        F.expr(f"ceil(count_if(is_home) / {tile_rows}) AS width"),
     )
+    grids = sizes.where("n_entries > 1 AND height > 0 AND width > 0").drop("n_entries")
     # Spark splits a skewed join only between plain shuffles, so the aggregate is stored first.
     placed = entries.join(materialize(grids), "bucket").selectExpr(
         "*", "pmod(xxhash64(id), height) AS y", "pmod(xxhash64(id), width) AS x"
     )
     across, down = "sequence(y * width, y * width + width - 1)", "sequence(x, height * width - 1, width)"
-    tiled = placed.selectExpr("*", f"explode(if(is_home, array_union({across}, {down}), {across})) AS tile")
-    return tiled.selectExpr(
-        *entries.columns, "tile", "tile DIV width = y AS is_visitor", "is_home AND tile % width = x AS is_resident"
-    )
+    tiles = f"array_union(if({visits}, {across}, array()), if(is_home, {down}, array()))"
+    roles = f"{visits} AND tile DIV width = y AS is_visitor", "is_home AND tile % width = x AS is_resident"
+    return placed.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(*entries.columns, "tile", *roles)
 
 
 def link_tiles(tiles: DataFrame, verifier: Verifier) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A hash rotates a vector with three rounds of random signs and fast Hadamard transforms, and names the
 nearest signed axis. A table's key joins several hashes. Each vector lives in its best bucket of each
-table, and also visits the buckets that it missed most narrowly. Every candidate pair is verified.
+table, and also visits the buckets that it missed most narrowly. Every candidate pair is verified,
+by its own cosine or, inside a crowd of nearly equal vectors, by the bound in `cliques`.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.batches import from_matrix, to_matrix, unit_rows
+from ratingflow.llm import cliques
 from ratingflow.llm.buckets import Pairs, assign_tiles, link_tiles
 from ratingflow.llm.components import connected_components
 from ratingflow.llm.corpus import partition_count, scramble, unique_rows
@@ -130,11 +132,19 @@ def _find_links(distinct: DataFrame, tables: HashTables, threshold: float, tile_
 
     dealt = distinct.repartition(partition_count(distinct.sparkSession), "id")
     hashed = materialize(map_batches(dealt, add_probes, f"{distinct.schema.toDDL()}, probes array<long>"))
-    entries = hashed.selectExpr("id", "posexplode(probes) AS (place, bucket)").selectExpr(
-        "id", "bucket", f"place DIV {tables.n_probes} AS table", f"place % {tables.n_probes} = 0 AS is_home"
-    )
     verifier = partial(_verifier, tables=tables, threshold=threshold)
-    return link_tiles(assign_tiles(entries, tile_rows).join(hashed, "id"), verifier)
+    grouped = cliques.with_cliques(hashed, partial(_directions, width=tables.width), threshold, tile_rows)
+    if grouped is None:
+        return link_tiles(assign_tiles(_entries(hashed, tables), tile_rows).join(hashed, "id"), verifier)
+    entries = cliques.without_inner_pairs(_entries(grouped, tables, "clique")).drop("clique")
+    outer_links = link_tiles(assign_tiles(entries, tile_rows, "visits").join(grouped, "id"), verifier)
+    return outer_links.union(cliques.inner_links(grouped))
+
+
+def _entries(hashed: DataFrame, tables: HashTables, *kept: str) -> DataFrame:
+    return hashed.selectExpr("id", *kept, "posexplode(probes) AS (place, bucket)").selectExpr(
+        "id", *kept, "bucket", f"place DIV {tables.n_probes} AS table", f"place % {tables.n_probes} = 0 AS is_home"
+    )
 
 
 def _verifier(rows: pa.RecordBatch, tables: HashTables, threshold: float):
@@ -143,8 +153,11 @@ def _verifier(rows: pa.RecordBatch, tables: HashTables, threshold: float):
     directions = _directions(rows["embedding"], tables.width)
     probes = to_matrix(rows["probes"], tables.n_tables * tables.n_probes, np.int64)
     probes = probes.reshape(len(rows), tables.n_tables, tables.n_probes)
+    clique = rows["clique"].fill_null(-1).to_numpy() if "clique" in rows.column_names else np.full(len(rows), -1)
 
     def verify(visitor: np.ndarray, resident: np.ndarray) -> Pairs:
+        keep = (clique[visitor] < 0) | (clique[visitor] != clique[resident])
+        visitor, resident = visitor[keep], resident[keep]
         for earlier in range(tables.n_tables - 1):
             keep = (table[visitor] <= earlier) | (probes[visitor, earlier, 0] != probes[resident, earlier, 0])
             visitor, resident = visitor[keep], resident[keep]

@@ -83,6 +83,35 @@ def test_vector_links_match_all_pairs_around_the_threshold_and_in_hot_groups(spa
     assert by_id(cross_polytope.near_duplicates(vectors, tile_rows=32), "vec_id") == expected
 
 
+def test_crowds_with_fringes_and_copies_link_like_all_pairs(spark):
+    draw = np.random.default_rng(8)
+    centre = draw.normal(size=64)
+    crowds = (centre, 0.04, 250), (centre + 0.33 * draw.normal(size=64), 0.04, 200), (centre, 0.19, 80)
+    matrix = np.vstack([middle + noise * draw.normal(size=(size, 64)) for middle, noise, size in crowds])
+    matrix = np.vstack([matrix, matrix[::9], draw.normal(size=(50, 64))])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    groups = components(range(len(units)), zip(*np.nonzero(linked)))
+    vectors = table(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<double>")
+    found = by_id(cross_polytope.near_duplicates(vectors, miss_rate=1e-8, tile_rows=32), "vec_id")
+    assert found == {n: {"n_links": linked[n].sum(), "component_id": group} for n, group in groups.items()}
+
+
+def test_the_members_of_a_tight_crowd_are_not_compared(spark, monkeypatch):
+    draw, tiled, link_tiles = np.random.default_rng(9), [], cross_polytope.link_tiles
+
+    def counting(tiles, verifier):
+        tiled.append(tiles.count())
+        return link_tiles(tiles, verifier)
+
+    monkeypatch.setattr(cross_polytope, "link_tiles", counting)
+    matrix = draw.normal(size=64) + 0.05 * draw.normal(size=(5000, 64))
+    vectors = table(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<double>")
+    found = by_id(cross_polytope.near_duplicates(vectors), "vec_id")
+    assert found == dict.fromkeys(range(5000), {"n_links": 4999, "component_id": 0})
+    assert tiled == [0]
+
+
 def test_the_embedding_job_keeps_unrelated_vectors(spark, tiny_dir):
     vectors = stored(tiny_dir, "embeddings", "vec_id", "embedding")
     units = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])

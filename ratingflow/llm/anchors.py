@@ -74,14 +74,23 @@ def as_passages(texts: DataFrame, window: int) -> DataFrame:
 def with_repeated_seeds(passages: DataFrame, anchoring: Anchoring, n_windows: int) -> DataFrame:
     """The parts of ``passages`` whose seeds occur more than once. A hash collision only keeps too much."""
     n_buckets = partition_count(passages.sparkSession, anchoring.expected_segments(n_windows), _SEEDS_PER_TASK)
-    deal = partial(_deal_seeds, anchoring=anchoring, n_buckets=n_buckets)
-    buckets = map_batches(passages, deal, "bucket int, seeds binary").repartitionById(n_buckets, "bucket")
+    buckets = seed_buckets(passages, anchoring, n_buckets).repartitionById(n_buckets, "bucket")
     repeated = map_batches(buckets, _keep_repeated, "doc_id long, start int, windows long")
     wanted = repeated.groupBy("doc_id", "start").agg(F.collect_list("windows").alias("windows"))
     cut = partial(_cut_out, window=anchoring.window)
     return map_batches(passages.join(wanted.hint("shuffle_hash"), ["doc_id", "start"]), cut, PASSAGES)
 
 
+def seed_buckets(passages: DataFrame, anchoring: Anchoring, n_buckets: int) -> DataFrame:
+    """The packed ``seeds`` that each task sends to each ``bucket``.
+
+    Where a seed goes depends on its neighbours in the task. Passages are therefore put in order first: a
+    task that runs again after its executor is lost must send each seed where the first attempt did.
+    """
+    deal = partial(_deal_seeds, anchoring=anchoring, n_buckets=n_buckets)
+    return map_batches(passages.sortWithinPartitions("doc_id", "start"), deal, "bucket int, seeds binary")
+
+
 def _slide(values: np.ndarray, span: int, target: int, combine) -> np.ndarray:
     """From values that each cover ``span`` positions to values that cover ``target``, by doubling."""
     while span < target:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators.lookup import Lookup
 from ratingflow.session import materialize_with, settings_applied
 from ratingflow.sources.tables import spread, task_count
+from ratingflow.sources.versions import VersionedTable
 
 SPACE = ord(" ")
 # Bytes of text that a task turns into arrays at a time, so that they stay in the processor's cache.
@@ -34,12 +36,20 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str, key: str | None =
 def unique_rows(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key``. Rows without a key are left out, and of rows that share one the greatest stays.
 
-    Only the key column is read to find out, so a table of unique keys is not shuffled.
+    Only the key column is read to find out. If the repeated keys are few, no other row is shuffled.
     """
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated_keys = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated_keys.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    repeated = Lookup.of(repeated_keys, key)
+    if not repeated.fits_broadcast:
+        return greatest(rows)
+    return greatest(repeated.join(rows, "left_semi")).unionByName(repeated.join(rows, "left_anti"))
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:
@@ -56,6 +66,16 @@ def store(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         return materialize_with(rows, columnar=True, n_rows="count(*)", **aggregates)
 
 
+def store_once(table: VersionedTable, step: Callable[[], DataFrame]) -> DataFrame:
+    """Like `store` into a table that outlives the application. If that is complete already, the step is not run."""
+    stored = table.read_latest()
+    if stored is not None:
+        return stored
+    rows = step()
+    with settings_applied(table.spark, _STORE_SETTINGS):
+        return table.write(rows)
+
+
 def partition_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
     """The session's shuffle partitions, or more if a task would otherwise get over ``work_per_task``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, work, work_per_task))

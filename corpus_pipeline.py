@@ -4,15 +4,23 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with
 All but the last return the columns of ``documents`` and no others. Every stage leaves out rows without a
 doc_id, keeps one of the rows that share a doc_id, reads texts whole, and turns no rows into no rows. Null
 texts count as empty, and nulls in other columns pass through.
+
+    spark-submit corpus_pipeline.py --data corpus/ --output cleaned/
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm import decontamination, jobs, simhash, suffix_dedup
-from ratingflow.llm.corpus import read_corpus, store, unique_rows
+from ratingflow.llm.corpus import read_corpus, store, store_once, unique_rows
+from ratingflow.session import build_session
+from ratingflow.sources.versions import VersionedTable
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,6 +75,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tuple[str, DataFrame]]:
+    """Like `run`, keeping each stage's result in ``<output>/<name>`` and yielding it with that name.
+
+    Stages that are complete there are not run again, so a stopped run goes on where it was. Name a new
+    folder when the input has changed.
+    """
+    docs = read_corpus(spark, sf_dir, "documents", "doc_id")
+    for name, stage in STAGES:
+        docs = store_once(VersionedTable(spark, f"{output}/{name}"), partial(stage, spark, docs, sf_dir))
+        yield name, docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where each stage's result is kept, and a stopped run goes on")
+    args = parser.parse_args(argv)
+    for name, docs in run_into(spark or build_session(), args.data, args.output):
+        print(f"{name}: {docs.count()} documents left")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return unique_rows(docs.select(*COLUMNS), "doc_id")
 
@@ -75,3 +104,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     # Once the ids are stored Spark knows their size, and shuffles the texts only if they are many.
     ids, _ = store(dropped.select("doc_id"))
     return docs.join(ids, "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    main()

@@ -51,3 +51,17 @@ def test_the_whole_run_encodes_what_is_left(spark, folder):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_turns_no_rows_into_no_rows(spark, folder, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    command, stops = ["--data", folder, "--output", str(tmp_path)], keeping("raise_error('stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id >= 400")), ("second", stops)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(command, spark)
+    assert capsys.readouterr().out == "first: 3 documents left\n"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stops), ("second", keeping("doc_id < 500"))])
+    corpus_pipeline.main(command, spark)
+    assert capsys.readouterr().out == "first: 3 documents left\nsecond: 2 documents left\n"

@@ -83,20 +83,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` counts lines from 0 through the files in path order, and ``received_at`` is the file's
     modification time. Only one line count per input split is fetched to work out the numbering.
     """
-    scan = spark.read.text(path, lineSep="\n").selectExpr(
-        "format_string('%s %020d', _metadata.file_path, _metadata.file_block_start) AS split",
-        "monotonically_increasing_id() AS slot",
-        "_metadata.file_name AS file_name",
-        "_metadata.file_modification_time AS received_at",
-        "value AS raw_line",
-    )
-    lines = materialize(spread(scan, "slot"))
-    shifts, n_before = [], 0
-    for split, first_slot, n_lines in sorted(lines.groupBy("split").agg(F.min("slot"), F.count("*")).collect()):
-        shifts.append((split, n_before - first_slot))
-        n_before += n_lines
-    numbered = lookup(lines, small_table(spark, shifts, "split string, shift bigint"), "split")
-    return numbered.selectExpr("slot + shift AS line_id", "file_name", "received_at", "raw_line")
+    lines = _with_line_ids(materialize(_scan_lines(spark, path)))
+    return lines.select("line_id", "file_name", "received_at", "raw_line")
 
 
 def read_dump(
@@ -110,17 +98,20 @@ def read_dump(
     """Read dump files as typed rows, identified by the column ``row_id``.
 
     That is the line number, unless the lines carry a unique integer of their own under ``row_key``.
-    Bad lines are stored under ``quarantine``, by default in the shared folder.
+    Lines are parsed as they are read and stored once. Bad ones go to ``quarantine``, by default in the
+    shared folder.
     """
     if row_key is not None:
         dump = dump.with_field(Field(row_key, row_id, INTEGER))
-    parsed = parse_lines(read_lines(spark, path), dump)
-    if row_key is None:
-        parsed = parsed.withColumn(row_id, F.col("line_id"))
-    else:
+    parsed = parse_lines(_scan_lines(spark, path), dump)
+    if row_key is not None:
         parsed = parsed.withColumn("reason", F.expr(f"coalesce(reason, if({row_id} IS NULL, 'no key', NULL))"))
     lean = parsed.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)"))
     parsed, counts = materialize_with(lean, columnar=True, n_bad="count(reason)")
+    if row_key is None:
+        parsed = _with_line_ids(parsed).withColumn(row_id, F.col("line_id"))
+    elif counts["n_bad"]:
+        parsed = _with_line_ids(parsed)
     if counts["n_bad"]:
         quarantine = quarantine or scratch_path(spark, "quarantine")
         VersionedTable(spark, quarantine).write(bad_lines(parsed))
@@ -220,6 +211,27 @@ def observed_fields(lines: DataFrame) -> DataFrame:
     return counts.where("field IS NOT NULL").withColumn("n_absent", n_absent)
 
 
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its input ``split`` and a ``slot`` that counts up within it."""
+    scan = spark.read.text(path, lineSep="\n").selectExpr(
+        "format_string('%s %020d', _metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS slot",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_modification_time AS received_at",
+        "value AS raw_line",
+    )
+    return spread(scan, "slot")
+
+
+def _with_line_ids(stored: DataFrame) -> DataFrame:
+    shifts, n_before = [], 0
+    for split, first_slot, n_lines in sorted(stored.groupBy("split").agg(F.min("slot"), F.count("*")).collect()):
+        shifts.append((split, n_before - first_slot))
+        n_before += n_lines
+    shifted = lookup(stored, small_table(stored.sparkSession, shifts, "split string, shift bigint"), "split")
+    return shifted.withColumn("line_id", F.expr("slot + shift")).drop("split", "slot", "shift")
+
+
 def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column through a one-row generator, so that later filters read it and do not recompute it."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -78,6 +78,14 @@ def test_dump_files_are_numbered_by_line_across_files_and_splits(spark, tmp_path
     assert sorted(bad.collect()) == [(5, "a.json.gz", "malformed"), (200, "b.json", "malformed")]
 
 
+def test_lines_with_their_own_key_keep_it_and_bad_ones_get_their_line_number(spark, tmp_path):
+    (tmp_path / "dump.json").write_text('{"n": 70, "asin": "A"}\n{broken\n{"asin": "B"}\n{"n": 9, "asin": "C"}')
+    rows = dumps.read_dump(spark, f"{tmp_path}/dump.json", dumps.REVIEWS, "review_id", "n", f"{tmp_path}/bad")
+    assert sorted(row[:2] for row in rows.collect()) == [(9, "C"), (70, "A")]
+    bad = VersionedTable(spark, f"{tmp_path}/bad").read_latest().select("line_id", "reason")
+    assert sorted(bad.collect()) == [(1, "malformed"), (2, "no key")]
+
+
 def test_loaded_and_quarantined_lines_add_up_to_the_input(spark, odd_dir, tmp_path):
     good = deliveries.load_review_dump(spark, odd_dir, str(tmp_path)).select("line_id")
     bad = VersionedTable(spark, f"{tmp_path}/quarantine").read_latest().select("line_id")

@@ -121,6 +121,12 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder = PictureFolder(spark, args.pictures)
+    folder.reindex()
+    print(f"{folder.names().count()} files indexed")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_training_set(spark, args.data, args.pictures, args.folder).groupBy("change").count().show()
 
@@ -185,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=int, help="the most requests in flight; by default five per core")
     fetch.add_argument("--report", help="a new Parquet folder for the missing and failed rows")
 
+    command("index", _index, "list a picture folder once, so that no later job has to", "pictures")
     command("refresh", _refresh, "merge deliveries, fetch pictures and rebuild features", "data", "pictures", "folder")
 
     stream = command("stream", _stream, "process the Parquet files that land in an inbox", "inbox", "folder")

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 from ratingflow.functions import names
 from ratingflow.operators.lookup import Lookup
 from ratingflow.session import map_batches
+from ratingflow.sources.file_index import FileIndex
 from ratingflow.sources.storage import Storage
 from ratingflow.sources.tables import spread, task_count
 
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
+_INDEX_FOLDER = ".file-index"
 
 ReadFiles = Callable[[pa.RecordBatch], Iterable[bytes]]
 # Turns rows of files, whose bytes a task gets at in the given way, into rows of small results.
@@ -64,19 +66,32 @@ class PictureFolder:
 
     Tasks open the files themselves, since Spark's file sources skip empty files and names that start
     with an underscore or a period, and hold the whole listing in the application's memory.
+
+    Only one task can list a flat folder, so give a large one an index with `reindex`. From then on jobs
+    take the names from the index, and `add` and downloads keep it current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = Storage(spark, path).absolute(path)
+        self._index = FileIndex(spark, f"{self.path}/{_INDEX_FOLDER}")
 
     def names(self) -> DataFrame:
-        """Spark would size the listing by the single row it starts from, so joins are told not to broadcast it."""
-        return self._listing().hint("merge")
+        """Spark would size a listing by the single row it starts from, so joins are told not to broadcast it."""
+        return self._held().hint("merge")
+
+    def reindex(self) -> None:
+        """Index the files that are there now, creating the folder if absent. Repeat it after other programs write."""
+        self._index.start(self._listing() if Storage(self.spark, self.path).exists(self.path) else None)
+
+    def record(self, candidates: DataFrame) -> None:
+        """Enter in the index, if there is one, each legal ``file_name`` of ``candidates`` that names a file."""
+        if self._index.exists():
+            self._index.extend(_where(candidates.select("file_name"), FolderFiles(self.path).is_file))
 
     def sizes(self) -> DataFrame:
         """One row per file with ``n_bytes``, without reading any of them."""
-        return _with_value(self._listing(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
+        return _with_value(self._held(), T.StructField("n_bytes", T.LongType()), FolderFiles(self.path).size)
 
     def decode(self, wanted: DataFrame, decode: Decode) -> DataFrame:
         """The task that needs a file reads it, so the bytes never pass through Spark."""
@@ -86,7 +101,7 @@ class PictureFolder:
 
     def contents(self) -> DataFrame:
         """One row per file with its ``content``."""
-        return _with_value(self._listing(), T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
+        return _with_value(self._held(), T.StructField("content", T.BinaryType()), FolderFiles(self.path).read)
 
     def holding(self, wanted: DataFrame, unless: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows whose legal ``file_name`` is held. This costs nothing for the folder's other files."""
@@ -95,7 +110,7 @@ class PictureFolder:
         def counts(name: str) -> bool:
             return files.holds(name) and not (unless and unless(name))
 
-        return _with_value(wanted, T.StructField("is_held", T.BooleanType()), counts).where("is_held").drop("is_held")
+        return _where(wanted, counts)
 
     def add(self, files: DataFrame) -> int:
         """Save (file_name, content) rows under names that are not held yet, and return how many."""
@@ -110,7 +125,9 @@ class PictureFolder:
                     yield pa.record_batch({"n_saved": [saved]})
 
             counts = map_batches(files.select(checked.alias("file_name"), "content"), save, "n_saved bigint")
-            return counts.agg(F.sum("n_saved")).first()[0] or 0
+            n_saved = counts.agg(F.sum("n_saved")).first()[0] or 0
+        self.record(files)
+        return n_saved
 
     @contextmanager
     def writer(self) -> Iterator[FolderWriter]:
@@ -123,6 +140,9 @@ class PictureFolder:
             with suppress(OSError):  # Tasks of a failed job may still be writing into it.
                 system.delete_dir(f"{root}/{writer.incoming}")
 
+    def _held(self) -> DataFrame:
+        return self._index.names() if self._index.exists() else self._listing()
+
     def _listing(self) -> DataFrame:
         """A flat folder has only one listing, so a task streams the bare names out to all the others."""
         files = FolderFiles(self.path)
@@ -135,6 +155,10 @@ class PictureFolder:
         return listed.repartition(task_count(self.spark), "file_name")
 
 
+def _where(rows: DataFrame, passes: Callable[[str], bool]) -> DataFrame:
+    return _with_value(rows, T.StructField("_passes", T.BooleanType()), passes).where("_passes").drop("_passes")
+
+
 def _with_value(rows: DataFrame, field: T.StructField, value_of: Callable[[str], object]) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +198,10 @@ class FolderFiles:
         system, root = self.location
         return system.get_file_info(f"{root}/{name}").type != fs.FileType.NotFound
 
+    def is_file(self, name: str) -> bool:
+        system, root = self.location
+        return system.get_file_info(f"{root}/{name}").is_file
+
     def size(self, name: str) -> int:
         system, root = self.location
         return system.get_file_info(f"{root}/{name}").size

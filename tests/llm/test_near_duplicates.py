@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from ratingflow.llm import cross_polytope, jobs, simhash
+from ratingflow.llm import cliques, cross_polytope, jobs, simhash
 from ratingflow.llm.buckets import assign_tiles
 from ratingflow.llm.components import connected_components
 from tests.compare import rows_of
@@ -83,7 +84,8 @@ def test_vector_links_match_all_pairs_around_the_threshold_and_in_hot_groups(spa
     assert by_id(cross_polytope.near_duplicates(vectors, tile_rows=32), "vec_id") == expected
 
 
-def test_crowds_with_fringes_and_copies_link_like_all_pairs(spark):
+def test_crowds_with_fringes_and_copies_link_like_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cliques, "inner_links", Mock(wraps=cliques.inner_links))
     draw = np.random.default_rng(8)
     centre = draw.normal(size=64)
     crowds = (centre, 0.04, 250), (centre + 0.33 * draw.normal(size=64), 0.04, 200), (centre, 0.19, 80)
@@ -95,6 +97,7 @@ def test_crowds_with_fringes_and_copies_link_like_all_pairs(spark):
     vectors = table(spark, enumerate(matrix.tolist()), "vec_id long, embedding array<double>")
     found = by_id(cross_polytope.near_duplicates(vectors, miss_rate=1e-8, tile_rows=32), "vec_id")
     assert found == {n: {"n_links": linked[n].sum(), "component_id": group} for n, group in groups.items()}
+    assert cliques.inner_links.called
 
 
 def test_the_members_of_a_tight_crowd_are_not_compared(spark, monkeypatch):

@@ -1,9 +1,10 @@
 """Toxicity scores from a classifier chain (Read et al. 2011).
 
-Categories are predicted in order by logistic models. Each sees which words and word beginnings a text
-holds, the text's shape, and the probabilities of the categories before it. In training those
-probabilities are out-of-fold predictions, so that a later model trusts them as far as they deserve on
-unseen text. Words only ever raise a score, so abuse is found however long the text around it.
+Categories are predicted in order by logistic models. Each sees how often words and word beginnings occur
+in the text's most telling window, the text's shape, and the probabilities of the categories before it. In
+training those probabilities are out-of-fold predictions, so that a later model trusts them as far as they
+deserve on unseen text. The window slides over the whole text and words only ever raise a score, so a
+passage gives the same evidence however long the text around it.
 """
 
 from __future__ import annotations
@@ -32,32 +33,46 @@ _TERM_MASK = (1 << _TERM_BITS) - 1
 _SIEVE_BITS = 20
 # A term's strength is the G statistic of its association. Chance exceeds this one once in a thousand times.
 _MIN_STRENGTH = 10.83
-# The first number of a shape is the logarithm of the word count in these units.
+# The best of n unrelated words has a strength of about 2 ln n, so that bar suits a window of this many words.
+_WINDOW_WORDS = int(np.exp(_MIN_STRENGTH / 2))
+# The first number of a shape is the logarithm of the word count in these units. It grows only up to one
+# window, so that longer texts all face the same bar.
 _LOG_WORDS_UNIT = 8
 _LASSO, _RIDGE, _SWEEPS = 1.0, 0.01, 25
 # Each text is learned once per entry, with that share of its terms.
 _SHARES_SHOWN = (1.0, 0.5, 0.5, 0.5)
-_SAVED = (
-    "place int, category string, terms array<long>, strengths array<double>, weights array<double>, "
-    "input_weights array<double>"
-)
+_SAVED = "place int, category string, terms array<long>, weights array<double>, input_weights array<double>"
 
 
 class Texts(NamedTuple):
-    """Texts as (row, term) pairs without repeats, and a few numbers on the shape of each."""
+    """Each occurrence of a term, in order of row and of the word's ``position``, and the shape of each text."""
 
     row: np.ndarray
+    position: np.ndarray
     term: np.ndarray
     shape: np.ndarray
 
-    def restricted_to(self, terms: np.ndarray, strengths: np.ndarray) -> Texts:
-        """Only the sorted ``terms``, and each only in texts that are too short to hold such a term by chance.
-
-        The best of n unrelated words has a strength of about 2 ln n, so weak terms would add up in long texts.
-        """
-        row, term = (values[np.isin(self.term, terms)] for values in (self.row, self.term))
-        counts = strengths[np.searchsorted(terms, term)] >= 2 * _LOG_WORDS_UNIT * self.shape[row, 0]
-        return Texts(row[counts], term[counts], self.shape)
+    def best_windows(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, index in the sorted ``terms`` and damped count of the terms in each text's weightiest window."""
+        known = np.isin(self.term, terms)
+        row, column = self.row[known].astype(np.int64), np.searchsorted(terms, self.term[known])
+        at = row << 32 | self.position[known]
+        # What an occurrence adds on entering a window and takes on leaving it. Whole numbers keep the sums exact.
+        gains, losses = np.zeros((2, len(at) + 1), np.int64)
+        by_term = np.split(np.argsort(column, kind="stable"), np.cumsum(np.bincount(column)))
+        for weight, own in zip(weights, by_term):
+            rank = np.arange(len(own))
+            behind = rank - np.searchsorted(at[own], at[own] - _WINDOW_WORDS, "right")
+            ahead = np.searchsorted(at[own], at[own] + _WINDOW_WORDS) - rank - 1
+            steps = np.diff(np.rint(weight * 2**20 * _damped(np.arange(len(own) + 1))))
+            gains[own + 1], losses[own + 1] = steps[behind], steps[ahead]
+        totals = gains.cumsum()[1:] - losses.cumsum()[np.searchsorted(at, at - _WINDOW_WORDS, "right")]
+        highest, ends = np.zeros((2, len(self.shape)), np.int64)
+        np.maximum.at(highest, row, totals)
+        np.maximum.at(ends, row, np.where(totals == highest[row], at, 0))
+        inside = (ends[row] - _WINDOW_WORDS < at) & (at <= ends[row])
+        pairs, counts = np.unique(row[inside] << _TERM_BITS | column[inside], return_counts=True)
+        return pairs >> _TERM_BITS, pairs & _TERM_MASK, _damped(counts)
 
 
 @dataclass(frozen=True)
@@ -66,14 +81,15 @@ class Link:
 
     category: str
     terms: np.ndarray
-    strengths: np.ndarray
     weights: np.ndarray
     input_weights: np.ndarray
 
+    def evidence(self, texts: Texts) -> np.ndarray:
+        row, column, amount = texts.best_windows(self.terms, self.weights)
+        return np.bincount(row, self.weights[column] * amount, len(texts.shape))
+
     def predict(self, texts: Texts, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        known = texts.restricted_to(self.terms, self.strengths)
-        evidence = np.bincount(known.row, self.weights[np.searchsorted(self.terms, known.term)], len(texts.shape))
-        return _sigmoid(evidence + _inputs(texts, earlier) @ self.input_weights)
+        return _sigmoid(self.evidence(texts) + _inputs(texts, earlier) @ self.input_weights)
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,7 @@ class ClassifierChain:
         texts, folds, answers = _training_rows(sample, vocabulary, len(categories))
         links, earlier = [], []
         for place, category in enumerate(categories):
-            fit = partial(_fit_link, category, texts, earlier[:place])
+            fit = partial(_fit_link, category, texts, earlier[:place], folds)
             links.append(fit(*candidates[n_folds, place], answers[:, place]))
             if place < len(categories) - 1:
                 out_of_fold = np.zeros(len(folds))
@@ -191,7 +207,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches, "text", 1 << 22):
         answers = rows["answers"].flatten().to_numpy().reshape(len(rows), -1)
         groups, group = np.unique(np.column_stack([rows["fold"].to_numpy(), answers]), axis=0, return_inverse=True)
-        row, term, _ = _all_terms(rows["text"])
+        row, _, term, _ = _all_terms(rows["text"])
         pairs = _distinct(row << _TERM_BITS | term)
         keys, n = np.unique(group[pairs >> _TERM_BITS] << _TERM_BITS | pairs & _TERM_MASK, return_counts=True)
         owner = groups[keys >> _TERM_BITS]
@@ -205,14 +221,16 @@ def _training_rows(sample: DataFrame, vocabulary: np.ndarray, width: int) -> tup
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _known_terms(batch["text"], vocabulary)
-            terms = to_lists(np.bincount(texts.row, minlength=len(batch)), texts.term)
-            shape = from_matrix(texts.shape)
-            yield batch.drop_columns("text").append_column("terms", terms).append_column("shape", shape)
+            sizes = np.bincount(texts.row, minlength=len(batch))
+            found = batch.drop_columns("text").append_column("positions", to_lists(sizes, texts.position))
+            found = found.append_column("terms", to_lists(sizes, texts.term))
+            yield found.append_column("shape", from_matrix(texts.shape))
 
-    schema = "fold long, answers array<int>, terms array<long>, shape array<double>"
+    schema = "fold long, answers array<int>, positions array<int>, terms array<long>, shape array<double>"
     rows = map_batches(sample, describe, schema).toArrow()
-    terms, shape = whole(rows["terms"]), to_matrix(rows["shape"], _SHAPE_WIDTH)
-    texts = Texts(terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy(), shape)
+    positions, terms = (whole(rows[name]).flatten().to_numpy() for name in ("positions", "terms"))
+    owners = whole(rows["positions"]).value_parent_indices().to_numpy()
+    texts = Texts(owners, positions, terms, to_matrix(rows["shape"], _SHAPE_WIDTH))
     return texts, rows["fold"].to_numpy(), to_matrix(rows["answers"], width, np.int64)
 
 
@@ -220,74 +238,112 @@ def _fit_link(
     category: str,
     texts: Texts,
     earlier: Sequence[np.ndarray],
+    folds: np.ndarray,
     terms: np.ndarray,
     strengths: np.ndarray,
     answers: np.ndarray,
 ) -> Link:
+    """Learn the terms' weights, and then how much evidence it takes from texts that they were not learned on.
+
+    Thinned copies that lost their telling words raise every score, which leaves a stray word enough to tip it.
+    """
+    inputs, unseen = _inputs(texts, earlier), np.zeros(len(answers))
+    link = _weigh_terms(category, texts, inputs, terms, strengths, answers)
+    known = np.isin(texts.term, terms)
+    pairs = _distinct(texts.row[known].astype(np.int64) << _TERM_BITS | np.searchsorted(terms, texts.term[known]))
+    for fold in np.unique(folds[answers >= 0]):
+        rest = np.where(folds == fold, -1, answers)
+        own = _strengths(pairs >> _TERM_BITS, pairs & _TERM_MASK, len(terms), rest)
+        trial = _weigh_terms(category, texts, inputs, terms[own >= _MIN_STRENGTH], own[own >= _MIN_STRENGTH], rest)
+        unseen[folds == fold] = trial.evidence(texts)[folds == fold]
+    _, (*input_weights, scale) = _regress(np.zeros((3, 0), int), 0, np.column_stack([inputs, unseen]), answers)
+    # Where the labels are too few for one fold to bear out another, the first fit stands.
+    return Link(category, link.terms, scale * link.weights, np.array(input_weights)) if scale > 0 else link
+
+
+def _strengths(row: np.ndarray, column: np.ndarray, n_terms: int, answers: np.ndarray) -> np.ndarray:
+    """Each term's strength on the rows whose answer is known, from (row, column) pairs without repeats."""
+    seen = np.array([np.bincount(column[answers[row] == answer], minlength=n_terms) for answer in (0, 1)])
+    sizes = np.bincount(answers[answers >= 0], minlength=2)[:, None]
+    return (2 * seen * np.log(np.maximum(seen * sizes.sum(), 1) / np.maximum(seen.sum(axis=0) * sizes, 1))).sum(axis=0)
+
+
+def _weigh_terms(
+    category: str, texts: Texts, inputs: np.ndarray, terms: np.ndarray, strengths: np.ndarray, answers: np.ndarray
+) -> Link:
+    """Learn from each text's window of the strongest terms, and again from the one that this first model picks."""
+    weights = strengths
+    for _ in range(2):
+        shown = _with_dropout(*texts.best_windows(terms, weights), terms, texts.shape)
+        weights, input_weights = _regress(shown, len(terms), inputs, answers)
+    return Link(category, terms[weights > 0], weights[weights > 0], input_weights)
+
+
+def _regress(
+    shown: Sequence[np.ndarray], n_terms: int, inputs: np.ndarray, answers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression by coordinate descent, on the rows whose answer is known.
 
     Term weights are non-negative and pay a lasso penalty, which drops the words that merely keep bad company.
     """
-    row, term, shape = texts.restricted_to(terms, strengths)
-    rows, shown = _with_dropout(Texts(row[answers[row] >= 0], term[answers[row] >= 0], shape))
-    inputs, answers = np.tile(_inputs(texts, earlier), (len(_SHARES_SHOWN), 1)), np.tile(answers, len(_SHARES_SHOWN))
-    columns, used = np.searchsorted(terms, shown), np.flatnonzero(answers >= 0)
-    rows_of = np.split(rows[np.argsort(columns, kind="stable")], np.cumsum(np.bincount(columns, minlength=len(terms))))
-    weights, input_weights = np.zeros(len(terms)), np.zeros(inputs.shape[1])
+    inputs, answers = np.tile(inputs, (len(_SHARES_SHOWN), 1)), np.tile(answers, len(_SHARES_SHOWN))
+    rows, columns, amounts = (values[answers[shown[0]] >= 0] for values in shown)
+    entries_of = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=n_terms)))
+    weights, input_weights, used = np.zeros(n_terms), np.zeros(inputs.shape[1]), np.flatnonzero(answers >= 0)
     input_weights[0] = np.log(((answers == 1).sum() + 1e-3) / ((answers == 0).sum() + 1))
     margins, dense = np.full(len(answers), input_weights[0]), inputs[used]
     ridge = np.diag([0.0, *np.ones(len(input_weights) - 1)])
 
     for _ in range(_SWEEPS if len(used) else 0):
-        pull = np.bincount(columns, (answers - _sigmoid(margins))[rows], len(terms))
+        pull = np.bincount(columns, (answers - _sigmoid(margins))[rows] * amounts, n_terms)
         active = np.flatnonzero((weights > 0) | (pull > _LASSO))
         for column in active[np.argsort(-pull[active].round(6), kind="stable")]:
-            holders = rows_of[column]
+            holders, amount = rows[entries_of[column]], amounts[entries_of[column]]
             chances = _sigmoid(margins[holders])
-            slope = (answers[holders] - chances).sum() - _LASSO - _RIDGE * weights[column]
-            step = max(-weights[column], -2, min(2, slope / (chances @ (1 - chances) + _RIDGE)))
+            slope = (answers[holders] - chances) @ amount - _LASSO - _RIDGE * weights[column]
+            step = max(-weights[column], -2, min(2, slope / (chances * (1 - chances) @ amount**2 + _RIDGE)))
             weights[column] += step
-            margins[holders] += step
+            margins[holders] += step * amount
         chances = _sigmoid(margins[used])
         curvature = dense.T * (chances * (1 - chances)) @ dense + ridge + _RIDGE * np.eye(len(ridge))
         steps = np.linalg.solve(curvature, dense.T @ (answers[used] - chances) - ridge @ input_weights)
         steps /= max(1, np.abs(steps).max())
         input_weights += steps
         margins += inputs @ steps
-    return Link(category, terms[weights > 0], strengths[weights > 0], weights[weights > 0], input_weights)
+    return weights, input_weights
 
 
-def _with_dropout(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and terms of several thinned copies, so that a word must convince without its usual companions.
+def _with_dropout(
+    row: np.ndarray, column: np.ndarray, amount: np.ndarray, terms: np.ndarray, shape: np.ndarray
+) -> list[np.ndarray]:
+    """Several thinned copies of the windows, so that a word must convince without its usual companions.
 
     The draw follows from each text's shape, and not from the order of the rows.
     """
-    draws, rows, terms = scramble(texts.shape.sum(axis=1).view(np.uint64))[texts.row] ^ texts.term.view("u8"), [], []
+    draws, copies = scramble(shape.sum(axis=1).view(np.uint64))[row] ^ terms[column].view("u8"), []
     for copy, share in enumerate(_SHARES_SHOWN):
         kept = (draws := scramble(draws)) <= share * 2.0**64
-        rows.append(texts.row[kept] + copy * len(texts.shape))
-        terms.append(texts.term[kept])
-    return np.concatenate(rows), np.concatenate(terms)
+        copies.append((row[kept] + copy * len(shape), column[kept], amount[kept]))
+    return [np.concatenate(parts) for parts in zip(*copies)]
 
 
 def _known_terms(column: pa.Array, vocabulary: np.ndarray) -> Texts:
     """The terms of padded texts that are in ``vocabulary``. A table of hash bits rules out nearly all others."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[vocabulary >> (_TERM_BITS - _SIEVE_BITS)] = True
-    pairs, shapes, done = [np.zeros(0, np.int64)], [np.zeros((0, _SHAPE_WIDTH))], 0
+    parts, done = [(np.zeros(0, np.int64), np.zeros(0, np.int32), vocabulary[:0], np.zeros((0, _SHAPE_WIDTH)))], 0
     for rows in chunks([pa.record_batch({"text": column})], "text"):
-        row, term, shape = _all_terms(rows["text"])
-        passed = sieve[term >> (_TERM_BITS - _SIEVE_BITS)]
-        pairs.append((row[passed] + done) << _TERM_BITS | term[passed])
-        shapes.append(shape)
+        row, position, term, shape = _all_terms(rows["text"])
+        passed = np.flatnonzero(sieve[term >> (_TERM_BITS - _SIEVE_BITS)])
+        passed = passed[vocabulary.take(np.searchsorted(vocabulary, term[passed]), mode="clip") == term[passed]]
+        passed = passed[np.lexsort((position[passed], row[passed]))]
+        parts.append((row[passed] + done, position[passed], term[passed], shape))
         done += len(rows)
-    found = _distinct(np.concatenate(pairs))
-    found = found[np.isin(found & _TERM_MASK, vocabulary)]
-    return Texts(found >> _TERM_BITS, found & _TERM_MASK, np.concatenate(shapes))
+    return Texts(*map(np.concatenate, zip(*parts)))
 
 
-def _all_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of each word and of each beginning of a longer word, and each row's shape.
+def _all_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row, position and hash of each word and of each beginning of a longer word, and each row's shape.
 
     A word is told by its length and its first and last eight bytes.
     """
@@ -297,20 +353,27 @@ def _all_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_words = np.diff(np.searchsorted(starts, bounds))
     row, eights = np.repeat(np.arange(len(column)), n_words), eight_bytes_at(data.tobytes())
     n_letters = np.bincount(row, lengths, len(column))
-    length, density = np.log1p(n_words) / _LOG_WORDS_UNIT, n_letters / np.diff(bounds)
+    length, density = np.log1p(np.minimum(n_words, _WINDOW_WORDS)) / _LOG_WORDS_UNIT, n_letters / np.diff(bounds)
     shape = np.column_stack([length, density, np.log1p(n_letters / (n_words + 1))])
 
     masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
     inside = masks[np.minimum(lengths, 8)]
     heads, tails = eights[starts] & inside, eights[starts + np.maximum(lengths - 8, 0)] & inside
-    rows, terms = [row], [scramble(scramble(heads) + tails) + lengths.astype(np.uint64)]
+    position = (np.arange(len(row)) - (np.cumsum(n_words) - n_words)[row]).astype(np.int32)
+    rows, positions, terms = [row], [position], [scramble(scramble(heads) + tails) + lengths.astype(np.uint64)]
     for size in _PREFIX_BYTES:
         longer = np.flatnonzero(lengths > size)
-        row, heads, lengths = row[longer], heads[longer], lengths[longer]
+        row, position, heads, lengths = row[longer], position[longer], heads[longer], lengths[longer]
         rows.append(row)
+        positions.append(position)
         terms.append(heads & masks[size])
     hashes = scramble(np.concatenate(terms)) >> np.uint64(64 - _TERM_BITS)
-    return np.concatenate(rows), hashes.view(np.int64), shape
+    return np.concatenate(rows), np.concatenate(positions), hashes.view(np.int64), shape
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    """One occurrence counts as one, and each further one for less than the last."""
+    return np.log2(1 + counts)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -59,6 +59,26 @@ def test_every_awkward_row_is_scored_on_its_whole_text(spark, fitted):
     assert fitted[0].score(table(spark, [])).isEmpty()
 
 
+def test_a_rarely_seen_word_counts_in_a_text_of_any_length(spark):
+    docs = [(n, f"{'plain ' * 9}{'krunk' if n < 3 else 'zorpl' if n < 12 else 'clean'} {n:05}") for n in range(100)]
+    labels = table(spark, [(n, int(n < 12)) for n in range(100)], "doc_id long, toxic int")
+    chain = toxicity.ClassifierChain.fit(table(spark, docs), labels, ["toxic"])
+    texts = [(n, "plain " * n + "krunk " * 3 + "plain " * n) for n in (5, 150, 1000, 50_000)]
+    found = {n: row["scores"]["toxic"] for n, row in by_id(chain.score(table(spark, texts))).items()}
+    assert min(found.values()) > 0.5
+    assert found[50_000] == pytest.approx(found[150], abs=0.001)
+
+
+def test_the_best_window_is_the_best_of_all_windows():
+    draw, size = np.random.default_rng(0), toxicity._WINDOW_WORDS
+    words, weights = draw.integers(0, 400, (6, 700)), draw.random(10)
+    texts = toxicity.Texts(*np.indices(words.shape).reshape(2, -1), words.ravel(), np.zeros((6, 3)))
+    row, column, amount = texts.best_windows(np.arange(10), weights)
+    windows = np.lib.stride_tricks.sliding_window_view(words, size, axis=1)
+    evidence = np.log2(1 + (windows[..., None] == np.arange(10)).sum(axis=2)) @ weights
+    assert np.bincount(row, weights[column] * amount) == pytest.approx(evidence.max(axis=1))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = toxicity.ClassifierChain.fit(table(spark, []), table(spark, [], LABELS), CATEGORIES)
     assert max(chain.score(table(spark, [(1, "krunk")])).first().scores) < 0.01

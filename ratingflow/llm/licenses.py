@@ -1,9 +1,10 @@
 """Recognise licences by the Dice coefficient of word bigrams, in SQL alone.
 
-A licence is usually a small part of a document, so passages are compared: single sentences or lines, and
-runs of them, up to the whole text. Dice(A, B) = 2|A∩B| / (|A| + |B|) reaches t only if the share
-t / (2 - t) of A's bigrams occurs in a template, and only against templates between that share of A's
-size and its inverse. The first bound drops ordinary prose, and the second prunes the templates.
+A licence is usually a small part of a document, and may directly follow another, so passages are compared:
+every stretch of consecutive sentences or lines within a run of licence wording.
+Dice(A, B) = 2|A∩B| / (|A| + |B|) reaches t only if the share t / (2 - t) of A's bigrams occurs in a
+template, and only against templates between that share of A's size and its inverse. The first bound drops
+ordinary prose, and the second prunes the stretches and the templates.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ def scan_licenses(
     """Compare every document with ``templates``, pairs of a licence's name and one of its wordings.
 
     Case, punctuation, comment marks, line wrapping and the spelling "licence" make no difference. Returns
-    ``doc_id``; ``matches``, the best template of each passage that reaches ``threshold``, with its first and
-    last sentence; their distinct ``licenses``; and the ``license`` and ``dice`` of the match with the most
-    evidence. Ties go to the name that sorts first.
+    ``doc_id``; ``matches``, the passages that reach ``threshold``, each with its best template and its first
+    and last sentence; their distinct ``licenses``; and the ``license`` and ``dice`` of the match with the most
+    evidence, which is Dice times shared bigrams. Ties go to the name that sorts first. Where passages overlap,
+    the disjoint ones with the most evidence in all are kept.
 
     Null, empty and unlicensed texts have no matches and a null licence, and long ones are scanned whole.
     Rows without a doc_id are left out, rows that share one count once, and other columns are ignored.
@@ -42,8 +44,9 @@ def scan_licenses(
         raise ValueError(f"threshold must lie in (0, 1], and templates hold at most {MAX_TEMPLATE_CHARS} characters")
     share = threshold / (2 - threshold) - 1e-9
     known = _template_bigrams(docs.sparkSession, templates)
-    vocabulary = {value for (hashes,) in known.select("hashes").collect() for value in hashes}
-    passages = _passages(unique_texts(docs), vocabulary, min(share, 0.5))
+    wordings = [hashes for (hashes,) in known.select("hashes").collect()]
+    most = int(max(map(len, wordings), default=0) / share)
+    passages = _stretches(_runs(unique_texts(docs), set().union(*wordings), min(share, 0.5)), most)
 
     # A template is listed under each power of two that its size bounds touch, which makes this an equi-join.
     bounded = known.selectExpr(
@@ -58,7 +61,7 @@ def scan_licenses(
     ranked = scored.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("ranked"))
     best = "filter(ranked, (m, i) -> i = 0 OR m.first != ranked[i - 1].first OR m.last != ranked[i - 1].last)"
     main = "array_min(transform(best, m -> struct(m.rank * m.n_shared, m.license, m.dice)))"
-    return ranked.selectExpr("doc_id", f"{best} AS best").selectExpr(
+    return ranked.selectExpr("doc_id", f"{_disjoint(best)} AS best").selectExpr(
         "doc_id",
         f"{main}.license AS license",
         f"{main}.dice AS dice",
@@ -84,8 +87,8 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
     )
 
 
-def _passages(texts: DataFrame, vocabulary: set[int], share: float) -> DataFrame:
-    """The ``bigrams`` of each licence-like sentence and each run of them, or one empty row for a document."""
+def _runs(texts: DataFrame, vocabulary: set[int], share: float) -> DataFrame:
+    """The ``start`` and ``sentences`` of each run of licence-like sentences, or one empty row for a document."""
     pieces = F.split(_normalised("text"), _SENTENCE_END)
     sentences = F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(_WORD), 0))
     listed = ", ".join(f"{value}L" for value in sorted(vocabulary)) or "NULL"
@@ -94,16 +97,56 @@ def _passages(texts: DataFrame, vocabulary: set[int], share: float) -> DataFrame
     runs = f"""zip_with(
         filter(alike, (place, i) -> i = 0 OR place - alike[i - 1] > {_MAX_GAP + 1}),
         filter(alike, (place, i) -> i = size(alike) - 1 OR alike[i + 1] - place > {_MAX_GAP + 1}),
-        (low, high) -> named_struct('first', low, 'last', high))"""
-    singles = "transform(alike, place -> named_struct('first', place, 'last', place))"
+        (low, high) -> named_struct('start', low, 'sentences', slice(sentences, low + 1, high - low + 1)))"""
     return (
         texts.select("doc_id", F.filter(sentences, lambda words: F.size(words) > 0).alias("sentences"))
         .withColumn("alike", F.expr(f"array_compact(transform({hashed}, (hashes, n) -> if({is_like}, n, NULL)))"))
-        .selectExpr("doc_id", f"inline_outer({_with_words(f'array_union({singles}, {runs})')})")
-        .selectExpr("doc_id", "first", "last", f"{_bigrams('words')} AS bigrams")
+        .selectExpr("doc_id", f"inline_outer({runs})")
     )
 
 
-def _with_words(spans: str) -> str:
-    words = "flatten(slice(sentences, span.first + 1, span.last - span.first + 1))"
-    return f"transform({spans}, span -> struct(span.first, span.last, {words} AS words))"
+def _stretches(runs: DataFrame, most: int) -> DataFrame:
+    """The ``first`` and ``last`` sentence and the ``bigrams`` of each stretch of a run that has at most ``most``.
+
+    A stretch whose first or last sentence adds no bigram scores like a shorter one, so it need not be compared.
+    That keeps the work linear in the length of a run, however often its lines repeat.
+    """
+
+    def count(place: str, length: str) -> str:
+        words = f"flatten(slice(sentences, {place} + 1, {length}))"
+        return f"transform(array({words}), words -> size({_bigrams('words')}))[0]"
+
+    # The length doubles until it is too long, which its sign then marks.
+    reach = f"""aggregate(sequence(0, int(log2(size(sentences)))), 2, (n, step) -> CASE
+        WHEN n < 0 OR place + n >= size(sentences) THEN n
+        WHEN exists(array({count("place", "n")}), k -> k <= {most} AND k > {count("place + 1", "n - 1")}) THEN 2 * n
+        ELSE -n END, n -> abs(n))"""
+    onward = f"""transform(sentences, (sentence, place) ->
+        named_struct('first', start + place, 'ahead', slice(sentences, place + 1, {reach})))"""
+    linked = "transform(ahead, (own, n) -> if(n = 0, own, concat(slice(ahead[n - 1], -1, 1), own)))"
+    # The bigrams stay in order of first occurrence, so each stretch holds the first so many of them.
+    grown = f"""aggregate(
+        transform({linked}, words -> {_bigrams("words")}),
+        named_struct('next', first, 'seen', cast(array() AS array<string>),
+            'ends', cast(array() AS array<struct<last: int, n: int>>)),
+        (state, own) -> transform(array(array_union(state.seen, own)), seen -> if(size(state.seen) > {most}, state,
+            named_struct('next', state.next + 1, 'seen', seen, 'ends',
+                if(size(seen) > size(state.seen) AND size(seen) <= {most},
+                    array_append(state.ends, named_struct('last', state.next, 'n', size(seen))), state.ends))))[0],
+        state -> transform(state.ends, e -> named_struct('last', e.last, 'bigrams', slice(state.seen, 1, e.n))))"""
+    return runs.selectExpr("doc_id", f"inline_outer({onward})").selectExpr("doc_id", "first", f"inline_outer({grown})")
+
+
+def _disjoint(matches: str) -> str:
+    """Of ``matches`` in order of their first sentence, those without overlap that have the most evidence in all.
+
+    Each choice is the best that ends in one match. Of those that end before a match only the best is kept.
+    """
+    kind = "array<struct<first: int, last: int, rank: double, license: string, dice: double, n_shared: int>>"
+    before = "array_min(filter(choices, c -> c.last < m.first))"
+    return f"""aggregate(
+        {matches},
+        array(named_struct('cost', 0D, 'last', -1, 'chosen', cast(array() AS {kind}))),
+        (choices, m) -> concat(filter(choices, c -> c.last >= m.first), array({before}, named_struct(
+            'cost', {before}.cost + m.rank * m.n_shared, 'last', m.last, 'chosen', concat({before}.chosen, array(m))))),
+        choices -> array_min(choices).chosen)"""

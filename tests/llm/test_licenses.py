@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -35,6 +35,18 @@ def test_licences_are_found_however_they_are_wrapped(spark):
     assert found[6]["licenses"] == ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]
 
 
+def test_licences_that_follow_one_another_are_each_found(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-2.1"]
+    orders = [*product(names, repeat=2), names * 5]
+    cases = [(gap.join(map(FULL_TEXTS.get, order)), order) for order in orders for gap in (" ", "\nBy A. Author\n")]
+    notices = "This work is licensed under the MIT License. Licensed under the Apache License, Version 2.0."
+    cases.append((notices, ["MIT", "Apache-2.0"]))
+    cases.append((FULL_TEXTS["MIT"] + "\nof the\n" * 3000 + FULL_TEXTS["ISC"], ["MIT", "ISC"]))
+    found = by_id(scan_licenses(table(spark, [(n, text) for n, (text, _) in enumerate(cases)])))
+    for n, (_, order) in enumerate(cases):
+        assert [(match["license"], match["dice"]) for match in found[n]["matches"]] == [(name, 1) for name in order]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     draw, words = random.Random(8), prose("wording", 40).split()

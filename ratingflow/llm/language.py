@@ -41,8 +41,13 @@ SUFFIX_LANGUAGES = {
 # How often a declaration and a country suffix are taken to be right before any vote is counted.
 _DECLARED_TRUST, _SUFFIX_TRUST = 0.9, 0.7
 
-# Comments, code and site furniture. An unclosed one runs to the end, so that no page takes quadratic time.
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*>"
+# Comments and code. An unclosed one runs to the end, as it does in a browser.
+_CODE = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+# Closed site furniture, which may hold more of its kind one level deep. The search for the closing tag ends at
+# any other tag of that name, so that no page takes quadratic time. An unclosed one loses only its tag.
+_BETWEEN = r"[^<]++|<(?!/?\2[\s/>])"
+_FURNITURE = rf"<(nav|footer)(?=[\s/>])(?:{_BETWEEN}|<\2(?:{_BETWEEN})*+</\2\s*>)*+</\2\s*>"
+_NOT_CONTENT = rf"(?is){_CODE}|{_FURNITURE}|<[^<>]*>"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",

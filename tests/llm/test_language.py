@@ -51,6 +51,22 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert Counter(row["lang"] for row in found if row["page_id"] is None) == {"en": 61, "fr": 20, "de": 8}
 
 
+def test_only_closed_site_furniture_is_left_out(spark, model):
+    body, menu = prose("body", 60, LETTERS["de"]), prose("menu", 300, LETTERS["fr"])
+    bodies = [
+        *(f"<{name}-bar>{body}</{name}-bar>" for name in ("nav", "footer", "script", "style")),
+        f"<nav>{body}",
+        f"<footer class='top'>{body}<footer>{menu}</footer>",
+        f"<NAV id='top'><nav-bar>{menu}</nav-bar></nav >{body}",
+        f"<nav>{menu}<nav>{menu}</nav>{menu}</nav>{body}",
+        f"<nav>{'<a>klm</a>' * 50_000}</nav>{body}",
+        "<nav><footer>" * 50_000 + body,
+    ]
+    rows = [(n, None, f"<title>fghij</title>{html}") for n, html in enumerate(bodies)]
+    found = by_id(language.identify_languages(table(spark, rows, PAGES), model), "page_id")
+    assert [found[n]["text_lang"] for n in range(len(bodies))] == ["de"] * len(bodies)
+
+
 def test_a_posterior_worked_by_hand(spark, model):
     rows = [(n, "http://a.site.test/", page("fr", n)) for n in range(3)] + [(3, "http://b.site.test/", page("de"))]
     rows += [(4, "http://other.test/", page("en", declared="xx"))]

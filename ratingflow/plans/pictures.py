@@ -19,6 +19,7 @@ from ratingflow.sources.tables import read_spread, read_table
 def list_assets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the pictures as loose files in a flat folder, and list it with each file's stem and size."""
     pictures = PictureFolder(spark, folder or scratch_path(spark, "pictures"))
+    pictures.reindex()
     pictures.add(_files(spark, data_dir))
     parts = names.stem("file_name").alias("stem"), names.suffix("file_name").alias("suffix")
     return pictures.sizes().select("file_name", *parts, "n_bytes")

@@ -248,6 +248,12 @@ def test_an_indexed_folder_follows_its_writers_without_being_listed(spark, tmp_p
     assert sorted(PictureFolder(spark, folder.path).sizes().collect()) == [("_a", 1), ("b", 0), ("c", 22), ("d", 4)]
 
 
+def test_assets_stored_in_a_new_folder_are_named_by_its_index(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(PictureFolder, "_listing")
+    sizes = {row.file_name: row.n_bytes for row in pictures.list_assets(spark, odd_dir).collect()}
+    assert sizes == {name: len(content) for name, content in PlainShop(odd_dir).files.items()}
+
+
 def test_indexing_again_takes_in_what_other_programs_wrote(spark, tmp_path):
     folder = PictureFolder(spark, str(tmp_path))
     for held in ["a"], ["a", "b"]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.model import trainer
 from ratingflow.model.baselines import FactorModel
 from ratingflow.model.network import Layer
 from ratingflow.model.parameters import N_KINDS, USER, TrainingSettings
@@ -37,6 +38,22 @@ def odd_run(odd_shop):
     return TrainingRun(odd_shop.dataset(), BRIEF).train()
 
 
+@pytest.fixture
+def events(monkeypatch) -> list[str]:
+    """What training does, in order, when even the smallest shuffle is worth freeing."""
+    seen, visit = [], TrainingRun._visit
+
+    def recorded(run, blocks, incoming, work):
+        done = visit(run, blocks, incoming, work)
+        seen.append("train" if work.train else "validate")
+        return done
+
+    monkeypatch.setattr(TrainingRun, "_visit", recorded)
+    monkeypatch.setattr(trainer, "MAX_STALE_BYTES", 1)
+    monkeypatch.setattr(trainer, "release_finished_shuffles", lambda _: seen.append("free"))
+    return seen
+
+
 def error_ratio(rows, column: str = "prediction") -> float:
     """The mean absolute error as a share of that of the best constant."""
     tested = rows.dropna(subset=["rating", column])
@@ -198,3 +215,8 @@ def test_factors_find_a_taste_that_offsets_cannot_even_when_ids_are_sharded(spar
     with settings_applied(spark, {"spark.ratingflow.hotKeyRows": "20"}):
         model = FactorModel.fit(rows.where("id % 7 > 0"), "id")
     assert error_ratio(model.predict(rows.where("id % 7 = 0")).toPandas()) < 0.4
+
+
+def test_large_shuffles_are_freed_between_any_two_jobs(odd_run, events):
+    TrainingRun(odd_run.data, TrainingSettings(max_epochs=1, merges_per_epoch=2)).train()
+    assert "train free train free validate" in " ".join(events)

@@ -220,3 +220,8 @@ def test_factors_find_a_taste_that_offsets_cannot_even_when_ids_are_sharded(spar
 def test_large_shuffles_are_freed_between_any_two_jobs(odd_run, events):
     TrainingRun(odd_run.data, TrainingSettings(max_epochs=1, merges_per_epoch=2)).train()
     assert "train free train free validate" in " ".join(events)
+
+
+def test_the_shuffles_of_preparation_are_freed_before_the_first_epoch(odd_run, events):
+    TrainingRun(odd_run.data, TrainingSettings(max_epochs=1)).train()
+    assert events[:2] == ["free", "train"]

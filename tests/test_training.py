@@ -54,6 +54,22 @@ def events(monkeypatch) -> list[str]:
     return seen
 
 
+@pytest.fixture
+def overlaps(monkeypatch) -> list[int]:
+    """How many runs were training at the start of each."""
+    seen, active, train = [], set(), TrainingRun.train
+
+    def counted(run):
+        active.add(run)
+        seen.append(len(active))
+        train(run)
+        active.remove(run)
+        return run
+
+    monkeypatch.setattr(TrainingRun, "train", counted)
+    return seen
+
+
 def error_ratio(rows, column: str = "prediction") -> float:
     """The mean absolute error as a share of that of the best constant."""
     tested = rows.dropna(subset=["rating", column])
@@ -225,3 +241,8 @@ def test_large_shuffles_are_freed_between_any_two_jobs(odd_run, events):
 def test_the_shuffles_of_preparation_are_freed_before_the_first_epoch(odd_run, events):
     TrainingRun(odd_run.data, TrainingSettings(max_epochs=1)).train()
     assert events[:2] == ["free", "train"]
+
+
+def test_variants_that_each_fill_the_cores_are_trained_in_turn(spark, tiny_dir, overlaps):
+    training.compare_model_variants(spark, tiny_dir, TrainingSettings(max_epochs=1, n_blocks=4))
+    assert overlaps == [1, 1, 1]

@@ -106,6 +106,7 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
         run_parameters=args.run_parameters,
         state_folder=args.state,
         seed=args.seed,
+        gzip_full_result=args.gzip_full_result,
     )
     result = run_experiment(spark, experiment)
     for name, value in result.test_metrics.asDict().items():
@@ -214,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     experiment.add_argument("--image-size", type=int, nargs=2, default=Embedder.size, metavar=("HEIGHT", "WIDTH"))
     experiment.add_argument("--allow-truncated", action="store_true", help="use cut-off pictures as far as they go")
     experiment.add_argument("--run-parameters", nargs="*", default=(), help="values for the names of the CSV outputs")
+    experiment.add_argument("--gzip-full-result", action="store_true", help="compress the CSV output with vectors")
     experiment.add_argument("--state", help="a folder from which a stopped run goes on")
     experiment.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for settings in (DataOptions, TrainingSettings):

@@ -246,3 +246,13 @@ def test_the_shuffles_of_preparation_are_freed_before_the_first_epoch(odd_run, e
 def test_variants_that_each_fill_the_cores_are_trained_in_turn(spark, tiny_dir, overlaps):
     training.compare_model_variants(spark, tiny_dir, TrainingSettings(max_epochs=1, n_blocks=4))
     assert overlaps == [1, 1, 1]
+
+
+def test_pictures_that_would_fill_the_blocks_go_to_one_block_each(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("ratingflow.model.parameters._MAX_BLOCK_BYTES", 4 << 20)
+    wide = Embedder(ConvNetwork(read_table(spark, small_dir, "image_network")))
+    data = replace(Shop.from_tables(spark, small_dir), embedder=wide).dataset()
+    run = TrainingRun(data, TrainingSettings(image_rate_share=0.04))
+    copies = run._with_blocks().select("item_idx", "block").distinct().toPandas()
+    assert len(copies) < 1.1 * copies.item_idx.nunique()
+    assert error_ratio(data.predict(run.train().model()).toPandas()) <= 0.6

@@ -256,3 +256,8 @@ def test_pictures_that_would_fill_the_blocks_go_to_one_block_each(spark, small_d
     copies = run._with_blocks().select("item_idx", "block").distinct().toPandas()
     assert len(copies) < 1.1 * copies.item_idx.nunique()
     assert error_ratio(data.predict(run.train().model()).toPandas()) <= 0.6
+
+
+def test_settings_that_each_fill_the_cores_are_tried_in_turn(spark, tiny_dir, overlaps):
+    training.tune_model_settings(spark, tiny_dir, TrainingSettings(max_epochs=1, n_blocks=4))
+    assert overlaps == [1, 1, 1, 1]

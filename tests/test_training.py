@@ -261,3 +261,8 @@ def test_pictures_that_would_fill_the_blocks_go_to_one_block_each(spark, small_d
 def test_settings_that_each_fill_the_cores_are_tried_in_turn(spark, tiny_dir, overlaps):
     training.tune_model_settings(spark, tiny_dir, TrainingSettings(max_epochs=1, n_blocks=4))
     assert overlaps == [1, 1, 1, 1]
+
+
+def test_a_paused_run_frees_its_shuffles_for_the_next_session(odd_run, events):
+    TrainingRun(odd_run.data, BRIEF).train(stop_after=1)
+    assert events[-2:] == ["validate", "free"]

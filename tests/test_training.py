@@ -266,3 +266,14 @@ def test_settings_that_each_fill_the_cores_are_tried_in_turn(spark, tiny_dir, ov
 def test_a_paused_run_frees_its_shuffles_for_the_next_session(odd_run, events):
     TrainingRun(odd_run.data, BRIEF).train(stop_after=1)
     assert events[-2:] == ["validate", "free"]
+
+
+def test_no_epoch_is_trained_beyond_the_one_that_uses_up_the_patience(odd_run, events):
+    run = TrainingRun(odd_run.data, TrainingSettings(learning_rate=0.0, patience=2)).train()
+    assert events.count("train") == len(run.history)
+
+
+def test_a_new_lowest_loss_at_the_end_of_the_patience_lets_the_run_go_on_unchanged(spark, tiny_dir):
+    data = Shop.from_tables(spark, tiny_dir).dataset()
+    history = TrainingRun(data, replace(BRIEF, patience=1)).train().history
+    assert len(history) > 1 and history == TrainingRun(data, BRIEF).train().history[: len(history)]

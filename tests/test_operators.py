@@ -222,3 +222,20 @@ def test_too_many_centroids_are_refused_and_not_cut(spark):
 def test_a_single_task_window_cannot_hide_behind_a_stored_step(spark, columnar):
     with checking_stored_steps(), pytest.raises(AssertionError, match="SinglePartition"):
         materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place"), columnar)
+
+
+def test_a_query_travels_once_however_many_cells_it_visits(spark, monkeypatch):
+    vectors, ids = np.random.default_rng(1).integers(-3, 4, (120, 3)).astype(float), [f"{n:03}" for n in range(120)]
+    barred = {(query, item) for query in ids[::2] for item in ids[::5]}
+    table = small_table(spark, list(zip(ids, vectors.tolist())), "item_id string, vector array<double>")
+    excluded = small_table(spark, sorted(barred), "query_id string, item_id string")
+    tiles, search = [], neighbours.map_batches
+    monkeypatch.setattr(neighbours, "map_batches", lambda rows, *rest: tiles.append(rows) or search(rows, *rest))
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = neighbours.top_items(table.toDF("query_id", "vector"), table, excluded, np.inner, k=3, recall=1)
+    assert tiles[0].where("item_id IS NULL").count() == len(ids)
+    expected = []
+    for query, scores in zip(ids, vectors @ vectors.T):
+        best = sorted((-score, item) for item, score in zip(ids, scores) if (query, item) not in barred)[:3]
+        expected += [(query, rank, item, -score) for rank, (score, item) in enumerate(best, 1)]
+    assert sorted(found.collect()) == expected

@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from ratingflow import cli
+from ratingflow.plans import experiment
 from ratingflow.plans.pictures import list_assets
 from ratingflow.sources import dumps
 from ratingflow.sources.tables import read_table
@@ -72,3 +73,12 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert "build_features" in listed and "saved_scorer" not in listed
+
+
+def test_test_rows_get_their_vectors_only_in_the_full_result(spark, inputs, tmp_path, monkeypatch):
+    stored, store = [], experiment.materialize
+    monkeypatch.setattr(experiment, "materialize", lambda rows: stored.extend(rows.columns) or store(rows))
+    cli.main(["experiment", *inputs, "--output", str(tmp_path), "--max-epochs", "1"], spark)
+    assert "prediction" in stored and not {"image_vec", "term_weights"} & set(stored)
+    full = csv_rows(tmp_path / "result_full_.csv")
+    assert {row["image_vec"].count(",") for row in full} == {47} and "document" not in full[0]

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.functions import text
+from ratingflow.operators import tfidf
 from ratingflow.operators.cleaning import TextCleaner, default_lexicon
 from ratingflow.operators.lookup import BROADCAST_BYTES
 from ratingflow.operators.stemming import with_stems
@@ -125,3 +127,14 @@ def test_weights_are_the_same_when_only_the_frequent_terms_fit_a_broadcast(spark
         weights = tfidf_documents(spark, tiny_dir)
     assert "rare_terms" in plan_of(weights)
     assert_same_rows(weights, run_sql(text_sql.DOCUMENT_WEIGHTS, tiny_dir))
+
+
+def test_long_documents_are_vectorised_a_few_at_a_time_and_each_whole(spark):
+    filler = " " + "x" * tfidf.TEXT_BYTES_PER_SLICE + " "
+    texts = [f"red{filler}hat", None, f"hat{filler}hat", "", "red"]
+    parts = tfidf.text_slices(pa.array([{"text": value} for value in texts]))
+    assert [len(part) for part in parts] == [1, 2, 2]
+    vocabulary = Vocabulary(small_table(spark, [("hat", 3.0), ("red", 4.0)], "term string, idf double"))
+    documents = small_table(spark, list(enumerate(texts)), "id int, text string").coalesce(1)
+    vectors = vocabulary.vectorize(documents, "id", "text", ["term_weights"]).drop("text")
+    assert dict(vectors.collect()) == {0: [0.6, 0.8], 1: [], 2: [1.0], 3: [], 4: [1.0]}

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -138,3 +139,14 @@ def test_long_documents_are_vectorised_a_few_at_a_time_and_each_whole(spark):
     documents = small_table(spark, list(enumerate(texts)), "id int, text string").coalesce(1)
     vectors = vocabulary.vectorize(documents, "id", "text", ["term_weights"]).drop("text")
     assert dict(vectors.collect()) == {0: [0.6, 0.8], 1: [], 2: [1.0], 3: [], 4: [1.0]}
+
+
+def test_a_task_builds_no_index_of_the_whole_vocabulary():
+    table = pa.table({"term": [f"term{number}" for number in range(200_000)], "idf": [1.0] * 200_000})
+    inputs = pa.array([{"text": "term7 other term199999"}])
+    tracemalloc.start()
+    try:
+        sparse, (_, peak) = tfidf._TermIndex(table).weigh(inputs, 2), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sparse.output("terms").to_pylist() == [["term199999", "term7"]] and peak < table.nbytes / 2

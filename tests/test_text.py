@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.functions import text
-from ratingflow.operators import tfidf
+from ratingflow.operators import cleaning, tfidf
 from ratingflow.operators.cleaning import TextCleaner, default_lexicon
-from ratingflow.operators.lookup import BROADCAST_BYTES
+from ratingflow.operators.lookup import BROADCAST_BYTES, Lookup
 from ratingflow.operators.stemming import with_stems
 from ratingflow.operators.tfidf import Vocabulary
 from ratingflow.plans import text_sql
@@ -150,3 +150,16 @@ def test_a_task_builds_no_index_of_the_whole_vocabulary():
     finally:
         tracemalloc.stop()
     assert sparse.output("terms").to_pylist() == [["term199999", "term7"]] and peak < table.nbytes / 2
+
+
+def test_only_rare_words_are_joined_to_a_large_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_INLINED_WORDS", 3)
+    lexicon = [("the", None), ("thy", None), ("shoes", "shoe"), ("clogs", "clog")]
+    cleaner = TextCleaner(small_table(spark, lexicon, "word string, replacement string"))
+    texts = ["Clogs, the red thy odd shoes clogs", "thy", "", None, *["The red shoes"] * 1_000]
+    rows = small_table(spark, list(enumerate(texts)), "id int, text string")
+    joined, join = [], Lookup.join
+    monkeypatch.setattr(Lookup, "join", lambda table, rest, how: joined.append(rest.count()) or join(table, rest, how))
+    cleaned = cleaner.clean(rows, "id", {"clean": "text"}).orderBy("id").collect()
+    assert [row.clean for row in cleaned] == ["clog red odd shoe clog", "", "", None, *["red shoe"] * 1_000]
+    assert max(joined) == 5

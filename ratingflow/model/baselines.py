@@ -36,10 +36,10 @@ class BiasModel:
         For given item offsets the best user offsets are plain damped means. That leaves a linear system
         over items, which preconditioned conjugate gradients solve in one job per step.
         """
-        pairs, totals = materialize_with(
-            ratings.groupBy("user_id", "item_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")),
-            mean="coalesce(sum(total) / sum(n), 0D)",
-        )
+        # With a user's pairs side by side, each step shuffles one partial sum per user and not one per pair.
+        counted = ratings.groupBy("user_id", "item_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
+        by_user = counted.orderBy("user_id", "item_id")
+        pairs, totals = materialize_with(by_user, mean="coalesce(sum(total) / sum(n), 0D)")
         system = _OffsetSystem(pairs.withColumn("total", F.expr(f"total - n * {totals['mean']!r}D")), penalty)
         items = system.solve(tolerance)
         users = system.users_given(items.select("offset"), "total - n * offset")
@@ -167,6 +167,9 @@ def _shards(entities: Lookup) -> Lookup:
 
 
 def _averaged(shards: Lookup, factors: DataFrame) -> Lookup:
-    owners = shards.rows.selectExpr(shards.key, "explode(sequence(first_shard, first_shard + n_shards - 1)) AS id")
-    mean = vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("factors")
-    return Lookup.of(lookup(factors, owners, "id").groupBy(shards.key).agg(mean), shards.key)
+    """Each id's factors, in the single precision of ALS. Only ids with several shards need a mean."""
+    ids = "explode(sequence(first_shard, first_shard + n_shards - 1)) AS id"
+    owners = shards.rows.selectExpr(shards.key, "n_shards > 1 AS is_split", ids)
+    whole, split = (lookup(factors, owners.where(part).drop("is_split"), "id") for part in ("NOT is_split", "is_split"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32").alias("factors")
+    return Lookup.of(split.groupBy(shards.key).agg(mean).union(whole.select(shards.key, "features")), shards.key)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.model import trainer
+from ratingflow.model import baselines, trainer
 from ratingflow.model.baselines import FactorModel
 from ratingflow.model.network import Layer
 from ratingflow.model.parameters import N_KINDS, USER, TrainingSettings
@@ -277,3 +277,12 @@ def test_a_new_lowest_loss_at_the_end_of_the_patience_lets_the_run_go_on_unchang
     data = Shop.from_tables(spark, tiny_dir).dataset()
     history = TrainingRun(data, replace(BRIEF, patience=1)).train().history
     assert len(history) > 1 and history == TrainingRun(data, BRIEF).train().history[: len(history)]
+
+
+def test_offsets_are_fitted_on_pairs_in_user_order_and_factors_stay_narrow(spark, monkeypatch):
+    columns = "id", "string(id % 40) AS user_id", "string(id % 7) AS item_id", "double(id % 5) AS rating"
+    stored, system = [], baselines._OffsetSystem
+    monkeypatch.setattr(baselines, "_OffsetSystem", lambda pairs, *rest: stored.append(pairs) or system(pairs, *rest))
+    model = FactorModel.fit(spark.range(280).selectExpr(*columns), "id", sweeps=1)
+    assert stored[0].toPandas().user_id.is_monotonic_increasing
+    assert model.users.n_rows == 40 and dict(model.users.rows.dtypes)["factors"] == "array<float>"

@@ -27,8 +27,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a chain learned from the folder's labelled documents finds toxic."""
-    scored = jobs.fit_toxicity(spark, sf_dir).score(_documents(docs))
-    return scored.where(F.col("scores.toxic") < jobs.TOXIC_FROM).select(*COLUMNS)
+    docs = _documents(docs)
+    scored = jobs.fit_toxicity(spark, sf_dir).score(docs)
+    return _without(docs, scored.where(F.col("scores.toxic") >= jobs.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

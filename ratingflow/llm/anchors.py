@@ -20,8 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import CHUNK_BYTES, chunks, eight_bytes_at, flat_bytes, partition_count, scramble
-from ratingflow.session import map_batches
+from ratingflow.llm.corpus import (
+    CHUNK_BYTES,
+    chunks,
+    eight_bytes_at,
+    flat_bytes,
+    map_and_release,
+    partition_count,
+    scramble,
+)
 
 PASSAGES = "doc_id long, start int, content binary"
 
@@ -75,10 +82,10 @@ def with_repeated_seeds(passages: DataFrame, anchoring: Anchoring, n_windows: in
     """The parts of ``passages`` whose seeds occur more than once. A hash collision only keeps too much."""
     n_buckets = partition_count(passages.sparkSession, anchoring.expected_segments(n_windows), _SEEDS_PER_TASK)
     buckets = seed_buckets(passages, anchoring, n_buckets).repartitionById(n_buckets, "bucket")
-    repeated = map_batches(buckets, _keep_repeated, "doc_id long, start int, windows long")
+    repeated = map_and_release(buckets, _keep_repeated, "doc_id long, start int, windows long")
     wanted = repeated.groupBy("doc_id", "start").agg(F.collect_list("windows").alias("windows"))
     cut = partial(_cut_out, window=anchoring.window)
-    return map_batches(passages.join(wanted.hint("shuffle_hash"), ["doc_id", "start"]), cut, PASSAGES)
+    return map_and_release(passages.join(wanted.hint("shuffle_hash"), ["doc_id", "start"]), cut, PASSAGES)
 
 
 def seed_buckets(passages: DataFrame, anchoring: Anchoring, n_buckets: int) -> DataFrame:
@@ -88,7 +95,7 @@ def seed_buckets(passages: DataFrame, anchoring: Anchoring, n_buckets: int) -> D
     task that runs again after its executor is lost must send each seed where the first attempt did.
     """
     deal = partial(_deal_seeds, anchoring=anchoring, n_buckets=n_buckets)
-    return map_batches(passages.sortWithinPartitions("doc_id", "start"), deal, "bucket int, seeds binary")
+    return map_and_release(passages.sortWithinPartitions("doc_id", "start"), deal, "bucket int, seeds binary")
 
 
 def _slide(values: np.ndarray, span: int, target: int, combine) -> np.ndarray:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratingflow.functions.batches import to_lists
-from ratingflow.llm.corpus import chunks, partition_count, unique_texts, weighted_slices
-from ratingflow.session import map_batches
+from ratingflow.llm.corpus import chunks, map_and_release, partition_count, unique_texts, weighted_slices
 
 Encode = Callable[[str], np.ndarray]
+Decode = Callable[[pa.ListArray], pa.Array]
 
 _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 48
@@ -53,6 +54,7 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         # A window around a cut must be able to hold any token that is matched as a whole.
         self.first_reach = max([32, *(2 * len(token.content) for token in added)])
+        self._encode = partial(_token_ids, self.tokenizer)
         self._words = _WordIds(self._encode) if drops_spaces else None
 
     def __call__(self, text: str) -> np.ndarray:
@@ -61,9 +63,6 @@ class Encoder:
         words = text.replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-
 
 class _WordIds(dict):
     """The packed ids of a bounded number of words. When it is full, the half that was met last goes."""
@@ -81,6 +80,29 @@ class _WordIds(dict):
         return ids
 
 
+@dataclass
+class Codec:
+    """A tokenizer's definition, loaded at its first use and then shared by both directions.
+
+    As the value of a broadcast it lasts from task to task, and goes when the worker turns to other work.
+    """
+
+    definition: bytes
+    drops_spaces: bool
+
+    @classmethod
+    def shared(cls, spark: SparkSession, tokenizer_file: str, drops_spaces: bool = False) -> Broadcast:
+        return spark.sparkContext.broadcast(cls(Path(tokenizer_file).read_bytes(), drops_spaces))
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition.decode(), self.drops_spaces)
+
+    @cached_property
+    def decoder(self) -> Decode:
+        return _decoder(self.encoder.tokenizer)
+
+
 def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """Send a tokenizer's JSON file to the executors, which need no copy of their own."""
     return spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -101,7 +123,8 @@ def encode(
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
-    definition, n_tasks = share_tokenizer(docs.sparkSession, tokenizer_file), partition_count(docs.sparkSession)
+    codec = Codec.shared(docs.sparkSession, tokenizer_file, drops_spaces)
+    n_tasks = partition_count(docs.sparkSession)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,16 +135,16 @@ def encode(
 
     def finished(doc_ids: pa.Array, token_ids: pa.ListArray) -> pa.RecordBatch:
         rows = pa.record_batch({"doc_id": doc_ids, "token_ids": token_ids})
-        return rows.append_column("decoded", _decoder(definition.value)(token_ids)) if and_decode else rows
+        return rows.append_column("decoded", codec.value.decoder(token_ids)) if and_decode else rows
 
     def encode_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value, drops_spaces)
+        encoder = codec.value.encoder
         for rows in chunks(batches, "text", _SIZE_AT_A_TIME):
             ids = _id_lists([encoder(text) for text in rows["text"].to_pylist()])
             yield rows.append_column("token_ids", ids) if "leaf" in rows.column_names else finished(rows["doc_id"], ids)
 
     def join_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value, drops_spaces)
+        encoder = codec.value.encoder
         for batch in batches:
             for row, leaves in enumerate(batch["leaves"]):
                 pieces = [Piece(leaf["text"].as_py(), leaf["token_ids"].values.to_numpy()) for leaf in leaves]
@@ -131,11 +154,11 @@ def encode(
     texts = unique_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     is_long = F.length("text") > leaf_chars
     result_schema = _DECODED if and_decode else _ENCODED
-    leaves = map_batches(texts.where(is_long), split, _LEAVES).repartition(n_tasks, "doc_id", "leaf")
-    encoded = map_batches(leaves, encode_leaves, f"{_LEAVES}, token_ids array<int>")
+    leaves = map_and_release(texts.where(is_long), split, _LEAVES).repartition(n_tasks, "doc_id", "leaf")
+    encoded = map_and_release(leaves, encode_leaves, f"{_LEAVES}, token_ids array<int>")
     trees = encoded.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(leaf, text, token_ids))) AS leaves"))
-    short = map_batches(texts.where(~is_long), encode_leaves, result_schema)
-    return short.union(map_batches(trees, join_leaves, result_schema))
+    short = map_and_release(texts.where(~is_long), encode_leaves, result_schema)
+    return short.union(map_and_release(trees, join_leaves, result_schema))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -143,16 +166,16 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list gives the empty text.
     """
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_file)
+    codec = Codec.shared(encoded.sparkSession, tokenizer_file)
 
     def add_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _decoder(definition.value)
+        decoder = codec.value.decoder
         for batch in batches:
             for rows in weighted_slices(batch["token_ids"].value_lengths().to_numpy(), _SIZE_AT_A_TIME // 4):
                 yield batch[rows].append_column("decoded", decoder(batch["token_ids"][rows]))
 
     rows = encoded.selectExpr("bigint(doc_id)", "coalesce(CAST(token_ids AS array<int>), array()) AS token_ids")
-    return map_batches(rows, add_text, _DECODED)
+    return map_and_release(rows, add_text, _DECODED)
 
 
 def halve(text: str, leaf_chars: int) -> Iterator[str]:
@@ -210,15 +233,12 @@ def _id_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
     return to_lists(np.array([len(ids) for ids in rows]), np.concatenate(rows))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, drops_spaces: bool) -> Encoder:
-    return Encoder(definition, drops_spaces)
+def _token_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
 
-@lru_cache(maxsize=1)
-def _decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
+def _decoder(tokenizer: Tokenizer) -> Decode:
     """Tokens are looked up for a whole batch at once. Without a decoder of its own, spaces join them."""
-    tokenizer = Tokenizer.from_str(definition)
     size, decoder = max(tokenizer.get_vocab().values()) + 1, tokenizer.decoder
     vocabulary = pa.array([*map(tokenizer.id_to_token, range(size)), None], pa.string())
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.buckets import Pairs, assign_tiles, link_tiles
 from ratingflow.llm.components import connected_components
-from ratingflow.llm.corpus import unique_texts
-from ratingflow.session import map_batches, materialize
+from ratingflow.llm.corpus import map_and_release, store, unique_texts
+from ratingflow.session import materialize
 
 BITS = 64
 HASH_SEED = 42
@@ -37,7 +37,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Rows without a doc_id are left out, rows that share one count once, and other columns are ignored.
     """
     ring = Ring(max_distance)
-    prints = materialize(fingerprints(docs, shingle_words), columnar=True)
+    prints, _ = store(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     keys = ", ".join(
         f"struct({start} AS chain_start, xxhash64({number}, fingerprint & {_signed(mask)}L) AS bucket)"
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(packed, np.int64)})
 
     texts = unique_texts(docs).selectExpr("doc_id", "binary(text) AS text")
-    return map_batches(texts, compute, "doc_id long, fingerprint long")
+    return map_and_release(texts, compute, "doc_id long, fingerprint long")
 
 
 @dataclass(frozen=True)

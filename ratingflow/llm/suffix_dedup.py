@@ -25,9 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.anchors import Anchoring, as_passages, with_repeated_seeds
-from ratingflow.llm.corpus import chunks, flat_bytes, partition_count, store, unique_texts, with_merged_spans
+from ratingflow.llm.corpus import (
+    chunks,
+    flat_bytes,
+    map_and_release,
+    partition_count,
+    store,
+    unique_texts,
+    with_merged_spans,
+)
 from ratingflow.llm.string_sort import MAX_KEY_BYTES, Record, Sorted, merge_runs, sorted_runs
-from ratingflow.session import map_batches, materialize
+from ratingflow.session import materialize
 
 MIN_WINDOW = 16
 _SUFFIXES_PER_TASK = 120_000
@@ -91,10 +99,10 @@ def _sort_and_scan(passages: DataFrame, anchoring: Anchoring, n_windows: int, ma
     splitters = _choose_splitters(passages, anchoring, n_windows)
     shared = passages.sparkSession.sparkContext.broadcast(splitters)
     make_runs = partial(_make_runs, anchoring=anchoring, splitters=shared)
-    runs = map_batches(passages, make_runs, "target int, run binary, copies binary")
+    runs = map_and_release(passages, make_runs, "target int, run binary, copies binary")
     scan = partial(_merge_and_scan, anchoring=anchoring, splitters=shared, max_group=max_group)
     exchanged = runs.repartitionById(len(splitters) + 1, "target")
-    return map_batches(exchanged, scan, "doc_id long, start int, end int, content binary")
+    return map_and_release(exchanged, scan, "doc_id long, start int, end int, content binary")
 
 
 def _suffixes(
@@ -121,7 +129,7 @@ def _choose_splitters(passages: DataFrame, anchoring: Anchoring, n_windows: int)
             suffixes, leads, _ = zip(*drawn)
             yield pa.record_batch({"suffix": list(suffixes), "lead": list(leads)})
 
-    sample = materialize(map_batches(passages, draw, "suffix binary, lead binary").distinct())
+    sample = materialize(map_and_release(passages, draw, "suffix binary, lead binary").distinct())
     ranges = sample.repartitionByRange(n_ranges, "suffix", "lead").groupBy(F.spark_partition_id())
     splitters: set[Record] = set()
     for suffix, lead in sorted(first for _, first in ranges.agg(F.min(F.struct("suffix", "lead"))).collect())[1:]:
@@ -146,7 +154,8 @@ def _make_runs(
                 copies.append(_SPAN.pack(max(place, other), len(lead) + len(suffix)))
         if not earliest:
             return
-        records = ((suffix, lead + place) for (suffix, lead), place in earliest.items())
+        taken = (earliest.popitem() for _ in range(len(earliest)))
+        records = ((suffix, lead + place) for (suffix, lead), place in taken)
         targets, runs = zip(*sorted_runs(records, splitters.value))
         shares = [b"".join(copies[number :: len(runs)]) for number in range(len(runs))]
         yield pa.record_batch({"target": pa.array(targets, pa.int32()), "run": list(runs), "copies": shares})

@@ -20,9 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.batches import from_matrix, to_lists, to_matrix, whole
-from ratingflow.llm.corpus import SPACE, chunks, eight_bytes_at, folded_bytes, padded_text, partition_count, scramble
+from ratingflow.llm.corpus import (
+    SMALL_BATCHES,
+    SPACE,
+    chunks,
+    eight_bytes_at,
+    folded_bytes,
+    map_and_release,
+    padded_text,
+    partition_count,
+    scramble,
+)
 from ratingflow.operators.ranking import top_per_group
-from ratingflow.session import batch_udf, map_batches, materialize
+from ratingflow.session import batch_udf, materialize, settings_applied
 from ratingflow.sources.tables import small_table
 
 _PREFIX_BYTES = range(4, 9)
@@ -114,9 +124,10 @@ class ClassifierChain:
         A category without any label gets probabilities near zero.
         """
         sample = _labelled_sample(docs, labels, categories, max_rows, n_folds)
-        candidates = _candidate_terms(sample, n_folds, len(categories), max_terms)
-        vocabulary = np.unique(np.concatenate([terms for terms, _ in candidates.values()]))
-        texts, folds, answers = _training_rows(sample, vocabulary, len(categories))
+        with settings_applied(docs.sparkSession, SMALL_BATCHES):
+            candidates = _candidate_terms(sample, n_folds, len(categories), max_terms)
+            vocabulary = np.unique(np.concatenate([terms for terms, _ in candidates.values()]))
+            texts, folds, answers = _training_rows(sample, vocabulary, len(categories))
         links, earlier = [], []
         for place, category in enumerate(categories):
             fit = partial(_fit_link, category, texts, earlier[:place], folds)
@@ -180,7 +191,7 @@ def _candidate_terms(
 ) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
     """The strongest terms and their strengths, by (fold held out, category). Fold ``n_folds`` is none."""
     sizes = sample.groupBy("fold", "answers").count().collect()
-    counts = map_batches(sample, _count_terms, "term long, fold long, answers array<int>, n long")
+    counts = map_and_release(sample, _count_terms, "term long, fold long, answers array<int>, n long")
     cells = [(fold, place) for fold in range(n_folds + 1) for place in range(n_categories)]
     tables = ", ".join(
         f"""named_struct('cell', {cell},
@@ -207,14 +218,21 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches, "text", 1 << 22):
         answers = rows["answers"].flatten().to_numpy().reshape(len(rows), -1)
         groups, group = np.unique(np.column_stack([rows["fold"].to_numpy(), answers]), axis=0, return_inverse=True)
-        row, _, term, _ = _all_terms(rows["text"])
-        pairs = _distinct(row << _TERM_BITS | term)
-        keys, n = np.unique(group[pairs >> _TERM_BITS] << _TERM_BITS | pairs & _TERM_MASK, return_counts=True)
+        keys, n = np.unique(np.concatenate(list(_held_terms(rows, group))), return_counts=True)
         owner = groups[keys >> _TERM_BITS]
         answers = from_matrix(owner[:, 1:].astype(np.int32))
         yield pa.record_batch({"term": keys & _TERM_MASK, "fold": owner[:, 0].copy(), "answers": answers, "n": n})
 
 
+def _held_terms(rows: pa.RecordBatch, group: np.ndarray) -> Iterator[np.ndarray]:
+    """Each text's distinct terms beside the number of its ``group``, for a few texts at a time."""
+    for some in chunks([rows], "text"):
+        row, _, term, _ = _all_terms(some["text"])
+        pairs = _distinct(row << _TERM_BITS | term)
+        yield group[pairs >> _TERM_BITS] << _TERM_BITS | pairs & _TERM_MASK
+        group = group[len(some) :]
+
+
 def _training_rows(sample: DataFrame, vocabulary: np.ndarray, width: int) -> tuple[Texts, np.ndarray, np.ndarray]:
     """Fetch the sample's candidate terms, folds and answers. The texts stay on the executors."""
 
@@ -227,7 +245,7 @@ def _training_rows(sample: DataFrame, vocabulary: np.ndarray, width: int) -> tup
             yield found.append_column("shape", from_matrix(texts.shape))
 
     schema = "fold long, answers array<int>, positions array<int>, terms array<long>, shape array<double>"
-    rows = map_batches(sample, describe, schema).toArrow()
+    rows = map_and_release(sample, describe, schema).toArrow()
     positions, terms = (whole(rows[name]).flatten().to_numpy() for name in ("positions", "terms"))
     owners = whole(rows["positions"]).value_parent_indices().to_numpy()
     texts = Texts(owners, positions, terms, to_matrix(rows["shape"], _SHAPE_WIDTH))

@@ -1,15 +1,18 @@
 """Tree concatenation against the tokenizer's own encoding of whole texts."""
 
+import gc
 import hashlib
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ratingflow.llm import bpe, jobs
+from ratingflow.session import map_batches
 from tests.llm.samples import awkward_table, by_id, prose, stored, table
 
 TOKENIZERS = [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
@@ -76,3 +79,16 @@ def test_the_job_reports_checksums_of_ids_and_decoded_text(spark, tiny_dir):
         ids, decoded = plain_round_trip("word_bpe_49k.json", text).values()
         digests = [hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), decoded)]
         assert list(found[doc_id].values()) == [len(ids), *digests]
+
+
+def test_workers_drop_the_tokenizer_and_its_words_when_they_turn_to_other_work(spark):
+    def cached_words(batches):
+        gc.collect()
+        held = sum(len(found) for found in gc.get_objects() if type(found) is bpe._WordIds)
+        return (pa.record_batch({"held": [held]}) for _ in batches)
+
+    docs = table(spark, [(n, prose(n, 50)) for n in range(12)])
+    assert len(jobs.encode_documents(docs).collect()) == 12
+    # Idle workers take turns, so this many tasks reach all of them.
+    later = map_batches(spark.range(100, numPartitions=100), cached_words, "held long")
+    assert {row.held for row in later.collect()} == {0}

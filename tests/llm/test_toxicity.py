@@ -1,6 +1,9 @@
 """The classifier chain, by accuracy on documents that it has not seen. The abusive words are made up."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratingflow.llm import jobs, toxicity
@@ -99,3 +102,19 @@ def test_the_job_scores_every_document(spark, small_dir):
     found, labels = by_id(jobs.toxicity_scores(spark, small_dir)), stored(small_dir, "labels", "doc_id", "toxic")
     assert found.keys() == stored(small_dir, "documents", "doc_id", "lang").keys()
     assert np.mean([found[doc_id]["toxic"] == label for doc_id, label in labels.items()]) > 0.96
+
+
+def test_counting_terms_takes_a_small_multiple_of_the_text():
+    texts = [f" {prose(n % 3, 200) * 10} " for n in range(300)]
+    rows = pa.record_batch({"text": texts, "fold": [n % 3 for n in range(300)], "answers": [[1]] * 300})
+    list(toxicity._count_terms([rows[:1]]))  # Modules that are loaded at first use must not count.
+    tracemalloc.start()
+    try:
+        (counts,) = toxicity._count_terms([rows])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    terms = [set(toxicity._all_terms(pa.array([text]))[2].tolist()) for text in texts[:3]]
+    found = zip(*counts.select(["fold", "term", "n"]).to_pydict().values())
+    assert sorted(found) == sorted((fold, term, 100) for fold in range(3) for term in terms[fold])
+    assert peak < 4 * rows["text"].nbytes

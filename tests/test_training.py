@@ -1,6 +1,7 @@
 """Training on Spark: held-out accuracy, no leakage, exact restarts, and saving."""
 
 from dataclasses import astuple, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from ratingflow.sources.tables import read_table, small_table
 from ratingflow.sources.versions import VersionedTable
 from tests.brute_force import PlainShop
 from tests.compare import assert_same_rows, rows_of
+from tests.id_ratings import id_ratings
 
 pytestmark = pytest.mark.usefixtures("checked_plans")
 
@@ -286,3 +288,19 @@ def test_offsets_are_fitted_on_pairs_in_user_order_and_factors_stay_narrow(spark
     model = FactorModel.fit(spark.range(280).selectExpr(*columns), "id", sweeps=1)
     assert stored[0].toPandas().user_id.is_monotonic_increasing
     assert model.users.n_rows == 40 and dict(model.users.rows.dtypes)["factors"] == "array<float>"
+
+
+def test_an_epoch_on_ids_alone_shuffles_a_small_share_of_the_weights(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    run = TrainingRun(id_ratings(spark, 6_000, n_users=3_000, n_items=20), replace(BRIEF, n_blocks=4))
+    seen, bytes_by_epoch = set(), []
+
+    def count_new_files(*_):
+        files = {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+        bytes_by_epoch.append(sum(path.stat().st_size for path in files - seen) if seen else None)
+        seen.update(files)
+
+    monkeypatch.setattr(trainer.logger, "info", count_new_files)
+    run.train()
+    state_bytes = run._read(run._state_folder).agg(F.sum(F.length("state"))).first()[0]
+    assert 0 < bytes_by_epoch[1] < state_bytes / 5
